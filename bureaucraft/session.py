@@ -56,3 +56,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+def materialize(df):
+    """Writes ``df`` to the shared checkpoint folder and continues from the written copy.
+
+    Used after wide pivots: later steps (fitting bins, stacking columns) then
+    scan the stored matrix instead of re-planning and recomputing the pivot
+    for every reference, and a lost executor does not force a recompute from
+    the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
