@@ -64,3 +64,20 @@ def stack_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], nam
     pairs = F.array(*[F.struct(F.lit(c).alias("n"), v.alias("v")) for c, v in zip(columns, vals)])
     return df.select(*ids, F.explode(pairs).alias("__kv")).select(
         *ids, F.col("__kv.n").alias(name_col), F.col("__kv.v").alias(value_col))
+
+
+def case_unique_names(long: DataFrame, name_col: str) -> DataFrame:
+    """Makes generated column names unique under Spark's case-insensitive resolution.
+
+    Names that differ only in letter case (from category values such as
+    'Business Loan' and 'business loan') get a short digest of their exact
+    text appended; other names are unchanged.  The decision is taken on the
+    distinct names, a table no larger than the pivot's value limit.
+    """
+    names = long.select(name_col).distinct()
+    clash = names.groupBy(F.lower(name_col).alias("__lower")).agg(F.count(F.lit(1)).alias("__k"))
+    fixed = (names.withColumn("__lower", F.lower(name_col)).join(clash, "__lower")
+             .select(name_col, F.when(F.col("__k") > 1, F.concat(F.col(name_col), F.lit("__"),
+                                                                  F.substring(F.md5(F.col(name_col)), 1, 8)))
+                     .otherwise(F.col(name_col)).alias("__unique")))
+    return (long.join(F.broadcast(fixed), name_col).drop(name_col).withColumnRenamed("__unique", name_col))

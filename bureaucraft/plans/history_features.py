@@ -23,6 +23,7 @@ from bureaucraft.functions import month_diff, parse_double, parse_iso_date, pars
 from bureaucraft.operators.binning import (
     DECILES, EQUAL_WIDTH_LABELS, equal_width_index, quantile_index, quantile_label,
 )
+from bureaucraft.operators.frames import case_unique_names
 from bureaucraft.sources import read_table
 
 TUPLE_KEYS = ["customerId", "digitalLoanAccountId", "CBContractCode", "run_date", "ContractInstallmentType"]
@@ -166,9 +167,10 @@ def customer_feature_matrix(history: DataFrame, summary: DataFrame) -> DataFrame
                  F.col("n_applications").alias("n")),
         F.struct(F.concat_ws("_", "attribute", F.lit("CBContract"), "category").alias("name"),
                  F.col("n_contracts").alias("n")))
-    cells = (long.select("customerId", F.explode(measures).alias("__m"))
-             .select("customerId", F.col("__m.name").alias("name"), F.col("__m.n").alias("n"))
-             .where(F.col("n").isNotNull()))
+    cells = case_unique_names(
+        long.select("customerId", F.explode(measures).alias("__m"))
+        .select("customerId", F.col("__m.name").alias("name"), F.col("__m.n").alias("n"))
+        .where(F.col("n").isNotNull()), "name")
     # Every customer of the contract history has category rows, so the pivot already
     # holds the whole spine; summary-only customers are dropped by the semi join.
     wide = (cells.join(history.select("customerId"), "customerId", "left_semi")
