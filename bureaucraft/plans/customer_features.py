@@ -173,3 +173,38 @@ def build_woe_iv_screen(spark: SparkSession, base_dir: str) -> DataFrame:
     loans = read_table(spark, base_dir, "loan_master")
     target = customer_target(loans)
     return woe_screen(customer_binned_matrix(target, read_table(spark, base_dir, "granted_contracts")), target)
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the jobs above.
+
+CUSTOMER_CONTRACT_COUNTS_SQL = """
+SELECT customerId,
+  count(DISTINCT digitalLoanAccountId) AS cntloans,
+  count(DISTINCT CBContractCode) AS loanincb,
+  CAST(sum(CASE WHEN CAST(TRY_STRPTIME(ContractStartDate, '%Y-%m-%d') AS DATE) < DATE '2024-08-01'
+                 AND ContractPhaseDesc = 'Closed' THEN 1 ELSE 0 END) AS BIGINT) AS closedcontract,
+  CAST(sum(CASE WHEN CAST(TRY_STRPTIME(ContractStartDate, '%Y-%m-%d') AS DATE) < DATE '2024-08-01'
+                 AND ContractPhaseDesc = 'Closed in advance' THEN 1 ELSE 0 END) AS BIGINT) AS closedinadvancecontract,
+  CAST(sum(CASE WHEN CAST(TRY_STRPTIME(ContractStartDate, '%Y-%m-%d') AS DATE) < DATE '2024-08-01'
+                 AND ContractPhaseDesc = 'Active' THEN 1 ELSE 0 END) AS BIGINT) AS Activecontract
+FROM granted_contracts GROUP BY 1
+"""
+
+CUSTOMER_CREDIT_LIMITS_SQL = """
+SELECT customerId,
+  min(coalesce(TRY_CAST(CreditLimit AS BIGINT), 0)) AS mincreditlimit,
+  max(coalesce(TRY_CAST(CreditLimit AS BIGINT), 0)) AS maxcreditlimit
+FROM granted_contracts GROUP BY 1
+"""
+
+FIXED_BINS_SQL = """
+WITH c AS (
+  SELECT customerId,
+    CAST(sum(CASE WHEN CAST(TRY_STRPTIME(ContractStartDate, '%Y-%m-%d') AS DATE) < DATE '2024-08-01'
+                   AND ContractPhaseDesc = 'Active' THEN 1 ELSE 0 END) AS BIGINT) AS Activecontract
+  FROM granted_contracts GROUP BY 1)
+SELECT customerId, Activecontract,
+  CASE WHEN Activecontract < 0 THEN '-1' WHEN Activecontract < 1 THEN '0' WHEN Activecontract < 5 THEN '1-4'
+       WHEN Activecontract < 7 THEN '5-7' ELSE '>7' END AS Activecontract_bin
+FROM c
+"""

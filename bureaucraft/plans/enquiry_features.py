@@ -178,3 +178,58 @@ def build_customer_enquiry_features(spark: SparkSession, base_dir: str) -> DataF
 
 def build_latest_enquiry_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_enquiry_per_customer(read_table(spark, base_dir, "bureau_summary"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the jobs above.
+
+ENQUIRY_SCORE_FEATURES_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM bureau_summary
+  WHERE run_date BETWEEN DATE '2023-01-01' AND DATE '2023-10-31'),
+s AS (
+  SELECT *, coalesce(TRY_CAST(ScoreRaw AS BIGINT), -1) AS score,
+    row_number() OVER (PARTITION BY customerId ORDER BY run_date DESC, crifApplicationId DESC) AS rl,
+    row_number() OVER (PARTITION BY customerId ORDER BY run_date, crifApplicationId) AS re,
+    count(*) OVER (PARTITION BY customerId) AS n
+  FROM r)
+SELECT customerId,
+  count(DISTINCT digitalLoanAccountId) AS cnt_applications,
+  max(run_date) AS latest_enquirydate,
+  min(run_date) AS earliest_enquirydate,
+  count(DISTINCT run_date) AS no_of_enquiries,
+  max(score) AS max_scoreraw,
+  min(score) AS min_scoreraw,
+  max(CASE WHEN rl = 1 THEN score END) AS latest_score,
+  max(CASE WHEN re = 1 AND n > 1 THEN score END) AS earliest_score,
+  max(CASE WHEN rl = 1 THEN CASE WHEN ScoreRange IS NULL THEN 'NoScore'
+                                 ELSE regexp_extract(ScoreRange, '([B-J]i)', 1) END END) AS latest_band
+FROM s GROUP BY 1
+"""
+
+ENQUIRY_ARREARS_FEATURES_SQL = """
+WITH r AS (
+  SELECT DISTINCT * EXCLUDE (ScoreReasonCodes) FROM bureau_summary
+  WHERE run_date BETWEEN DATE '2023-01-01' AND DATE '2023-10-31'),
+s AS (
+  SELECT *,
+    coalesce(TRY_CAST(Accounts30Days AS BIGINT), 0) AS a30, coalesce(TRY_CAST(Accounts30DaysOther AS BIGINT), 0) AS a30o,
+    coalesce(TRY_CAST(Accounts60Days AS BIGINT), 0) AS a60, coalesce(TRY_CAST(Accounts60DaysOther AS BIGINT), 0) AS a60o,
+    coalesce(TRY_CAST(Accounts90Days AS BIGINT), 0) AS a90, coalesce(TRY_CAST(Accounts90DaysOther AS BIGINT), 0) AS a90o,
+    row_number() OVER (PARTITION BY customerId ORDER BY run_date DESC, crifApplicationId DESC) AS rl
+  FROM r)
+SELECT customerId,
+  CAST(max(CASE WHEN rl = 1 AND contains(DescisionValue, 'Approve') THEN 1 ELSE 0 END) AS BIGINT) AS Decision_Approve,
+  CAST(max(CASE WHEN rl = 1 AND contains(DescisionValue, 'Reject') THEN 1 ELSE 0 END) AS BIGINT) AS Decision_Reject,
+  CAST(max(CASE WHEN rl = 1 AND contains(DescisionValue, 'Review') THEN 1 ELSE 0 END) AS BIGINT) AS Decision_Review,
+  CAST(max(CASE WHEN rl = 1 AND DescisionValue IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS Decision_NA,
+  CAST(max(CASE WHEN contains(responseMsg, 'MORE SUBJECTS') THEN 1 ELSE 0 END) AS BIGINT) AS responsemsg_flag,
+  CAST(max(CASE WHEN rl = 1 AND a30 + a30o > 0 THEN 1 ELSE 0 END) AS BIGINT) AS Accounts30Daysflag,
+  CAST(max(CASE WHEN rl = 1 AND a60 + a60o > 0 THEN 1 ELSE 0 END) AS BIGINT) AS Accounts60Daysflag,
+  CAST(max(CASE WHEN rl = 1 AND a90 + a90o > 0 THEN 1 ELSE 0 END) AS BIGINT) AS Accounts90Daysflag,
+  max(a30) AS Accounts30Days_ever, max(a30o) AS Accounts30DaysOther_ever,
+  max(a60) AS Accounts60Days_ever, max(a60o) AS Accounts60DaysOther_ever,
+  max(a90) AS Accounts90Days_ever, max(a90o) AS Accounts90DaysOther_ever,
+  CAST(max(CASE WHEN OverlimitFlag = 'true' THEN 1 ELSE 0 END) AS BIGINT) AS OverlimitFlag,
+  CAST(max(CASE WHEN OverlimitFlagOther = 'true' THEN 1 ELSE 0 END) AS BIGINT) AS OverlimitFlagOther
+FROM s GROUP BY 1
+"""

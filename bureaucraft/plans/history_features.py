@@ -201,3 +201,17 @@ def build_summary_band_features(spark: SparkSession, base_dir: str) -> DataFrame
 def build_customer_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_feature_matrix(read_table(spark, base_dir, "contract_history"),
                                    read_table(spark, base_dir, "bureau_summary"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the jobs above.
+
+HISTORY_CATEGORY_FEATURES_SQL = (
+    "WITH t AS (\n"
+    + "\nUNION\n".join(
+        f"SELECT DISTINCT customerId, digitalLoanAccountId, CBContractCode, run_date, "
+        f"coalesce(ContractInstallmentType, 'NA') AS it, '{a}' AS attribute, coalesce({a}, '{d}') AS label "
+        f"FROM contract_history"
+        for a, d in [(a, "NA") for a in CATEGORY_NA_ATTRIBUTES] + [(a, "-1") for a in CATEGORY_MINUS_ONE_ATTRIBUTES])
+    + ")\nSELECT customerId, attribute, it || '_' || label AS category,\n"
+    "  count(DISTINCT digitalLoanAccountId) AS n_applications, count(DISTINCT CBContractCode) AS n_contracts\n"
+    "FROM t GROUP BY 1, 2, 3")

@@ -243,3 +243,87 @@ def build_application_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_ever_dpd30_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return ever_dpd(read_table(spark, base_dir, "dpd_snapshots"), 30)
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the jobs above.
+
+DEFAULT_LABELS_SQL = """
+WITH amt AS (
+  SELECT loanAccountNumber, max(disbursedloanamount) AS a
+  FROM loan_master WHERE loanAccountNumber IS NOT NULL GROUP BY 1),
+c AS (
+  SELECT loanAccountNumber,
+    CAST(sum(CASE WHEN obs_min_inst_def30 >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS obsFPD30,
+    CAST(sum(CASE WHEN min_inst_def30 = 1 THEN 1 ELSE 0 END) AS BIGINT) AS defFPD30,
+    CAST(sum(CASE WHEN obs_min_inst_def30 >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS obsFSPD30,
+    CAST(sum(CASE WHEN obs_min_inst_def30 >= 2 AND min_inst_def30 IN (1, 2) THEN 1 ELSE 0 END) AS BIGINT) AS defFSPD30,
+    CAST(sum(CASE WHEN obs_min_inst_def30 >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS obsFSTPD30,
+    CAST(sum(CASE WHEN obs_min_inst_def30 >= 3 AND min_inst_def30 IN (1, 2, 3) THEN 1 ELSE 0 END) AS BIGINT) AS defFSTPD30
+  FROM loan_delinquency GROUP BY 1)
+SELECT c.loanAccountNumber,
+  obsFPD30, defFPD30,
+  CAST(CASE WHEN obsFPD30 = 0 THEN 0 ELSE obsFPD30 * a END AS DECIMAL(38, 2)) AS obs_fpd30_vol,
+  CAST(CASE WHEN defFPD30 = 0 THEN 0 ELSE defFPD30 * a END AS DECIMAL(38, 2)) AS def_fpd30_vol,
+  obsFSPD30, defFSPD30,
+  CAST(CASE WHEN obsFSPD30 = 0 THEN 0 ELSE obsFSPD30 * a END AS DECIMAL(38, 2)) AS obsFSPD30_vol,
+  CAST(CASE WHEN defFSPD30 = 0 THEN 0 ELSE defFSPD30 * a END AS DECIMAL(38, 2)) AS defFSPD30_vol,
+  obsFSTPD30, defFSTPD30,
+  CAST(CASE WHEN obsFSTPD30 = 0 THEN 0 ELSE obsFSTPD30 * a END AS DECIMAL(38, 2)) AS obsFSTPD30_vol,
+  CAST(CASE WHEN defFSTPD30 = 0 THEN 0 ELSE defFSTPD30 * a END AS DECIMAL(38, 2)) AS defFSTPD30_vol
+FROM c LEFT JOIN amt ON c.loanAccountNumber = amt.loanAccountNumber
+"""
+
+USEFUL_HIT_FLAGS_SQL = """
+SELECT l.digitalLoanAccountId, l.crifApplicationId,
+  CAST(max(CASE WHEN CAST(TRY_STRPTIME(g.ContractStartDate, '%Y-%m-%d') AS DATE)
+                     < CAST(l.termsAndConditionsSubmitDateTime AS DATE) THEN 1 ELSE 0 END) AS BIGINT) AS usefulHit
+FROM loan_master l
+JOIN granted_contracts g
+  ON l.digitalLoanAccountId = g.digitalLoanAccountId AND l.crifApplicationId = g.crifApplicationId
+GROUP BY 1, 2
+"""
+
+EVER_DPD30_SQL = """
+SELECT loanAccountNumber, max(Max_ever_DPD) AS maxeverdpd
+FROM dpd_snapshots GROUP BY 1 HAVING max(Max_ever_DPD) >= 30
+"""
+
+APPLICATION_OUTCOMES_SQL = """
+WITH d AS (
+  SELECT loanAccountNumber,
+    max(CASE WHEN obs_min_inst_def30 >= 3 AND min_inst_def30 IN (1, 2, 3) THEN 1 ELSE 0 END) AS f,
+    max(CASE WHEN obs_min_inst_def30 >= 3 THEN 1 ELSE 0 END) AS o
+  FROM loan_delinquency GROUP BY 1)
+SELECT l.digitalLoanAccountId,
+  coalesce(l.customerId, -1) AS customerId,
+  coalesce(l.loanAccountNumber, 'NA') AS loanAccountNumber,
+  max(l.new_loan_type) AS loan_type,
+  coalesce(max(CAST(l.startApplyDateTime AS DATE)), DATE '1677-09-21') AS Application_date,
+  max(l.loanPaidStatus) AS loanPaidStatus,
+  max(l.applicationStatus) AS applicationStatus,
+  max(l.flagApproval) AS FlagApproved,
+  max(l.flagRejection) AS FlagRejected,
+  CAST(coalesce(max(d.f), 0) AS BIGINT) AS fstpd30,
+  CAST(coalesce(max(d.o), 0) AS BIGINT) AS obsfstpd30
+FROM loan_master l LEFT JOIN d ON l.loanAccountNumber = d.loanAccountNumber
+GROUP BY l.digitalLoanAccountId, l.customerId, l.loanAccountNumber
+"""
+
+CUSTOMER_TARGET_SQL = """
+WITH q AS (
+  SELECT * FROM loan_master
+  WHERE flagDisbursement = 1 AND CAST(disbursementDateTime AS DATE) >= DATE '2023-01-01'
+    AND upper(new_loan_type) = 'QUICK'),
+k AS (SELECT customerId, loanAccountNumber, count(*) AS k FROM q GROUP BY ALL),
+g AS (
+  SELECT q.customerId, q.loanAccountNumber, q.new_loan_type,
+    sum(q.obsTPD30) AS s,
+    sum(CASE WHEN q.obsTPD30 = 1 AND (q.defFPD30 = 1 OR q.defSPD30 = 1 OR q.defTPD30 = 1) THEN 1 ELSE 0 END) AS f
+  FROM q GROUP BY ALL)
+SELECT g.customerId, g.new_loan_type, CAST(1 AS BIGINT) AS obs,
+  CAST(max(CASE WHEN k.k * g.f > 0 THEN 1 ELSE 0 END) AS BIGINT) AS fstpd30
+FROM g JOIN k ON g.customerId IS NOT DISTINCT FROM k.customerId
+             AND g.loanAccountNumber IS NOT DISTINCT FROM k.loanAccountNumber
+WHERE k.k * g.s = 1
+GROUP BY 1, 2
+"""

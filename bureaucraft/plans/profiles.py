@@ -390,3 +390,94 @@ def build_leasing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_employment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return employment_profile(read_table(spark, base_dir, "employment_records"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the jobs above.
+
+CODE_DICTIONARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS attribute, {c} AS code, {c}Desc AS description, count(*) AS n_rows "
+    f"FROM granted_contracts GROUP BY 1, 2, 3" for c in CODE_COLUMNS)
+
+DUPLICATE_KEYS_SQL = """
+WITH r AS (SELECT *, count(*) AS m FROM granted_contracts GROUP BY ALL)
+SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode,
+  CAST(sum(m) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows
+FROM r GROUP BY 1, 2, 3, 4 HAVING sum(m) > 1
+"""
+
+VALUE_FREQUENCIES_SQL = """
+WITH c AS (SELECT new_loan_type AS value, count(*) AS n_rows FROM loan_master WHERE new_loan_type IS NOT NULL GROUP BY 1)
+SELECT value, n_rows, n_rows * 100.0 / (SELECT count(*) FROM loan_master) AS pct,
+  row_number() OVER (ORDER BY n_rows DESC, value) AS rank
+FROM c
+"""
+
+GUARANTEE_COVERAGE_SQL = """
+SELECT min(run_date) AS first_run_date, max(run_date) AS last_run_date,
+  min(CAST(TRY_STRPTIME(Guarantee_ValidityStartDate, '%Y-%m-%d') AS DATE)) AS first_validity_start,
+  max(CAST(TRY_STRPTIME(Guarantee_ValidityEndDate, '%Y-%m-%d') AS DATE)) AS last_validity_end,
+  count(*) AS n_rows, count(DISTINCT customerId) AS n_customers,
+  CAST(sum(CASE WHEN CAST(TRY_STRPTIME(Guarantee_ValidityEndDate, '%Y-%m-%d') AS DATE)
+                   < CAST(TRY_STRPTIME(Guarantee_ValidityStartDate, '%Y-%m-%d') AS DATE) THEN 1 ELSE 0 END) AS BIGINT)
+    AS n_end_before_start
+FROM contract_guarantees
+"""
+
+LOAN_MASTER_CHECKS_SQL = """
+WITH d AS (SELECT * FROM loan_master WHERE flagDisbursement = 1),
+g AS (SELECT d.*, count(*) AS m FROM d GROUP BY ALL),
+a AS (SELECT count(*) AS m FROM d WHERE digitalLoanAccountId IS NOT NULL GROUP BY digitalLoanAccountId)
+SELECT count(*) AS total_rows,
+  CAST(sum(CASE WHEN digitalLoanAccountId IS NULL AND loanAccountNumber IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT)
+    AS loan_without_application,
+  CAST(sum(CASE WHEN digitalLoanAccountId IS NOT NULL AND loanAccountNumber IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+    AS application_without_loan,
+  (SELECT CAST(coalesce(sum(CASE WHEN m > 1 THEN m ELSE 0 END), 0) AS BIGINT) FROM g) AS rows_in_repeated_groups,
+  (SELECT CAST(coalesce(sum(CASE WHEN m > 1 THEN m ELSE 0 END), 0) AS BIGINT) FROM a) AS rows_with_repeated_application,
+  CAST(sum(CASE WHEN loanRequestAmount IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing_request_amount
+FROM d
+"""
+
+EQUAL_WIDTH_BINS_SQL = """
+WITH s AS (SELECT min(loanRequestAmount) AS lo, max(loanRequestAmount) AS hi FROM loan_master),
+b AS (
+  SELECT digitalLoanAccountId, CAST(loanRequestAmount AS DECIMAL(38, 2)) AS loanRequestAmount,
+    CASE WHEN loanRequestAmount IS NULL THEN NULL
+         WHEN hi = lo THEN 2
+         ELSE (CASE WHEN 5 * (loanRequestAmount - lo) > 1 * (hi - lo) THEN 1 ELSE 0 END)
+            + (CASE WHEN 5 * (loanRequestAmount - lo) > 2 * (hi - lo) THEN 1 ELSE 0 END)
+            + (CASE WHEN 5 * (loanRequestAmount - lo) > 3 * (hi - lo) THEN 1 ELSE 0 END)
+            + (CASE WHEN 5 * (loanRequestAmount - lo) > 4 * (hi - lo) THEN 1 ELSE 0 END) END AS bin_index
+  FROM loan_master, s)
+SELECT digitalLoanAccountId, loanRequestAmount, CAST(bin_index AS BIGINT) AS bin_index,
+  ['Very Low', 'Low', 'Medium', 'High', 'Very High'][bin_index + 1] AS bin_label
+FROM b
+"""
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM loan_master"
+    for c in LOAN_AMOUNT_COLUMNS)
+
+TARGET_RATE_BY_VALUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows, "
+    f"CAST(sum(CASE WHEN defFPD30 = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_default, "
+    f"sum(CASE WHEN defFPD30 = 1 THEN 1 ELSE 0 END) / count(*) AS default_rate, "
+    f"count(*) / (SELECT count(*) FROM loan_master WHERE defFPD30 IS NOT NULL) AS share "
+    f"FROM loan_master WHERE defFPD30 IS NOT NULL GROUP BY 1, 2" for c in TARGET_RATE_COLUMNS)
+
+PAIRED_ID_CONSISTENCY_SQL = """
+SELECT digitalLoanAccountId, loanAccountNumber, disbursementDateTime, flagDisbursement FROM loan_master
+WHERE (loanAccountNumber IS NULL) <> (disbursementDateTime IS NULL)
+"""
+
+ONE_HOT_FLAGS_SQL = """
+SELECT digitalLoanAccountId, new_loan_type,
+  CAST(coalesce(new_loan_type = 'Quick', false) AS BIGINT) AS new_loan_type_Quick,
+  CAST(coalesce(new_loan_type = 'SIL-Instore', false) AS BIGINT) AS new_loan_type_SILInstore,
+  CAST(coalesce(new_loan_type = 'Flex-up', false) AS BIGINT) AS new_loan_type_Flexup,
+  CAST(coalesce(new_loan_type = 'SIL-Online', false) AS BIGINT) AS new_loan_type_SILOnline,
+  CAST(coalesce(new_loan_type = 'Quick Plus', false) AS BIGINT) AS new_loan_type_QuickPlus
+FROM loan_master
+"""

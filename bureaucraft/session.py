@@ -43,9 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+    else:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
