@@ -81,3 +81,28 @@ def case_unique_names(long: DataFrame, name_col: str) -> DataFrame:
                                                                   F.substring(F.md5(F.col(name_col)), 1, 8)))
                      .otherwise(F.col(name_col)).alias("__unique")))
     return (long.join(F.broadcast(fixed), name_col).drop(name_col).withColumnRenamed("__unique", name_col))
+
+
+def pivot_wide(long: DataFrame, keys: Sequence[str], name_col: str, value_col: str,
+               fill: int | float | None = None) -> DataFrame:
+    """Widens a long (keys, name, value) table with one pivot.
+
+    The long table is stored first (``checkpoint()`` into the shared
+    checkpoint folder), so name de-duplication, the list of pivot values and
+    the pivot itself read it instead of recomputing it.  The number of
+    distinct names is checked against ``spark.sql.pivotMaxValues`` before
+    the names are fetched; they are passed to the pivot explicitly.
+    """
+    from bureaucraft.session import materialize
+
+    stored = case_unique_names(materialize(long), name_col)
+    spark = stored.sparkSession
+    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
+    names_df = stored.select(name_col).distinct()
+    n = names_df.count()
+    if n > limit:
+        raise ValueError(f"{n} distinct names exceed spark.sql.pivotMaxValues={limit}")
+    names = sorted(r[0] for r in names_df.collect())
+    wide = stored.groupBy(*keys).pivot(name_col, names).agg(F.first(value_col))
+    # na.fill builds the thousands of coalesce expressions inside the JVM in one call.
+    return wide if fill is None else wide.na.fill(fill)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaucraft.functions import parse_decimal, parse_iso_date
-from bureaucraft.operators.frames import case_unique_names
+from bureaucraft.operators.frames import pivot_wide
 from bureaucraft.plans.contracts import read_union
 from bureaucraft.session import materialize
 from bureaucraft.sources import read_table
@@ -65,8 +65,8 @@ def application_contract_profile(union: DataFrame, loans: DataFrame, count_null_
     triples = (base.where(F.col("CBContractCode").isNotNull())
                .select(*GROUP, "CBContractCode", F.explode(category_names(count_null_history)).alias("category"))
                .distinct())
-    counts = case_unique_names(triples.groupBy(*GROUP, "category").agg(F.count(F.lit(1)).alias("n")), "category")
-    wide = counts.groupBy(*GROUP).pivot("category").agg(F.first("n"))
+    counts = triples.groupBy(*GROUP, "category").agg(F.count(F.lit(1)).alias("n"))
+    wide = pivot_wide(counts, GROUP, "category", "n")
     null_safe = [totals[k].eqNullSafe(wide[k]) for k in GROUP]
     out = totals.join(wide, null_safe, "left").select(
         totals["*"], *[F.coalesce(wide[f"`{c}`"], F.lit(0)).cast("bigint").alias(c) for c in wide.columns if c not in GROUP])

@@ -21,7 +21,7 @@ from bureaucraft.functions import parse_iso_date, parse_whole
 from bureaucraft.operators.binning import (
     EQUAL_WIDTH_LABELS, equal_width_index, equal_width_label, fixed_bin,
 )
-from bureaucraft.operators.frames import case_unique_names
+from bureaucraft.operators.frames import pivot_wide
 from bureaucraft.operators.woe import woe_iv, woe_iv_smoothed
 from bureaucraft.plans.labels import customer_target
 from bureaucraft.session import materialize
@@ -83,7 +83,7 @@ def customer_count_matrix(target: DataFrame, granted: DataFrame, cfg: DatasetCon
     g = g.join(ids, "__cid", "left_semi").drop("customerId").withColumnRenamed("__cid", "customerId")
     counts = contract_counts(g, cfg)
     limits = credit_limits(g)
-    pivoted = case_unique_names(category_counts(g), "feature").groupBy("customerId").pivot("feature").agg(F.first("n"))
+    pivoted = pivot_wide(category_counts(g), ["customerId"], "feature", "n")
     out = (target.join(counts, "customerId", "left").join(limits, "customerId", "left")
            .join(pivoted, "customerId", "left"))
     feature_cols = [c for c in out.columns if c not in target.columns]

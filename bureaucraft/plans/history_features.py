@@ -23,7 +23,8 @@ from bureaucraft.functions import month_diff, parse_double, parse_iso_date, pars
 from bureaucraft.operators.binning import (
     DECILES, EQUAL_WIDTH_LABELS, equal_width_index, quantile_index, quantile_label,
 )
-from bureaucraft.operators.frames import case_unique_names
+from bureaucraft.operators.frames import pivot_wide
+from bureaucraft.session import materialize
 from bureaucraft.sources import read_table
 
 TUPLE_KEYS = ["customerId", "digitalLoanAccountId", "CBContractCode", "run_date", "ContractInstallmentType"]
@@ -67,12 +68,6 @@ def _count_blocks(tuples: DataFrame, label: Column) -> DataFrame:
             .select(*OUTPUT))
 
 
-def category_features(history: DataFrame) -> DataFrame:
-    values = {a: F.coalesce(F.col(a), F.lit("NA")) for a in CATEGORY_NA_ATTRIBUTES}
-    values.update({a: F.coalesce(F.col(a), F.lit("-1")) for a in CATEGORY_MINUS_ONE_ATTRIBUTES})
-    return _count_blocks(_stack_tuples(history, values, "string"), F.col("x"))
-
-
 def quantile_banded(tuples: DataFrame) -> DataFrame:
     """Adds ``label``: decile range of x fitted per attribute; the lowest edge is 'nan'."""
     edges = tuples.groupBy("attribute").agg(
@@ -93,20 +88,11 @@ def range_banded(tuples: DataFrame) -> DataFrame:
     # At most five bands per attribute.
     t = t.join(F.broadcast(limits), ["attribute", "__band"])
     name = F.element_at(F.array(*[F.lit(s) for s in EQUAL_WIDTH_LABELS]), F.col("__band").cast("int") + 1)
-    label = F.concat(name, F.lit("_Min"), F.col("__bmin").cast("string"), F.lit("_Max"), F.col("__bmax").cast("string"))
+    label = F.concat(name, F.lit("_Min"), F.col("__bmin").cast("bigint").cast("string"),
+                     F.lit("_Max"), F.col("__bmax").cast("bigint").cast("string"))
     return t.withColumn("label", label).drop("__lo", "__hi", "__band", "__bmin", "__bmax")
 
 
-def quantile_features(history: DataFrame) -> DataFrame:
-    values = {a: F.coalesce(parse_double(a), F.lit(-1.0)) for a in QUANTILE_ATTRIBUTES}
-    return _count_blocks(quantile_banded(_stack_tuples(history, values, "double")), F.col("label"))
-
-
-def range_features(history: DataFrame) -> DataFrame:
-    values = {a: F.coalesce(parse_whole(a), F.lit(-1).cast("bigint")) for a in RANGE_ATTRIBUTES}
-    return _count_blocks(range_banded(_stack_tuples(history, values, "bigint")), F.col("label"))
-
-
 def month_gaps(history: DataFrame) -> dict[str, Column]:
     def gap(end: Column, start: Column) -> Column:
         return F.coalesce(month_diff(end, start), F.lit(-1)).cast("bigint")
@@ -119,12 +105,69 @@ def month_gaps(history: DataFrame) -> dict[str, Column]:
     }
 
 
+def _attribute_values(history: DataFrame, kinds: Sequence[str]) -> list[Column]:
+    """(attribute, kind, text value, numeric value) structs of every attribute of the given kinds."""
+    def entry(a: str, kind: str, label: Column | None, x: Column | None) -> Column:
+        return F.struct(F.lit(a).alias("attribute"), F.lit(kind).alias("kind"),
+                        (label if label is not None else F.lit(None)).cast("string").alias("label"),
+                        (x if x is not None else F.lit(None)).cast("double").alias("x"))
+
+    out = []
+    if "category" in kinds:
+        out += [entry(a, "category", F.coalesce(F.col(a), F.lit("NA")), None) for a in CATEGORY_NA_ATTRIBUTES]
+        out += [entry(a, "category", F.coalesce(F.col(a), F.lit("-1")), None) for a in CATEGORY_MINUS_ONE_ATTRIBUTES]
+    if "quantile" in kinds:
+        out += [entry(a, "quantile", None, F.coalesce(parse_double(a), F.lit(-1.0))) for a in QUANTILE_ATTRIBUTES]
+    if "range" in kinds:
+        out += [entry(a, "range", None, F.coalesce(parse_whole(a), F.lit(-1))) for a in RANGE_ATTRIBUTES]
+    if "month" in kinds:
+        gaps = month_gaps(history)
+        out += [entry(a, "range", None, gaps[a]) for a in MONTH_GAPS_EQUAL_WIDTH]
+        out += [entry(a, "quantile", None, gaps[a]) for a in MONTH_GAPS_DECILE]
+    return out
+
+
+def history_tuples(history: DataFrame, kinds: Sequence[str] = ("category", "quantile", "range", "month")) -> DataFrame:
+    """Distinct (customer, application, contract, run date, instalment type, attribute, value) tuples.
+
+    All attributes are stacked from one scan and de-duplicated in one
+    shuffle; the result is stored so fitting and counting read it once each.
+    """
+    base = history.select(
+        "customerId", "digitalLoanAccountId", "CBContractCode", "run_date",
+        F.coalesce(F.col("ContractInstallmentType"), F.lit("NA")).alias("ContractInstallmentType"),
+        F.explode(F.array(*_attribute_values(history, kinds))).alias("__e"))
+    flat = base.select(*TUPLE_KEYS, "__e.attribute", "__e.kind", "__e.label", "__e.x").distinct()
+    return materialize(flat)
+
+
+def labelled_history(tuples: DataFrame) -> DataFrame:
+    """Adds the category label of every tuple according to its attribute's kind."""
+    cat = tuples.where(F.col("kind") == "category")
+    quant = quantile_banded(tuples.where(F.col("kind") == "quantile").drop("label"))
+    rng = range_banded(tuples.where(F.col("kind") == "range").drop("label"))
+    cols = [*TUPLE_KEYS, "attribute", "label"]
+    return cat.select(*cols).unionByName(quant.select(*cols)).unionByName(rng.select(*cols))
+
+
+def history_blocks(history: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    return _count_blocks(labelled_history(history_tuples(history, kinds)), F.col("label"))
+
+
+def category_features(history: DataFrame) -> DataFrame:
+    return history_blocks(history, ("category",))
+
+
+def quantile_features(history: DataFrame) -> DataFrame:
+    return history_blocks(history, ("quantile",))
+
+
+def range_features(history: DataFrame) -> DataFrame:
+    return history_blocks(history, ("range",))
+
+
 def month_features(history: DataFrame) -> DataFrame:
-    gaps = month_gaps(history)
-    width = _stack_tuples(history, {k: gaps[k] for k in MONTH_GAPS_EQUAL_WIDTH}, "bigint")
-    decile = _stack_tuples(history, {k: gaps[k] for k in MONTH_GAPS_DECILE}, "bigint")
-    return _count_blocks(range_banded(width), F.col("label")).unionByName(
-        _count_blocks(quantile_banded(decile), F.col("label")))
+    return history_blocks(history, ("month",))
 
 
 def summary_band_features(summary: DataFrame) -> DataFrame:
@@ -149,8 +192,7 @@ def summary_band_features(summary: DataFrame) -> DataFrame:
 
 def all_blocks(history: DataFrame, summary: DataFrame) -> DataFrame:
     """The thirty blocks in long form; summary blocks have no contract count."""
-    blocks = (category_features(history).unionByName(quantile_features(history))
-              .unionByName(range_features(history)).unionByName(month_features(history)))
+    blocks = history_blocks(history, ("category", "quantile", "range", "month"))
     return blocks.unionByName(summary_band_features(summary).withColumn("n_contracts", F.lit(None).cast("bigint")))
 
 
@@ -167,15 +209,13 @@ def customer_feature_matrix(history: DataFrame, summary: DataFrame) -> DataFrame
                  F.col("n_applications").alias("n")),
         F.struct(F.concat_ws("_", "attribute", F.lit("CBContract"), "category").alias("name"),
                  F.col("n_contracts").alias("n")))
-    cells = case_unique_names(
-        long.select("customerId", F.explode(measures).alias("__m"))
-        .select("customerId", F.col("__m.name").alias("name"), F.col("__m.n").alias("n"))
-        .where(F.col("n").isNotNull()), "name")
     # Every customer of the contract history has category rows, so the pivot already
     # holds the whole spine; summary-only customers are dropped by the semi join.
-    wide = (cells.join(history.select("customerId"), "customerId", "left_semi")
-            .groupBy("customerId").pivot("name").agg(F.first("n")))
-    return wide.na.fill(-1)
+    cells = (long.join(history.select("customerId"), "customerId", "left_semi")
+             .select("customerId", F.explode(measures).alias("__m"))
+             .select("customerId", F.col("__m.name").alias("name"), F.col("__m.n").alias("n"))
+             .where(F.col("n").isNotNull()))
+    return pivot_wide(cells, ["customerId"], "name", "n", fill=-1)
 
 
 def build_history_category_features(spark: SparkSession, base_dir: str) -> DataFrame:
