@@ -51,7 +51,8 @@ def equal_width_index(x: Column, lo: Column, hi: Column, n: int = 5) -> Column:
 
 
 def equal_width_label(index: Column, labels: Sequence[str] = EQUAL_WIDTH_LABELS) -> Column:
-    return F.element_at(F.array(*[F.lit(s) for s in labels]), index.cast("int") + 1)
+    names = F.array(*[F.lit(s) for s in labels])
+    return F.when(index.isNotNull(), F.element_at(names, index.cast("int") + 1))
 
 
 def quantile_edges(x: Column, fractions: Sequence[float] = DECILES, exact: bool = True,
