@@ -203,14 +203,14 @@ def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
         arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("string").alias("va"),
                                  F.col(b).cast("string").alias("vb")) for a, b in cpairs])
         joint = df.select(F.inline(arr)).groupBy("a", "b", "va", "vb").agg(F.count(F.lit(1)).alias("cnt"))
-        w_ab = Window.partitionBy("a", "b")
-        w_a = Window.partitionBy("a", "b", "va")
-        w_b = Window.partitionBy("a", "b", "vb")
-        # Windows here span aggregated category pairs, not rows.
-        j = joint.select("a", "b", "va", "vb", "cnt", F.sum("cnt").over(w_ab).alias("tot_n"),
-                         F.sum("cnt").over(w_a).alias("cnt_a"), F.sum("cnt").over(w_b).alias("cnt_b"))
-        h_a_terms = j.groupBy("a", "b", "va").agg(F.first("cnt_a").alias("cnt_a"), F.first("tot_n").alias("tot_n"))
-        h_a = h_a_terms.groupBy("a", "b").agg(
+        # Marginals are grouped aggregates of the joint counts and joined back on their keys.
+        tot = joint.groupBy("a", "b").agg(F.sum("cnt").alias("tot_n"))
+        marg_a = joint.groupBy("a", "b", "va").agg(F.sum("cnt").alias("cnt_a"))
+        marg_b = joint.groupBy("a", "b", "vb").agg(F.sum("cnt").alias("cnt_b")).select(
+            F.col("a").alias("mb_a"), F.col("b").alias("mb_b"), F.col("vb").alias("mb_vb"), "cnt_b")
+        null_safe_b = [F.col("a") == F.col("mb_a"), F.col("b") == F.col("mb_b"), F.col("vb").eqNullSafe(F.col("mb_vb"))]
+        j = joint.join(marg_b, null_safe_b).select("a", "b", "cnt", "cnt_b").join(tot, ["a", "b"])
+        h_a = marg_a.join(tot, ["a", "b"]).groupBy("a", "b").agg(
             F.sum(entropy_from_counts(F.col("cnt_a"), F.col("tot_n"))).alias("ha"))
         h_ab = j.groupBy("a", "b").agg(
             F.sum(-(F.col("cnt") / F.col("tot_n")) * F.ln(F.col("cnt") / F.col("cnt_b"))).alias("ha_given_b"))
