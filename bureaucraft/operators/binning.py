@@ -38,6 +38,17 @@ def fixed_bin(x: Column, edges: Sequence[float] = COUNT_BIN_EDGES,
     return expr
 
 
+def fixed_bin_sql(expr: str, edges: Sequence[float] = COUNT_BIN_EDGES,
+                  labels: Sequence[str] = COUNT_BIN_LABELS) -> str:
+    """The left-closed ``fixed_bin`` as SQL text, for building many columns in one ``selectExpr``."""
+    def lit(v: float) -> str:
+        return "double('inf')" if v == float("inf") else ("double('-inf')" if v == float("-inf") else repr(v))
+
+    arms = " ".join(f"WHEN ({expr}) >= {lit(lo)} AND ({expr}) < {lit(hi)} THEN '{label}'"
+                    for lo, hi, label in zip(edges[:-1], edges[1:], labels))
+    return f"CASE {arms} END"
+
+
 def equal_width_index(x: Column, lo: Column, hi: Column, n: int = 5) -> Column:
     """0-based index of ``x`` among ``n`` right-closed equal-width bins over [lo, hi].
 

@@ -67,10 +67,14 @@ def application_contract_profile(union: DataFrame, loans: DataFrame, count_null_
                .distinct())
     counts = triples.groupBy(*GROUP, "category").agg(F.count(F.lit(1)).alias("n"))
     wide = pivot_wide(counts, GROUP, "category", "n")
-    null_safe = [totals[k].eqNullSafe(wide[k]) for k in GROUP]
-    out = totals.join(wide, null_safe, "left").select(
-        totals["*"], *[F.coalesce(wide[f"`{c}`"], F.lit(0)).cast("bigint").alias(c) for c in wide.columns if c not in GROUP])
-    return materialize(out)
+    renamed = wide.select(*[F.col(k).alias(f"__k_{k}") for k in GROUP],
+                          *[F.col(f"`{c}`") for c in wide.columns if c not in GROUP])
+    null_safe = [totals[k].eqNullSafe(renamed[f"__k_{k}"]) for k in GROUP]
+    joined = totals.join(renamed, null_safe, "left")
+    counts = [c for c in wide.columns if c not in GROUP]
+    # The category columns are built as SQL text in one call (there can be hundreds).
+    return materialize(joined.selectExpr(*[f"`{c}`" for c in totals.columns],
+                                         *[f"CAST(coalesce(`{c}`, 0) AS BIGINT) AS `{c}`" for c in counts]))
 
 
 def build_application_contract_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bureaucraft.config import DEFAULT_CONFIG, DatasetConfig
 from bureaucraft.functions import parse_iso_date, parse_whole
 from bureaucraft.operators.binning import (
-    EQUAL_WIDTH_LABELS, equal_width_index, equal_width_label, fixed_bin,
+    EQUAL_WIDTH_LABELS, equal_width_index, equal_width_label, fixed_bin, fixed_bin_sql,
 )
 from bureaucraft.operators.frames import pivot_wide
 from bureaucraft.operators.woe import woe_iv, woe_iv_smoothed
@@ -87,8 +87,8 @@ def customer_count_matrix(target: DataFrame, granted: DataFrame, cfg: DatasetCon
     out = (target.join(counts, "customerId", "left").join(limits, "customerId", "left")
            .join(pivoted, "customerId", "left"))
     feature_cols = [c for c in out.columns if c not in target.columns]
-    return materialize(out.select(*target.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                                     for c in feature_cols]))
+    return materialize(out.selectExpr(*[f"`{c}`" for c in target.columns],
+                                      *[f"CAST(coalesce(`{c}`, 0) AS BIGINT) AS `{c}`" for c in feature_cols]))
 
 
 def customer_binned_matrix(target: DataFrame, granted: DataFrame, cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -110,10 +110,12 @@ def customer_binned_matrix(target: DataFrame, granted: DataFrame, cfg: DatasetCo
                            *[F.max(c).alias(f"hi_{c}") for c in COUNT_COLUMNS])).scalar()
     count_bins = [equal_width_label(equal_width_index(F.col(c), stats[f"lo_{c}"], stats[f"hi_{c}"]),
                                     EQUAL_WIDTH_LABELS).alias(f"{c}_bin") for c in COUNT_COLUMNS]
-    cat_bins = [fixed_bin(F.when(F.col("__seen").isNull(), F.lit(-1)).otherwise(F.col(c))).alias(f"{c}_bin")
-                for c in category_cols]
-    return materialize(
-        m.select("customerId", "new_loan_type", *count_bins, *cat_bins, "mincreditlimit", "maxcreditlimit"))
+    # Dozens of category columns: their bin expressions are SQL text handed to the JVM in one call.
+    cat_bins = [f"{fixed_bin_sql(f'IF(__seen IS NULL, -1, `{c}`)')} AS `{c}_bin`" for c in category_cols]
+    with_counts = m.select("*", *count_bins)
+    return materialize(with_counts.selectExpr(
+        "customerId", "new_loan_type", *[f"`{c}_bin`" for c in COUNT_COLUMNS], *cat_bins,
+        "mincreditlimit", "maxcreditlimit"))
 
 
 def woe_screen(binned: DataFrame, target: DataFrame) -> DataFrame:
