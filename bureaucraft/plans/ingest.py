@@ -83,3 +83,17 @@ def ingest(spark: SparkSession, path: str, clean_path: str, quarantine_path: str
 def build_contract_ingest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "contract_ingest")
     return ingest(spark, table_path(base_dir, "granted_contracts"), f"{folder}/clean", f"{folder}/quarantine")
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the job above.
+
+CONTRACT_INGEST_VALIDATION_SQL = (
+    "WITH c AS (SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, "
+    "list_sort(list_filter(["
+    "CASE WHEN CBContractCode IS NULL THEN 'null_contract_code' END, "
+    "CASE WHEN " + " OR ".join(f"coalesce({c} = '', false)" for c in NUMBER_COLUMNS) + " THEN 'blank_number' END, "
+    "CASE WHEN ContractStartDate IS NOT NULL AND TRY_STRPTIME(ContractStartDate, '%Y-%m-%d') IS NULL "
+    "THEN 'bad_start_date' END, "
+    "CASE WHEN CAST(TRY_STRPTIME(ContractStartDate, '%Y-%m-%d') AS DATE) > run_date THEN 'start_after_enquiry' END"
+    "], lambda x: x IS NOT NULL)) AS reasons FROM granted_contracts) "
+    "SELECT * FROM c WHERE len(reasons) > 0")

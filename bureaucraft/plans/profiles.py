@@ -481,3 +481,66 @@ SELECT digitalLoanAccountId, new_loan_type,
   CAST(coalesce(new_loan_type = 'Quick Plus', false) AS BIGINT) AS new_loan_type_QuickPlus
 FROM loan_master
 """
+
+LEVEL_DISTRIBUTION_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerId ORDER BY run_date DESC, crifApplicationId DESC) AS rn
+    FROM bureau_summary) WHERE rn = 1),
+lv AS (
+  SELECT TRY_CAST(NumberOfContract AS BIGINT) AS level, count(DISTINCT customerId) AS n_customers
+  FROM latest WHERE TRY_CAST(NumberOfContract AS BIGINT) > 0 GROUP BY 1)
+SELECT level, n_customers, (SELECT count(*) FROM lv) AS n_levels,
+  n_customers = (SELECT max(n_customers) FROM lv) AS is_most_common,
+  n_customers = (SELECT min(n_customers) FROM lv) AS is_least_common
+FROM lv
+"""
+
+DECILE_BINS_SQL = """
+WITH r AS (SELECT digitalLoanAccountId, CAST(disbursedloanamount AS DECIMAL(38, 2)) AS x
+           FROM loan_master WHERE disbursedloanamount IS NOT NULL),
+e AS (SELECT list_sort(list_distinct(list_transform(
+        quantile_cont(CAST(x AS DOUBLE), [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]),
+        lambda v: round(v, 9)))) AS edges FROM r),
+b AS (SELECT r.*, e.edges, greatest(len(list_filter(e.edges, lambda v: v < CAST(r.x AS DOUBLE))) - 1, 0) AS i
+      FROM r, e)
+SELECT digitalLoanAccountId, x AS disbursedloanamount, CAST(i AS BIGINT) AS bin_index,
+  CASE WHEN CAST(x AS DOUBLE) <= edges[1] THEN 'nan'
+       ELSE printf('%.2f', round_even(edges[i + 1], 2)) || '-' || printf('%.2f', round_even(edges[i + 2], 2)) END
+    AS bin_label
+FROM b
+"""
+
+MEAN_IMPUTATION_SQL = """
+SELECT crifApplicationId,
+  coalesce(max(TRY_CAST(ScoreRaw AS DOUBLE)), (SELECT avg(TRY_CAST(ScoreRaw AS DOUBLE)) FROM bureau_summary))
+    AS ScoreRaw_imputed
+FROM bureau_summary GROUP BY 1
+"""
+
+DATE_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, "
+    f"min(CAST(TRY_STRPTIME({c}, '%Y-%m-%d') AS DATE)) AS earliest, "
+    f"max(CAST(TRY_STRPTIME({c}, '%Y-%m-%d') AS DATE)) AS latest, "
+    f"count(TRY_STRPTIME({c}, '%Y-%m-%d')) AS n_readable, "
+    f"CAST(sum(CASE WHEN {c} IS NOT NULL AND TRY_STRPTIME({c}, '%Y-%m-%d') IS NULL THEN 1 ELSE 0 END) AS BIGINT) "
+    f"AS n_unreadable, CAST(sum(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_null "
+    f"FROM employment_records" for c in EMPLOYMENT_DATE_COLUMNS)
+
+LEASING_BRAND_TYPE_CUSTOMERS_SQL = """
+WITH r AS (SELECT * FROM leased_goods WHERE GoodBrand IS NOT NULL AND GoodTypeDesc IS NOT NULL),
+b AS (SELECT DISTINCT GoodBrand FROM r),
+t AS (SELECT DISTINCT GoodTypeDesc FROM r),
+c AS (SELECT GoodBrand, GoodTypeDesc, count(DISTINCT customerId) AS n FROM r GROUP BY 1, 2)
+SELECT b.GoodBrand, t.GoodTypeDesc, CAST(coalesce(c.n, 0) AS BIGINT) AS n_customers
+FROM b CROSS JOIN t LEFT JOIN c ON c.GoodBrand = b.GoodBrand AND c.GoodTypeDesc = t.GoodTypeDesc
+"""
+
+EXTREME_ROWS_SQL = """
+WITH r AS (SELECT * FROM loan_master WHERE disbursedloanamount IS NOT NULL)
+SELECT 'max' AS which, digitalLoanAccountId, customerId, loanAccountNumber, disbursedloanamount
+FROM r WHERE disbursedloanamount = (SELECT max(disbursedloanamount) FROM r)
+UNION ALL
+SELECT 'min', digitalLoanAccountId, customerId, loanAccountNumber, disbursedloanamount
+FROM r WHERE disbursedloanamount = (SELECT min(disbursedloanamount) FROM r)
+"""
