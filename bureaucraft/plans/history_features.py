@@ -186,8 +186,9 @@ def summary_band_features(summary: DataFrame) -> DataFrame:
     count = range_banded(count).withColumn("category", F.concat(F.lit("Summary_"), F.col("label")))
     both = score.select("customerId", "attribute", "category", "digitalLoanAccountId").unionByName(
         count.select("customerId", "attribute", "category", "digitalLoanAccountId"))
-    return both.groupBy("customerId", "attribute", "category").agg(
-        F.count_distinct("digitalLoanAccountId").alias("n_applications"))
+    # Distinct (group, application) first, then a map-side combined count per group.
+    return (both.where(F.col("digitalLoanAccountId").isNotNull()).distinct()
+            .groupBy("customerId", "attribute", "category").agg(F.count(F.lit(1)).alias("n_applications")))
 
 
 def all_blocks(history: DataFrame, summary: DataFrame) -> DataFrame:

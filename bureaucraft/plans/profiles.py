@@ -82,8 +82,9 @@ def percentile_brackets(df: DataFrame, id_col: str, value: Column, n: int = 10)
     fractions = tuple(i / n for i in range(n + 1))
     edges = per_id.agg(quantile_edges(F.col("g"), fractions)).scalar()
     idx = F.greatest(F.size(F.filter(F.col("__edges"), lambda e: e < F.col("g"))), F.lit(1))
+    # per_id holds one row per id, so a plain (map-side combined) count is the distinct count.
     counts = (per_id.withColumn("__edges", edges).groupBy(idx.alias("bracket"))
-              .agg(F.count_distinct(id_col).alias("n")))
+              .agg(F.count(F.lit(1)).alias("n")))
     return counts.select(F.col("bracket").cast("bigint"), F.element_at(edges, F.col("bracket").cast("int")).alias("lower"),
                          F.element_at(edges, F.col("bracket").cast("int") + 1).alias("upper"),
                          F.col("n").cast("bigint").alias("n_customers"))
@@ -105,8 +106,9 @@ def code_dictionary(granted: DataFrame, codes=CODE_COLUMNS) -> DataFrame:
 def level_distribution(summary: DataFrame) -> DataFrame:
     latest = latest_enquiry_per_customer(summary)
     v = parse_whole("NumberOfContract")
+    # One latest row per customer: counting rows counts customers, combined map-side.
     per_level = (latest.select(v.alias("level"), "customerId").where(F.col("level") > 0)
-                 .groupBy("level").agg(F.count_distinct("customerId").alias("n_customers")))
+                 .groupBy("level").agg(F.count(F.lit(1)).alias("n_customers")))
     stats = per_level.agg(F.struct(F.count(F.lit(1)).alias("k"), F.max("n_customers").alias("hi"),
                                    F.min("n_customers").alias("lo"))).scalar()
     return per_level.select("level", F.col("n_customers").cast("bigint"), stats["k"].cast("bigint").alias("n_levels"),
@@ -220,7 +222,11 @@ def brand_type_customers(leasing: DataFrame) -> DataFrame:
     number is capped by Spark's pivot limit), not from a join.
     """
     rows = leasing.where(F.col("GoodBrand").isNotNull() & F.col("GoodTypeDesc").isNotNull())
-    wide = rows.groupBy("GoodBrand").pivot("GoodTypeDesc").agg(F.count_distinct("customerId"))
+    # Distinct (brand, type, customer) first, so a popular brand is not counted in one task.
+    pairs = rows.select("GoodBrand", "GoodTypeDesc", "customerId").where(F.col("customerId").isNotNull()).distinct()
+    types = sorted(r[0] for r in rows.select("GoodTypeDesc").distinct().collect())
+    wide = pairs.groupBy("GoodBrand").pivot("GoodTypeDesc", types).agg(F.count(F.lit(1)))
+    wide = rows.select("GoodBrand").distinct().join(wide, "GoodBrand", "left")
     types = [c for c in wide.columns if c != "GoodBrand"]
     arr = F.array(*[F.struct(F.lit(t).alias("GoodTypeDesc"),
                              F.coalesce(F.col(f"`{t}`"), F.lit(0)).cast("bigint").alias("n_customers"))
@@ -259,7 +265,8 @@ def employment_profile(employment: DataFrame) -> DataFrame:
     levels = stack_columns(
         employment.withColumn("industry", F.regexp_replace("PSICDesc", r"^\d+\s*-\s*", "")),
         ["customerId"], ["OccupationDesc", "OccupationStatusDesc", "industry"])
-    per_level = levels.groupBy("column_name", "value").agg(F.count_distinct("customerId").alias("n"))
+    per_level = (levels.where(F.col("customerId").isNotNull()).distinct()
+                 .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     cover_long = cover.select("column_name", F.inline(F.array(
         F.struct(F.lit("earliest").alias("k"), F.col("earliest").cast("string").alias("v")),
         F.struct(F.lit("latest").alias("k"), F.col("latest").cast("string").alias("v")),
