@@ -256,3 +256,84 @@ HISTORY_CATEGORY_FEATURES_SQL = (
     + ")\nSELECT customerId, attribute, it || '_' || label AS category,\n"
     "  count(DISTINCT digitalLoanAccountId) AS n_applications, count(DISTINCT CBContractCode) AS n_contracts\n"
     "FROM t GROUP BY 1, 2, 3")
+
+
+def _tuples_sql(values: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT DISTINCT customerId, digitalLoanAccountId, CBContractCode, run_date, "
+        f"coalesce(ContractInstallmentType, 'NA') AS it, '{a}' AS attribute, {v} AS x FROM contract_history"
+        for a, v in values.items())
+
+
+def _quantile_sql(values: dict[str, str]) -> str:
+    return (
+        "WITH t AS (" + _tuples_sql(values) + "),\n"
+        "e AS (SELECT attribute, list_sort(list_distinct(list_transform(quantile_cont(x, "
+        "[0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]), lambda v: round(v, 9)))) AS edges "
+        "FROM t GROUP BY 1),\n"
+        "b AS (SELECT t.*, edges, greatest(len(list_filter(edges, lambda v: v < t.x)) - 1, 0) AS i "
+        "FROM t JOIN e USING (attribute)),\n"
+        "l AS (SELECT *, CASE WHEN x <= edges[1] THEN 'nan' ELSE printf('%.2f', round_even(edges[i + 1], 2)) "
+        "|| '-' || printf('%.2f', round_even(edges[i + 2], 2)) END AS label FROM b)\n"
+        "SELECT customerId, attribute, it || '_' || label AS category, "
+        "count(DISTINCT digitalLoanAccountId) AS n_applications, count(DISTINCT CBContractCode) AS n_contracts "
+        "FROM l GROUP BY 1, 2, 3")
+
+
+def _range_sql(values: dict[str, str]) -> str:
+    return (
+        "WITH t AS (" + _tuples_sql(values) + "),\n"
+        "s AS (SELECT attribute, min(x) AS lo, max(x) AS hi FROM t GROUP BY 1),\n"
+        "b AS (SELECT t.*, CASE WHEN hi = lo THEN 2 ELSE "
+        "(CASE WHEN 5 * (x - lo) > 1 * (hi - lo) THEN 1 ELSE 0 END) + (CASE WHEN 5 * (x - lo) > 2 * (hi - lo) THEN 1 ELSE 0 END)"
+        " + (CASE WHEN 5 * (x - lo) > 3 * (hi - lo) THEN 1 ELSE 0 END) + (CASE WHEN 5 * (x - lo) > 4 * (hi - lo) THEN 1 ELSE 0 END)"
+        " END AS band FROM t JOIN s USING (attribute)),\n"
+        "m AS (SELECT attribute, band, min(x) AS bmin, max(x) AS bmax FROM b GROUP BY 1, 2),\n"
+        "l AS (SELECT b.*, ['Very Low', 'Low', 'Medium', 'High', 'Very High'][b.band + 1] || '_Min' || "
+        "CAST(bmin AS VARCHAR) || '_Max' || CAST(bmax AS VARCHAR) AS label FROM b JOIN m USING (attribute, band))\n"
+        "SELECT customerId, attribute, it || '_' || label AS category, "
+        "count(DISTINCT digitalLoanAccountId) AS n_applications, count(DISTINCT CBContractCode) AS n_contracts "
+        "FROM l GROUP BY 1, 2, 3")
+
+
+def _date_sql(c: str) -> str:
+    return f"CAST(TRY_STRPTIME({c}, '%Y-%m-%d') AS DATE)"
+
+
+HISTORY_QUANTILE_FEATURES_SQL = _quantile_sql(
+    {a: f"coalesce(TRY_CAST({a} AS DOUBLE), -1.0)" for a in QUANTILE_ATTRIBUTES})
+
+HISTORY_RANGE_FEATURES_SQL = _range_sql(
+    {a: f"coalesce(TRY_CAST({a} AS BIGINT), -1)" for a in RANGE_ATTRIBUTES})
+
+HISTORY_MONTH_FEATURES_SQL = (
+    "SELECT * FROM (" + _range_sql({
+        "months_since_last_payment": f"coalesce(date_diff('month', {_date_sql('LastPaymentDate')}, run_date), -1)",
+        "guarantee_months": f"coalesce(date_diff('month', {_date_sql('Guarantee_ValidityStartDate')}, "
+                            f"{_date_sql('Guarantee_ValidityEndDate')}), -1)"})
+    + ")\nUNION ALL\nSELECT * FROM ("
+    + _quantile_sql({"months_to_next_payment":
+                     f"CAST(coalesce(date_diff('month', {_date_sql('NextPaymentDate')}, run_date), -1) AS DOUBLE)"})
+    + ")")
+
+SUMMARY_BAND_FEATURES_SQL = """
+WITH s AS (SELECT DISTINCT customerId, digitalLoanAccountId, run_date, coalesce(ScoreRange, 'NA') AS v,
+             coalesce(TRY_CAST(ScoreRaw AS BIGINT), -1) AS x FROM bureau_summary),
+sl AS (SELECT v, min(x) AS lo, max(x) AS hi FROM s GROUP BY 1),
+score AS (SELECT customerId, 'ScoreRange' AS attribute,
+            'Summary_' || v || '_Min' || CAST(lo AS VARCHAR) || '_Max' || CAST(hi AS VARCHAR) AS category,
+            digitalLoanAccountId FROM s JOIN sl USING (v)),
+c AS (SELECT DISTINCT customerId, digitalLoanAccountId, run_date,
+        coalesce(TRY_CAST(NumberOfContract AS BIGINT), -1) AS x FROM bureau_summary),
+cs AS (SELECT min(x) AS lo, max(x) AS hi FROM c),
+cb AS (SELECT c.*, CASE WHEN hi = lo THEN 2 ELSE
+         (CASE WHEN 5 * (x - lo) > 1 * (hi - lo) THEN 1 ELSE 0 END) + (CASE WHEN 5 * (x - lo) > 2 * (hi - lo) THEN 1 ELSE 0 END)
+       + (CASE WHEN 5 * (x - lo) > 3 * (hi - lo) THEN 1 ELSE 0 END) + (CASE WHEN 5 * (x - lo) > 4 * (hi - lo) THEN 1 ELSE 0 END)
+       END AS band FROM c, cs),
+cm AS (SELECT band, min(x) AS bmin, max(x) AS bmax FROM cb GROUP BY 1),
+cnt AS (SELECT customerId, 'NumberOfContract' AS attribute,
+          'Summary_' || ['Very Low', 'Low', 'Medium', 'High', 'Very High'][band + 1] || '_Min' || CAST(bmin AS VARCHAR)
+          || '_Max' || CAST(bmax AS VARCHAR) AS category, digitalLoanAccountId FROM cb JOIN cm USING (band)),
+u AS (SELECT * FROM score UNION ALL SELECT * FROM cnt)
+SELECT customerId, attribute, category, count(DISTINCT digitalLoanAccountId) AS n_applications FROM u GROUP BY 1, 2, 3
+"""
