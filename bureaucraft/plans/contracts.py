@@ -94,3 +94,58 @@ def build_contract_union_extract(spark: SparkSession, base_dir: str) -> DataFram
     """Writes the 82-column contract union below the checkpoint root and reads it back."""
     path = new_run_folder(spark, "contract_union")
     return write_contract_union(read_union(spark, base_dir), path)
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the rule jobs above.
+
+_UNION_KEYS_SQL = """
+WITH u AS (
+  SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, 'granted' AS SOURCE,
+    ContractPhaseDesc, ContractStatusDesc, ContractTypeDesc, CreditPurposeDesc, ContractHistoryType
+  FROM granted_contracts
+  UNION ALL
+  SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, 'nongranted',
+    ContractPhaseDesc, NULL, ContractTypeDesc, NULL, NULL
+  FROM notgranted_contracts)
+"""
+
+REPAYMENT_CATEGORY_SQL = _UNION_KEYS_SQL + """
+SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, SOURCE, ContractPhaseDesc, ContractStatusDesc,
+  CASE
+    WHEN ContractPhaseDesc = 'Active' AND coalesce(ContractStatusDesc, '') = '' THEN 'Neutral'
+    WHEN ContractPhaseDesc = 'Active' AND ContractStatusDesc IN ('Pre-Activated', 'Foreclosure') THEN 'Good'
+    WHEN ContractPhaseDesc = 'Closed' AND coalesce(ContractStatusDesc, '') = '' THEN 'Good'
+    WHEN ContractPhaseDesc = 'Closed in advance'
+         AND (coalesce(ContractStatusDesc, '') = '' OR ContractStatusDesc = 'Foreclosure') THEN 'Good'
+    WHEN ContractStatusDesc IN ('Debt Assumption', 'Repossessed') THEN 'Neutral'
+    WHEN ContractStatusDesc IN (""" + ", ".join("'" + s.replace("'", "''") + "'" for s in rules.BAD_STATUSES) + """) THEN 'Bad'
+    ELSE 'Unknown' END AS Repaymentcategory
+FROM u
+"""
+
+BUSINESS_TYPE_SQL = _UNION_KEYS_SQL + """
+SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, SOURCE, ContractTypeDesc, CreditPurposeDesc,
+  ContractHistoryType,
+  CASE
+    WHEN ContractTypeDesc IN (""" + ", ".join("'" + s + "'" for s in rules.CONSUMER_TYPES) + """)
+      OR (ContractTypeDesc IN ('Term Loan', 'Loan Line') AND NOT starts_with(CreditPurposeDesc, 'Small and Medium Enterprise'))
+      OR (ContractTypeDesc <> 'Business Loan' AND (starts_with(CreditPurposeDesc, 'Loans to Individual')
+          OR CreditPurposeDesc IN ('Microfinance Loans', 'Other Agricultural Credit')))
+      OR (ContractTypeDesc = 'Term Loan' AND CreditPurposeDesc IS NULL
+          AND (ContractHistoryType = 'Installments' OR ContractHistoryType IS NULL))
+      OR CreditPurposeDesc = 'Agrarian Reform'
+      OR contains(CreditPurposeDesc, 'Housing (Loans to individuals')
+      OR ContractHistoryType = 'CreditCards' THEN 'B2C'
+    WHEN ContractTypeDesc IN ('Business Loan', 'Real estate leasing', 'Equipment leasing')
+      OR """ + " OR ".join(f"starts_with(CreditPurposeDesc, '{p}')" for p in rules.BUSINESS_PURPOSE_PREFIXES) + """
+      THEN 'B2B'
+    ELSE 'Unknown' END AS BusinessType
+FROM u
+"""
+
+LOAN_SEGMENT_SQL = _UNION_KEYS_SQL + """
+SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, SOURCE, ContractTypeDesc,
+  CASE """ + " ".join(f"WHEN ContractTypeDesc = '{t}' THEN '{seg}'" for t, seg in rules.LOAN_SEGMENTS) + """
+    ELSE 'Other Loans' END AS loan_segment
+FROM u
+"""
