@@ -106,3 +106,25 @@ def test_pca_against_numpy(spark, sf001):
     got = {r.item: (r.pc1, r.pc2) for r in text_clusters.pca_projection(vec).collect()}
     for i, r in enumerate(rows):
         assert np.allclose(got[r.item], expected[i], atol=1e-6)
+
+
+def test_model_laws(spark, sf001):
+    prepared = modelling.read_prepared(spark, sf001)
+    split = {r.digitalLoanAccountId: r.split for r in prepared.select("digitalLoanAccountId", "split").collect()}
+    import tempfile
+    path = tempfile.mkdtemp(prefix="run-") + "/gbt"
+    scores = modelling.boosted_model_scores(prepared, path).collect()
+    assert {r.digitalLoanAccountId for r in scores} == {k for k, v in split.items() if v == "test"}
+    assert all(0.0 <= r.probability <= 1.0 and r.prediction == int(r.probability >= 0.5) for r in scores)
+    from pyspark.ml.classification import GBTClassificationModel
+    assert GBTClassificationModel.load(path).numFeatures > 0
+    board = {r.model: r for r in modelling.compare_models(prepared, folds=3).collect()}
+    assert set(board) == {"logistic_regression", "linear_svm", "decision_tree", "random_forest",
+                          "gradient_boosted_trees", "gaussian_naive_bayes", "ridge", "dummy"}
+    for r in board.values():
+        for v in (r.accuracy, r.recall, r.precision, r.f1):
+            assert 0.0 <= v <= 1.0
+        assert r.auc is None or 0.0 <= r.auc <= 1.0
+        assert -1.0 <= r.kappa <= 1.0 and -1.0 <= r.mcc <= 1.0
+    d = board["dummy"]
+    assert (d.recall, d.precision, d.f1, d.kappa, d.mcc, d.auc) == (0.0, 0.0, 0.0, 0.0, 0.0, 0.5)
