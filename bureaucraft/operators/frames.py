@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -106,3 +106,17 @@ def pivot_wide(long: DataFrame, keys: Sequence[str], name_col: str, value_col: s
     wide = stored.groupBy(*keys).pivot(name_col, names).agg(F.first(value_col))
     # na.fill builds the thousands of coalesce expressions inside the JVM in one call.
     return wide if fill is None else wide.na.fill(fill)
+
+
+def rank_recency(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Adds ``rank_newest`` and ``rank_oldest``: row numbers per key, newest first and oldest first.
+
+    ``order`` must make rows unique within a key (for example the enquiry day
+    and the request id), so the two numberings are exact reverses.  When only
+    the newest row is needed, ``one_row_per_key(..., newest=True)`` avoids the
+    window sort.
+    """
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    oldest = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
+    return (df.withColumn("rank_newest", F.row_number().over(newest).cast("bigint"))
+            .withColumn("rank_oldest", F.row_number().over(oldest).cast("bigint")))

@@ -1,5 +1,6 @@
 """Reading the input tables and handing results over as files."""
 
+from bureaucraft.sources.sql import register_tables, sql_query
 from bureaucraft.sources.tables import (
     TABLE_NAMES,
     read_table,
@@ -9,4 +10,4 @@ from bureaucraft.sources.tables import (
     checkpoint_stage,
 )
 
-__all__ = ["TABLE_NAMES", "read_table", "read_tables", "read_csv", "write_csv", "checkpoint_stage"]
+__all__ = ["register_tables", "sql_query", "TABLE_NAMES", "read_table", "read_tables", "read_csv", "write_csv", "checkpoint_stage"]
