@@ -95,14 +95,15 @@ def pivot_wide(long: DataFrame, keys: Sequence[str], name_col: str, value_col: s
     """
     from bureaucraft.session import materialize
 
-    stored = case_unique_names(materialize(long), name_col)
-    spark = stored.sparkSession
+    raw = materialize(long)
+    spark = raw.sparkSession
     limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    names_df = stored.select(name_col).distinct()
-    n = names_df.count()
+    n = raw.select(name_col).distinct().count()
     if n > limit:
         raise ValueError(f"{n} distinct names exceed spark.sql.pivotMaxValues={limit}")
-    names = sorted(r[0] for r in names_df.collect())
+    # The names table is now known to be small enough to broadcast and to fetch.
+    stored = case_unique_names(raw, name_col)
+    names = sorted(r[0] for r in stored.select(name_col).distinct().collect())
     wide = stored.groupBy(*keys).pivot(name_col, names).agg(F.first(value_col))
     # na.fill builds the thousands of coalesce expressions inside the JVM in one call.
     return wide if fill is None else wide.na.fill(fill)

@@ -8,6 +8,7 @@ tables) goes below the folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the setting is missing: a machine-local fallback would not
     survive the loss of an executor.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     else:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session (tests, notebooks) without the setting gets a fresh scratch folder.
+        root = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
