@@ -57,15 +57,6 @@ def _order() -> Column:
     return F.struct("run_date", "crifApplicationId")
 
 
-def _latest(c: Column) -> Column:
-    """Value on the latest enquiry (wrapped in a struct so a NULL value is kept, not skipped)."""
-    return F.max_by(F.struct(c.alias("v")), _order())["v"]
-
-
-def _earliest(c: Column) -> Column:
-    return F.min_by(F.struct(c.alias("v")), _order())["v"]
-
-
 def score() -> Column:
     return F.coalesce(parse_whole("ScoreRaw"), F.lit(-1).cast("bigint"))
 
@@ -79,8 +70,32 @@ def _count0(c: str) -> Column:
     return F.coalesce(parse_whole(c), F.lit(0).cast("bigint"))
 
 
-def score_feature_columns() -> list[Column]:
-    n = F.count(F.lit(1))
+def _latest_fields() -> dict[str, Column]:
+    """Values read from each customer's latest enquiry, picked together by one ``max_by``."""
+    fields = {
+        "score": score(),
+        "band": band_of(F.col("ScoreRange")),
+        "decision": F.col("DescisionValue"),
+        "exclusion": F.coalesce(F.col("ExclusionRuleCode"), F.lit("")),
+        "acc30": _count0("Accounts30Days"),
+        "label": F.col("scoreLabelDesc"),
+    }
+    for a in ARREARS:
+        fields[f"arrears_{a}"] = _count0(a) + _count0(a + "Other")
+    for c in LATEST_COUNT_COLUMNS:
+        fields[f"count_{c}"] = parse_whole(c)
+    return fields
+
+
+def _aggregate(rows: DataFrame, extra: list[Column]) -> DataFrame:
+    """One aggregate per customer: row count, latest and earliest enquiry fields, and ``extra``."""
+    latest = F.max_by(F.struct(*[v.alias(k) for k, v in _latest_fields().items()]), _order())
+    earliest = F.min_by(F.struct(score().alias("score")), _order())
+    return rows.groupBy("customerId").agg(F.count(F.lit(1)).alias("__n"), latest.alias("__L"),
+                                          earliest.alias("__E"), *extra)
+
+
+def _score_aggs() -> list[Column]:
     return [
         F.count_distinct("digitalLoanAccountId").alias("cnt_applications"),
         F.max("run_date").alias("latest_enquirydate"),
@@ -88,22 +103,21 @@ def score_feature_columns() -> list[Column]:
         F.count_distinct("run_date").alias("no_of_enquiries"),
         F.max(score()).alias("max_scoreraw"),
         F.min(score()).alias("min_scoreraw"),
-        _latest(score()).alias("latest_score"),
-        F.when(n > 1, _earliest(score())).alias("earliest_score"),
-        _latest(band_of(F.col("ScoreRange"))).alias("latest_band"),
     ]
 
 
-def arrears_feature_columns() -> list[Column]:
-    latest_decision = _latest(F.col("DescisionValue"))
-    cols = [F.when(latest_decision.contains(w), 1).otherwise(0).cast("bigint").alias(f"Decision_{w}")
-            for w in DECISIONS]
-    cols.append(F.when(latest_decision.isNull(), 1).otherwise(0).cast("bigint").alias("Decision_NA"))
-    cols.append(F.max(F.when(F.col("responseMsg").contains("MORE SUBJECTS"), 1).otherwise(0))
-                .cast("bigint").alias("responsemsg_flag"))
-    for a in ARREARS:
-        cols.append(F.when(_latest(_count0(a) + _count0(a + "Other")) > 0, 1).otherwise(0)
-                    .cast("bigint").alias(f"{a}flag"))
+def _score_select() -> list[Column]:
+    return [F.col(c) for c in ("cnt_applications", "latest_enquirydate", "earliest_enquirydate",
+                               "no_of_enquiries", "max_scoreraw", "min_scoreraw")] + [
+        F.col("__L.score").alias("latest_score"),
+        F.when(F.col("__n") > 1, F.col("__E.score")).alias("earliest_score"),
+        F.col("__L.band").alias("latest_band"),
+    ]
+
+
+def _arrears_aggs() -> list[Column]:
+    cols = [F.max(F.when(F.col("responseMsg").contains("MORE SUBJECTS"), 1).otherwise(0))
+            .cast("bigint").alias("responsemsg_flag")]
     for a in ARREARS:
         cols.append(F.max(_count0(a)).alias(f"{a}_ever"))
         cols.append(F.max(_count0(a + "Other")).alias(f"{a}Other_ever"))
@@ -112,50 +126,72 @@ def arrears_feature_columns() -> list[Column]:
     return cols
 
 
+def _arrears_select() -> list[Column]:
+    decision = F.col("__L.decision")
+    cols = [F.when(decision.contains(w), 1).otherwise(0).cast("bigint").alias(f"Decision_{w}") for w in DECISIONS]
+    cols.append(F.when(decision.isNull(), 1).otherwise(0).cast("bigint").alias("Decision_NA"))
+    cols.append(F.col("responsemsg_flag"))
+    cols += [F.when(F.col(f"__L.arrears_{a}") > 0, 1).otherwise(0).cast("bigint").alias(f"{a}flag")
+             for a in ARREARS]
+    for a in ARREARS:
+        cols += [F.col(f"{a}_ever"), F.col(f"{a}Other_ever")]
+    cols += [F.col("OverlimitFlag"), F.col("OverlimitFlagOther")]
+    return cols
+
+
 def enquiry_score_features(summary: DataFrame, cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
-    return enquiries_in_window(summary, cfg).groupBy("customerId").agg(*score_feature_columns())
+    agg = _aggregate(enquiries_in_window(summary, cfg), _score_aggs())
+    return agg.select("customerId", *_score_select())
 
 
 def enquiry_arrears_features(summary: DataFrame, cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
-    return enquiries_in_window(summary, cfg).groupBy("customerId").agg(*arrears_feature_columns())
+    agg = _aggregate(enquiries_in_window(summary, cfg), _arrears_aggs())
+    return agg.select("customerId", *_arrears_select())
 
 
 def customer_enquiry_features(summary: DataFrame, cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All enquiry feature families per customer in one aggregate.
+    """All enquiry feature families per customer from one aggregate.
 
     Families: activity, latest decision and exclusion, score extremes and the
     latest/earliest scores, latest score band (one-hot), arrears flags and
     highest counts, parsed min/max of amounts and days, highest card
-    utilisation, latest contract counts and over-limit flags.
+    utilisation, latest contract counts and over-limit flags.  Values of the
+    latest enquiry are taken together by one ``max_by`` over (run_date,
+    request id) and unpacked afterwards.
     """
-    rows = enquiries_in_window(summary, cfg)
-    n = F.count(F.lit(1))
-    latest_exclusion = _latest(F.coalesce(F.col("ExclusionRuleCode"), F.lit("")))
-    latest_band = _latest(band_of(F.col("ScoreRange")))
-    cols = score_feature_columns() + arrears_feature_columns()
-    cols.append(F.when(latest_exclusion == "", 1).otherwise(0).cast("bigint").alias("No_Exclusion"))
-    cols += [F.when(latest_exclusion.contains(c), 1).otherwise(0).cast("bigint").alias(f"Exclusion_{c}")
-             for c in EXCLUSION_CODES]
-    cols.append(F.max(F.when(F.col("responseMsg") == "MORE SUBJECTS FOUND", 1).otherwise(0))
-                .cast("bigint").alias("multiple_subjects"))
-    cols += [F.when(latest_band == b, 1).otherwise(0).cast("bigint").alias(f"ScoreRange_{b}")
-             for b in (*SCORE_BANDS, NO_SCORE)]
-    cols.append(_latest(_count0("Accounts30Days")).alias("latesteq_Accounts30Days"))
+    extra = _score_aggs() + _arrears_aggs()
+    extra.append(F.max(F.when(F.col("responseMsg") == "MORE SUBJECTS FOUND", 1).otherwise(0))
+                 .cast("bigint").alias("multiple_subjects"))
+    ranges = []
     for c in RANGE_COLUMNS:
         v = _count0(c) if c in ZERO_WHEN_BLANK else parse_whole(c)
-        cols += [F.min(v).alias(f"{c}_min"), F.max(v).alias(f"{c}_max")]
-    cols += [F.max(parse_whole("MonthsOfBooks")).alias("MonthsOfBooks_max"),
-             F.max(parse_whole("MonthsOfBooksOther")).alias("MonthsOfBooksOther_max")]
+        extra += [F.min(v).alias(f"{c}_min"), F.max(v).alias(f"{c}_max")]
+        ranges += [f"{c}_min", f"{c}_max"]
+    extra += [F.max(parse_whole("MonthsOfBooks")).alias("MonthsOfBooks_max"),
+              F.max(parse_whole("MonthsOfBooksOther")).alias("MonthsOfBooksOther_max")]
     limit = parse_whole("CreditHighestCreditLimit")
     util = F.when(limit == 0, F.lit(0.0)).otherwise(
         F.round(safe_divide(parse_whole("CreditMaxOutstandingBalance"), limit), 2))
-    cols.append(F.max(util).alias("max_credit_utilization"))
+    extra.append(F.max(util).alias("max_credit_utilization"))
+    agg = _aggregate(enquiries_in_window(summary, cfg), extra)
+    exclusion = F.col("__L.exclusion")
+    band = F.col("__L.band")
+    out = [*_score_select(), *_arrears_select(),
+           F.when(exclusion == "", 1).otherwise(0).cast("bigint").alias("No_Exclusion"),
+           *[F.when(exclusion.contains(c), 1).otherwise(0).cast("bigint").alias(f"Exclusion_{c}")
+             for c in EXCLUSION_CODES],
+           F.col("multiple_subjects"),
+           *[F.when(band == b, 1).otherwise(0).cast("bigint").alias(f"ScoreRange_{b}")
+             for b in (*SCORE_BANDS, NO_SCORE)],
+           F.col("__L.acc30").alias("latesteq_Accounts30Days"),
+           *[F.col(c) for c in ranges],
+           F.col("MonthsOfBooks_max"), F.col("MonthsOfBooksOther_max"), F.col("max_credit_utilization")]
     for c in LATEST_COUNT_COLUMNS:
-        latest = _latest(parse_whole(c))
-        cols.append(F.when(latest.isNull() & (n > 1), F.lit(0)).otherwise(latest).cast("bigint")
-                    .alias(f"latest_enq_{c}"))
-    cols.append(_latest(F.col("scoreLabelDesc")).alias("latest_enq_scoreLabelDesc"))
-    return rows.groupBy("customerId").agg(*cols)
+        latest = F.col(f"__L.count_{c}")
+        out.append(F.when(latest.isNull() & (F.col("__n") > 1), F.lit(0)).otherwise(latest).cast("bigint")
+                   .alias(f"latest_enq_{c}"))
+    out.append(F.col("__L.label").alias("latest_enq_scoreLabelDesc"))
+    return agg.select("customerId", *out)
 
 
 def latest_enquiry_per_customer(summary: DataFrame) -> DataFrame:
