@@ -88,20 +88,28 @@ def value_frequencies(df: DataFrame, col: str) -> DataFrame:
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
-    """Counts in ``bins`` equal-width bins [m + i w, m + (i+1) w), the last closed; empty bins included."""
-    x = F.col(col).cast("double")
+    """Counts in ``bins`` equal-width bins [m + i w, m + (i+1) w), the last closed; empty bins included.
+
+    Bin membership is decided in the column's own type by counting the inner
+    edges at or below x (``bins (x - m) >= k (M - m)``), so a value on an edge
+    is never moved by floating-point rounding.
+    """
+    x = F.col(col)
     stats = df.agg(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
     lo, hi = stats["lo"], stats["hi"]
-    w = (hi - lo) / bins
-    idx = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.floor((x - lo) / w), F.lit(bins - 1))).cast("bigint")
+    span = hi - lo
+    idx = sum((F.when(F.lit(bins) * (x - lo) >= F.lit(k) * span, 1).otherwise(0) for k in range(1, bins)), F.lit(0))
+    idx = F.when(span == 0, F.lit(0)).otherwise(idx).cast("bigint")
     counts = df.where(x.isNotNull()).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spine = df.sparkSession.range(bins).select(F.col("id").alias("bin"))
     spine = spine.where((hi > lo) | (F.col("bin") == 0))
+    lo_d, hi_d = lo.cast("double"), hi.cast("double")
+    w = (hi_d - lo_d) / bins
     return (spine.join(counts, "bin", "left")
             .select(F.col("bin").cast("bigint"),
-                    F.when(hi == lo, lo).otherwise(lo + F.col("bin") * w).alias("lower"),
-                    F.when(hi == lo, hi).otherwise(
-                        F.when(F.col("bin") == bins - 1, hi).otherwise(lo + (F.col("bin") + 1) * w)).alias("upper"),
+                    F.when(hi_d == lo_d, lo_d).otherwise(lo_d + F.col("bin") * w).alias("lower"),
+                    F.when(hi_d == lo_d, hi_d).otherwise(
+                        F.when(F.col("bin") == bins - 1, hi_d).otherwise(lo_d + (F.col("bin") + 1) * w)).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_rows")))
 
 

@@ -57,3 +57,16 @@ def test_woe_null_feature_counts_in_totals(spark):
     assert math.isclose(plain[0].event_share, 0.5) and math.isclose(plain[0].non_event_share, 1 / 3)
     smooth = {r.value for r in woe_iv_smoothed(df, ["f"], "y").collect()}
     assert smooth == {"a", None}
+
+
+def test_histogram_values_on_edges(spark):
+    from decimal import Decimal
+    from bureaucraft.operators.profiling import histogram
+    # 0.00, 0.30, ..., 3.00: every value sits on a bin edge; 0.90 / 0.30 is 2.999... in floating point.
+    vals = [Decimal(i * 30) / 100 for i in range(11)]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x decimal(18,2)")
+    got = sorted(histogram(df, "x").collect(), key=lambda r: r.bin)
+    assert [r.n_rows for r in got] == [1, 1, 1, 1, 1, 1, 1, 1, 1, 2]
+    const = spark.createDataFrame([(Decimal("5.00"),)] * 3, "x decimal(18,2)")
+    one = histogram(const, "x").collect()
+    assert [(r.bin, r.lower, r.upper, r.n_rows) for r in one] == [(0, 5.0, 5.0, 3)]
