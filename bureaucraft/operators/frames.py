@@ -83,28 +83,35 @@ def case_unique_names(long: DataFrame, name_col: str) -> DataFrame:
     return (long.join(F.broadcast(fixed), name_col).drop(name_col).withColumnRenamed("__unique", name_col))
 
 
+def unique_column_names(names: Sequence[str]) -> list[str]:
+    """Names that differ only in letter case get a short digest of their exact text appended."""
+    import hashlib
+    from collections import Counter
+
+    lower = Counter(n.lower() for n in names)
+    return [f"{n}__{hashlib.md5(n.encode('utf-8')).hexdigest()[:8]}" if lower[n.lower()] > 1 else n for n in names]
+
+
 def pivot_wide(long: DataFrame, keys: Sequence[str], name_col: str, value_col: str,
                fill: int | float | None = None) -> DataFrame:
     """Widens a long (keys, name, value) table with one pivot.
 
     The long table is stored first (``checkpoint()`` into the shared
-    checkpoint folder), so name de-duplication, the list of pivot values and
-    the pivot itself read it instead of recomputing it.  The number of
-    distinct names is checked against ``spark.sql.pivotMaxValues`` before
-    the names are fetched; they are passed to the pivot explicitly.
+    checkpoint folder), so the list of pivot values and the pivot itself read
+    it instead of recomputing it.  The distinct names are fetched with a
+    guard of ``spark.sql.pivotMaxValues`` + 1, passed to the pivot
+    explicitly, and the output columns are renamed positionally so names
+    differing only in case stay distinct.
     """
     from bureaucraft.session import materialize
 
-    raw = materialize(long)
-    spark = raw.sparkSession
-    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    n = raw.select(name_col).distinct().count()
-    if n > limit:
-        raise ValueError(f"{n} distinct names exceed spark.sql.pivotMaxValues={limit}")
-    # The names table is now known to be small enough to broadcast and to fetch.
-    stored = case_unique_names(raw, name_col)
-    names = sorted(r[0] for r in stored.select(name_col).distinct().collect())
+    stored = materialize(long)
+    limit = int(stored.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    names = sorted(r[0] for r in stored.select(name_col).distinct().limit(limit + 1).collect())
+    if len(names) > limit:
+        raise ValueError(f"more than spark.sql.pivotMaxValues={limit} distinct names in {name_col}")
     wide = stored.groupBy(*keys).pivot(name_col, names).agg(F.first(value_col))
+    wide = wide.toDF(*keys, *unique_column_names(names))
     # na.fill builds the thousands of coalesce expressions inside the JVM in one call.
     return wide if fill is None else wide.na.fill(fill)
 
