@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bureaucraft.functions import parse_double, parse_iso_date, parse_whole, sanitize_name
+from bureaucraft.functions import parse_double, parse_iso_date, parse_whole
 from bureaucraft.operators import profiling
 from bureaucraft.operators.frames import stack_columns
 from bureaucraft.operators.binning import (
-    DECILES, bin_equal_width, bin_quantiles, quantile_edges,
+    bin_equal_width, bin_quantiles, quantile_edges,
 )
 from bureaucraft.plans.enquiry_features import latest_enquiry_per_customer
 from bureaucraft.sources import read_table
