@@ -131,3 +131,28 @@ def test_month_diff_and_parsing(spark):
 def test_percent_text(spark):
     df = spark.createDataFrame([(0.09871,), (0.125,), (None,)], "r double")
     assert [r[0] for r in df.select(percent_text("r")).collect()] == ["9.87%", "12.50%", None]
+
+
+def test_normalized_employment_rows_come_from_input(spark, sf001):
+    from decimal import Decimal, ROUND_HALF_UP
+    import re
+    from bureaucraft.sources import read_table
+    emp = read_table(spark, sf001, "employment_records")
+    out = normalize_employment(emp).collect()
+    assert len(out) == len({r.digitalLoanAccountId for r in out}) == emp.select("digitalLoanAccountId").distinct().count()
+    raw = {}
+    for r in emp.collect():
+        raw.setdefault(r.digitalLoanAccountId, []).append(r)
+    for r in out:
+        match = [x for x in raw[r.digitalLoanAccountId]
+                 if (x.GrossIncome, x.AnnualMonthlyIndicator, x.DateHiredFrom, x.OccupationDesc)
+                 == (r.GrossIncome, r.AnnualMonthlyIndicator, r.DateHiredFrom, r.OccupationDesc)]
+        assert match
+        g = Decimal(r.GrossIncome) if r.GrossIncome not in (None, "") else Decimal(0)
+        ind = r.AnnualMonthlyIndicator
+        monthly = g if ind == "M" else (g / 12 if ind == "Y" else Decimal(0))
+        annual = g * 12 if ind == "M" else (g if ind == "Y" else Decimal(0))
+        assert r.MonthlyIncome == int(monthly.quantize(Decimal(1), ROUND_HALF_UP))
+        assert r.AnnualIncome == int(annual.quantize(Decimal(1), ROUND_HALF_UP))
+        src = match[0].PSICDesc
+        assert r.PSICDesc == (re.sub(r"^\d+\s*-\s*", "", src) if src is not None else None)
