@@ -1,6 +1,6 @@
 """Profiles, bins and data-quality checks of the loan and bureau tables.
 
-These jobs replace notebook-side inspection (describe, value counts, plots,
+These jobs replace interactive inspection (describe, value counts, plots,
 profile reports) with Spark jobs that return tables; only their small
 results ever need to leave the cluster.
 """
