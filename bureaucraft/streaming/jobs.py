@@ -61,13 +61,21 @@ def dpd_alert_aggregate(snapshots: DataFrame, threshold: int = 30) -> DataFrame:
         F.max("Max_ever_DPD").alias("max_dpd"))
 
 
+def contract_key() -> F.Column:
+    """The bureau contract code, or the reporting provider and its contract number when the code is missing."""
+    return F.coalesce(F.col("CBContractCode"),
+                      F.concat(F.lit("provider:"), F.col("ProviderCodeEncrypted"), F.lit(":"),
+                               F.col("ProviderContractNo")))
+
+
 def latest_contract_state(contracts: DataFrame) -> DataFrame:
-    """Per (customer, contract code) the most recent report: latest enquiry day, then latest update."""
-    rest = [c for c in contracts.columns if c not in ("customerId", "CBContractCode")]
+    """Per (customer, contract) the most recent report: latest enquiry day, then latest update."""
+    keyed = contracts.withColumn("contract_key", contract_key())
+    rest = [c for c in contracts.columns if c != "customerId"]
     latest = F.max(F.struct(F.col("run_date").alias("__r"), F.col("LastUpdateDate").alias("__u"),
                             *[F.col(c) for c in rest]))
-    return contracts.groupBy("customerId", "CBContractCode").agg(latest.alias("__s")).select(
-        "customerId", "CBContractCode", *[F.col(f"__s.{c}").alias(c) for c in rest])
+    return keyed.groupBy("customerId", "contract_key").agg(latest.alias("__s")).select(
+        "customerId", "contract_key", *[F.col(f"__s.{c}").alias(c) for c in rest])
 
 
 def _run_upsert_stream(agg: DataFrame, out_path: str, checkpoint: str, keys: list[str],
@@ -98,7 +106,7 @@ def start_dpd_stream_alerts(spark: SparkSession, base_dir: str, out_path: str, c
 def start_contract_state_upsert(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     agg = latest_contract_state(stream_table(spark, base_dir, "granted_contracts"))
-    return _run_upsert_stream(agg, out_path, checkpoint, ["customerId", "CBContractCode"],
+    return _run_upsert_stream(agg, out_path, checkpoint, ["customerId", "contract_key"],
                               available_now=available_now)
 
 

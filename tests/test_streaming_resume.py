@@ -53,3 +53,17 @@ def test_dpd_alerts_resume_and_late_rows(spark, sf001):
         F.min(F.when(F.col("Max_ever_DPD") >= 30, F.col("snapshot_date"))).alias("d"),
         F.max("Max_ever_DPD").alias("m")).where(F.col("d").isNotNull())
     assert got == {r[0]: (r[1], r[2]) for r in agg.collect()}
+
+
+def test_contract_state_equals_latest_report_per_contract(spark, sf001):
+    got = jobs.build_contract_state_upsert(spark, sf001).drop("key_bucket")
+    g = read_table(spark, sf001, "granted_contracts").withColumn("contract_key", jobs.contract_key())
+    latest = g.groupBy("customerId", "contract_key").agg(
+        F.max(F.struct("run_date", "LastUpdateDate")).alias("m"))
+    assert got.count() == latest.count()
+    # Every state row carries the latest (run_date, LastUpdateDate) of its contract.
+    joined = got.join(latest, ["customerId", "contract_key"])
+    assert joined.where((F.col("m.run_date") != F.col("run_date"))
+                        | ~F.col("m.LastUpdateDate").eqNullSafe(F.col("LastUpdateDate"))).count() == 0
+    assert got.where(F.col("CBContractCode").isNull()).count() == g.where(F.col("CBContractCode").isNull()) \
+        .select("customerId", "contract_key").distinct().count()
