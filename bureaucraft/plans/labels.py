@@ -125,8 +125,10 @@ def labelled_keys(loans: DataFrame, union: DataFrame, delinquency: DataFrame,
                   cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Disbursed target-product applications holding a consumer contract, with FSPD30 labels."""
     pair = ["digitalLoanAccountId", "crifApplicationId"]
-    day = day_of("disbursementDateTime")
-    cand = (loans.where((day >= F.lit(cfg.labelled_start).cast("date")) & (day < F.lit(cfg.as_of).cast("date")))
+    # Day bounds written as bare timestamp ranges so the Parquet scan can skip row groups.
+    ts = F.col("disbursementDateTime")
+    cand = (loans.where((ts >= F.lit(cfg.labelled_start).cast("timestamp_ntz"))
+                        & (ts < F.lit(cfg.as_of).cast("timestamp_ntz")))
             .withColumn("LoanProduct", loan_product())
             .where(F.col("LoanProduct").isin(*cfg.products))
             .join(consumer_pairs(union), pair, "left_semi")
@@ -148,7 +150,7 @@ def customer_target(loans: DataFrame, cfg: DatasetConfig = DEFAULT_CONFIG) -> Da
     listed twice drops out.
     """
     q = loans.where((F.col("flagDisbursement") == 1)
-                    & (day_of("disbursementDateTime") >= F.lit(cfg.target_start).cast("date"))
+                    & (F.col("disbursementDateTime") >= F.lit(cfg.target_start).cast("timestamp_ntz"))
                     & (F.upper("new_loan_type") == "QUICK"))
     defaulted = (F.col("obsTPD30") == 1) & ((F.col("defFPD30") == 1) | (F.col("defSPD30") == 1)
                                              | (F.col("defTPD30") == 1))
