@@ -405,6 +405,10 @@ CODE_DICTIONARY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS attribute, {c} AS code, {c}Desc AS description, count(*) AS n_rows "
     f"FROM granted_contracts GROUP BY 1, 2, 3" for c in CODE_COLUMNS)
 
+DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS n_copies FROM bureau_summary GROUP BY ALL HAVING count(*) > 1
+"""
+
 DUPLICATE_KEYS_SQL = """
 WITH r AS (SELECT *, count(*) AS m FROM granted_contracts GROUP BY ALL)
 SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode,
