@@ -224,7 +224,10 @@ def brand_type_customers(leasing: DataFrame) -> DataFrame:
     rows = leasing.where(F.col("GoodBrand").isNotNull() & F.col("GoodTypeDesc").isNotNull())
     # Distinct (brand, type, customer) first, so a popular brand is not counted in one task.
     pairs = rows.select("GoodBrand", "GoodTypeDesc", "customerId").where(F.col("customerId").isNotNull()).distinct()
-    types = sorted(r[0] for r in rows.select("GoodTypeDesc").distinct().collect())
+    limit = int(leasing.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    types = sorted(r[0] for r in rows.select("GoodTypeDesc").distinct().limit(limit + 1).collect())
+    if len(types) > limit:
+        raise ValueError(f"more than spark.sql.pivotMaxValues={limit} good types")
     wide = pairs.groupBy("GoodBrand").pivot("GoodTypeDesc", types).agg(F.count(F.lit(1)))
     wide = rows.select("GoodBrand").distinct().join(wide, "GoodBrand", "left")
     types = [c for c in wide.columns if c != "GoodBrand"]
