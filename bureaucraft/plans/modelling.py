@@ -14,6 +14,7 @@ are plain aggregates.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier,
@@ -220,45 +221,53 @@ def _score_column(name: str) -> Column:
     return vector_to_array("probability")[1]
 
 
-def compare_models(prepared: DataFrame, folds: int = 10, seed: int = SEED) -> DataFrame:
+def compare_models(prepared: DataFrame, folds: int = 10, seed: int = SEED, parallelism: int = 4) -> DataFrame:
     """Cross-validated leaderboard on the train rows: fold means of accuracy, AUC, recall, precision,
-    F1, kappa and MCC, plus fit seconds; 'dummy' always predicts the majority class."""
+    F1, kappa and MCC, plus mean fit seconds; 'dummy' always predicts the majority class.
+
+    The (learner, fold) fits are independent Spark jobs; ``parallelism`` of them are submitted at
+    once from driver threads, as ``CrossValidator(parallelism=...)`` does.
+    """
     train = prepared.where(F.col("split") == "train").withColumn("pm1", F.col("label") * 2 - 1)
     data = materialize(stratified_folds(train.withColumn("label", F.col("label").cast("int")), folds, seed)
                        .select("digitalLoanAccountId", F.col("label").cast("double"), "pm1", "features", "fold"))
-    rows = []
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="s")
-    for name, learner in _learners().items():
-        scored_folds, seconds = [], 0.0
-        for k in range(folds):
-            fit_rows = data.where(F.col("fold") != k)
-            t0 = time.perf_counter()
-            model = learner.fit(fit_rows)
-            seconds += time.perf_counter() - t0
-            pred = model.transform(data.where(F.col("fold") == k))
-            s = _score_column(name)
-            p = (F.when(F.col("prediction") > 0, 1.0).otherwise(0.0) if name == "ridge" else F.col("prediction"))
-            scored_folds.append(pred.select(F.lit(k).alias("fold"), "label", s.alias("s"), p.alias("p")))
-        rows.append((name, scored_folds, seconds / folds))
+    learners = _learners()
+
+    def run(task):
+        name, k = task
+        t0 = time.perf_counter()
+        model = learners[name].copy().fit(data.where(F.col("fold") != k))
+        seconds = time.perf_counter() - t0
+        p = F.when(F.col("prediction") > 0, 1.0).otherwise(0.0) if name == "ridge" else F.col("prediction")
+        scored = materialize(model.transform(data.where(F.col("fold") == k))
+                             .select(F.lit(k).alias("fold"), "label", _score_column(name).alias("s"), p.alias("p")))
+        both = scored.agg(F.count_distinct("label")).first()[0] == 2
+        return name, k, seconds, scored, (float(evaluator.evaluate(scored)) if both else None)
+
+    tasks = [(name, k) for name in learners for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, tasks))
     out = []
-    for name, scored, secs in rows:
-        out.append(_fold_metrics(scored, evaluator).withColumn("model", F.lit(name))
-                   .withColumn("fit_seconds", F.lit(secs)))
+    for name in learners:
+        mine = [r for r in results if r[0] == name]
+        metrics = _fold_metrics([r[3] for r in mine], [(r[1], r[4]) for r in mine])
+        out.append(metrics.withColumn("model", F.lit(name))
+                   .withColumn("fit_seconds", F.lit(sum(r[2] for r in mine) / folds)))
     # Dummy: always the majority class of the train rows, with a constant score.
     pos_rate = data.agg(F.avg("label")).scalar()
     dummy_scored = [data.where(F.col("fold") == k).select(
         F.lit(k).alias("fold"), "label", F.lit(0.5).alias("s"),
         F.when(pos_rate > 0.5, 1.0).otherwise(0.0).alias("p")) for k in range(folds)]
-    out.append(_fold_metrics(dummy_scored, evaluator, constant_auc=0.5).withColumn("model", F.lit("dummy"))
-               .withColumn("fit_seconds", F.lit(0.0)))
+    out.append(_fold_metrics(dummy_scored, [(k, 0.5) for k in range(folds)])
+               .withColumn("model", F.lit("dummy")).withColumn("fit_seconds", F.lit(0.0)))
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)
     return res.select("model", "accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc", "fit_seconds")
 
 
-def _fold_metrics(scored: list[DataFrame], evaluator: BinaryClassificationEvaluator,
-                  constant_auc: float | None = None) -> DataFrame:
+def _fold_metrics(scored: list[DataFrame], aucs: list[tuple[int, float | None]]) -> DataFrame:
     allf = scored[0]
     for s in scored[1:]:
         allf = allf.unionByName(s)
@@ -269,13 +278,6 @@ def _fold_metrics(scored: list[DataFrame], evaluator: BinaryClassificationEvalua
         F.sum(F.when((F.col("label") == 0) & (F.col("p") == 0), 1).otherwise(0)).alias("tn"),
         F.sum(F.when((F.col("label") == 1) & (F.col("p") == 0), 1).otherwise(0)).alias("fn"))
     m = per_fold.select("fold", *metric_columns())
-    aucs = []
-    for k, s in enumerate(scored):
-        if constant_auc is not None:
-            aucs.append((k, constant_auc))
-        else:
-            labels = s.agg(F.count_distinct("label")).first()[0]
-            aucs.append((k, float(evaluator.evaluate(s)) if labels == 2 else None))
     auc_df = m.sparkSession.createDataFrame(aucs, "fold int, auc double")
     m = m.join(auc_df, "fold", "left")
     return m.agg(*[F.avg(F.coalesce(c, F.lit(0.0))).alias(c) if c != "auc" else F.avg(c).alias(c)
