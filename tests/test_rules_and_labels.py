@@ -156,3 +156,24 @@ def test_normalized_employment_rows_come_from_input(spark, sf001):
         assert r.AnnualIncome == int(annual.quantize(Decimal(1), ROUND_HALF_UP))
         src = match[0].PSICDesc
         assert r.PSICDesc == (re.sub(r"^\d+\s*-\s*", "", src) if src is not None else None)
+
+
+def test_report_grains_and_gating(spark):
+    from bureaucraft.plans.reports import bad_rate_distribution, bad_rate_report
+    rows = [("a1", "Test", 1, 1), ("a1", "Test", 1, 1), ("a2", "Test", 0, 1), ("a3", "Other", 0, 0)]
+    ds = spark.createDataFrame(rows, "digitalLoanAccountId string, targetdataselectiontype string, "
+                                     "defFSPD30 long, obsFSPD30 long")
+    app = {r[0]: (r.defFSPD30, r.obsFSPD30) for r in bad_rate_report(ds).collect()}
+    con = {r[0]: (r.defFSPD30, r.obsFSPD30) for r in bad_rate_report(ds, "contract").collect()}
+    assert app == {"Test": (1, 2), "Other": (0, 0), "Total": (1, 2)}
+    assert con == {"Test": (2, 3), "Other": (0, 0), "Total": (2, 3)}
+    union = spark.createDataFrame([("a1", dt.date(2023, 5, 1))], "digitalLoanAccountId string, run_date date")
+    loans = spark.createDataFrame(
+        [("a1", "L1", "Quick", 1, dt.datetime(2023, 6, 1), 0, 0, 0, 0)],
+        "digitalLoanAccountId string, loanAccountNumber string, new_loan_type string, flagDisbursement long, "
+        "disbursementDateTime timestamp_ntz, defFPD15 long, obsFPD15 long, obsSPD15 long, defSPD15 long")
+    dq = spark.createDataFrame([("L1", 1, 2)], "loanAccountNumber string, obs_min_inst_def30 long, min_inst_def30 long")
+    gated = bad_rate_distribution(union, loans, dq).first()
+    ungated = bad_rate_distribution(union, loans, dq, gated=False).first()
+    assert (gated.defFSPD30, gated.obsFSPD30) == (0, 0)
+    assert (ungated.defFSPD30, ungated.defFSTPD30) == (1, 1)
