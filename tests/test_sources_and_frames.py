@@ -61,3 +61,13 @@ def test_rank_recency_orders_are_reverses(spark):
     got = {(r.customerId, r.crif): (r.rank_newest, r.rank_oldest)
            for r in rank_recency(df, ["customerId"], ["run_date", "crif"]).collect()}
     assert got == {("c1", "r0"): (1, 3), ("c1", "r2"): (2, 2), ("c1", "r1"): (3, 1), ("c2", "r9"): (1, 1)}
+
+
+def test_command_line_runner(spark, sf001):
+    from bureaucraft.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"modelling_dataset", "bad_rate_report", "enquiry_stream_features", "daily_dataset_refresh"} <= set(jobs)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "labels")
+    assert main(["default_labels", sf001, out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == jobs["default_labels"](spark, sf001).count()
