@@ -1,6 +1,6 @@
 """Command-line runner: build one job from the input tables and write it as Parquet.
 
-    spark-submit --py-files bureaucraft.zip -m bureaucraft JOB BASE_DIR OUTPUT_PATH
+    spark-submit --py-files bureaucraft.zip bureaucraft/__main__.py JOB BASE_DIR OUTPUT_PATH
     python -m bureaucraft JOB BASE_DIR OUTPUT_PATH        # local session
 
 JOB is a job name such as ``modelling_dataset`` or ``bad_rate_report``; ``--list`` prints them.
