@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from bureaucraft.operators import profiling
 from bureaucraft.plans import profiles
@@ -102,3 +103,46 @@ def test_percentile_brackets_against_numpy(spark, sf001):
     assert [r.n_customers for r in got] == list(expected.to_numpy())
     for r in got:
         assert math.isclose(r.lower, edges[r.bracket - 1]) and math.isclose(r.upper, edges[r.bracket])
+
+
+def test_table_profile_sections(spark, sf001):
+    lm = read_table(spark, sf001, "loan_master")
+    prof = profiles.table_profile(lm, target="defFPD30").collect()
+    n = lm.count()
+    missing = {(r.column_name, r.key): r.value for r in prof if r.section == "missing"}
+    assert all(missing[(c, "n_rows")] == str(n) for c in lm.columns)
+    frequent = [r for r in prof if r.section == "frequent"]
+    per_col = {}
+    for r in frequent:
+        per_col[r.column_name] = per_col.get(r.column_name, 0) + 1
+    assert set(per_col) == set(lm.columns) and max(per_col.values()) <= 5
+    assert any(r.section == "defFPD30_rate" for r in prof)
+
+
+def test_leasing_and_employment_profiles(spark, sf001):
+    lease = read_table(spark, sf001, "leased_goods")
+    lp = profiles.leasing_profile(lease).collect()
+    positive = lease.select("customerId", F.col("GoodValue").try_cast("double").alias("v")) \
+        .groupBy("customerId").agg(F.max("v").alias("v")).where("v > 0").count()
+    assert sum(int(r.value) for r in lp if r.section == "value_bracket") == positive
+    grid = {(r.key, r.detail): int(r.value) for r in lp if r.section == "brand_type"}
+    direct = {(r[0], r[1]): r[2] for r in profiles.brand_type_customers(lease).collect()}
+    assert grid == direct
+    emp = read_table(spark, sf001, "employment_records")
+    ep = profiles.employment_profile(emp).collect()
+    cover = {(r.key, r.detail): r.value for r in ep if r.section == "hire_date_coverage"}
+    dc = {r.column_name: r for r in profiling.date_coverage(emp, ["DateHiredFrom", "DateHiredTo"]).collect()}
+    for c, r in dc.items():
+        assert cover[(c, "n_readable")] == str(r.n_readable)
+        assert cover[(c, "earliest")] == (r.earliest.isoformat() if r.earliest else None)
+
+
+def test_attach_summary_latest_only_keeps_rows(spark, sf001):
+    from bureaucraft.plans import datasets
+    from bureaucraft.session import materialize
+    md = materialize(datasets.read_modelling_dataset(spark, sf001))
+    summary = read_table(spark, sf001, "bureau_summary")
+    full = datasets.attach_summary(md, summary)
+    latest = datasets.attach_summary(md, summary, latest_only=True)
+    assert latest.count() == md.count() <= full.count()
+    assert "summary_customerId" in latest.columns and "ScoreRaw" in latest.columns
