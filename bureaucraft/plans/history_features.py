@@ -68,11 +68,22 @@ def _count_blocks(tuples: DataFrame, label: Column) -> DataFrame:
             .select(*OUTPUT))
 
 
-def quantile_banded(tuples: DataFrame) -> DataFrame:
-    """Adds ``label``: decile range of x fitted per attribute; the lowest edge is 'nan'."""
+def quantile_banded(tuples: DataFrame, exact: bool = True) -> DataFrame:
+    """Adds ``label``: decile range of x fitted per attribute; the lowest edge is 'nan'.
+
+    Exact edges hold every distinct value of an attribute in its aggregation
+    task; ``exact=False`` uses Spark's bounded quantile sketch instead, with the
+    exact minimum and maximum as the outer edges.
+    """
+    x = F.col("x").cast("double")
+    fractions = F.array(*[F.lit(f) for f in DECILES])
+    if exact:
+        raw = F.percentile(x, fractions)
+    else:
+        inner = F.percentile_approx(x, F.array(*[F.lit(f) for f in DECILES[1:-1]]), 10000)
+        raw = F.concat(F.array(F.min(x)), inner, F.array(F.max(x)))
     edges = tuples.groupBy("attribute").agg(
-        F.array_distinct(F.transform(F.percentile(F.col("x").cast("double"), F.array(*[F.lit(f) for f in DECILES])),
-                                     lambda e: F.round(e, 9))).alias("__edges"))
+        F.array_distinct(F.transform(raw, lambda e: F.round(e, 9))).alias("__edges"))
     # One row per attribute: a proven small side.
     t = tuples.join(F.broadcast(edges), "attribute")
     idx = quantile_index(F.col("x"), F.col("__edges"))
@@ -141,17 +152,17 @@ def history_tuples(history: DataFrame, kinds: Sequence[str] = ("category", "quan
     return materialize(flat)
 
 
-def labelled_history(tuples: DataFrame) -> DataFrame:
+def labelled_history(tuples: DataFrame, exact_quantiles: bool = True) -> DataFrame:
     """Adds the category label of every tuple according to its attribute's kind."""
     cat = tuples.where(F.col("kind") == "category")
-    quant = quantile_banded(tuples.where(F.col("kind") == "quantile").drop("label"))
+    quant = quantile_banded(tuples.where(F.col("kind") == "quantile").drop("label"), exact_quantiles)
     rng = range_banded(tuples.where(F.col("kind") == "range").drop("label"))
     cols = [*TUPLE_KEYS, "attribute", "label"]
     return cat.select(*cols).unionByName(quant.select(*cols)).unionByName(rng.select(*cols))
 
 
-def history_blocks(history: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    return _count_blocks(labelled_history(history_tuples(history, kinds)), F.col("label"))
+def history_blocks(history: DataFrame, kinds: Sequence[str], exact_quantiles: bool = True) -> DataFrame:
+    return _count_blocks(labelled_history(history_tuples(history, kinds), exact_quantiles), F.col("label"))
 
 
 def category_features(history: DataFrame) -> DataFrame:

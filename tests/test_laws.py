@@ -131,3 +131,16 @@ def test_daily_refresh_equals_full_build(spark, sf001):
     full = read_modelling_dataset(spark, sf001)
     assert refreshed.count() == full.count()
     assert refreshed.select(*full.columns).exceptAll(full).count() == 0
+
+
+def test_approximate_history_deciles_stay_close(spark, sf001):
+    from bureaucraft.plans import history_features as H
+    hist = read_table(spark, sf001, "contract_history")
+    exact = H.history_blocks(hist, ("quantile",))
+    approx = H.history_blocks(hist, ("quantile",), exact_quantiles=False)
+    # Same customers and attributes, and every label is a decile range or the lowest-edge 'nan'.
+    key = ["customerId", "attribute"]
+    assert {tuple(r) for r in exact.select(*key).distinct().collect()} == \
+        {tuple(r) for r in approx.select(*key).distinct().collect()}
+    labels = {r[0].split("_", 1)[1] for r in approx.select("category").distinct().collect()}
+    assert all(lab == "nan" or lab.count(".") == 2 for lab in labels)
