@@ -78,4 +78,5 @@ def application_contract_profile(union: DataFrame, loans: DataFrame, count_null_
 
 
 def build_application_contract_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct contracts per category, provider count and amount aggregates per pull and application."""
     return application_contract_profile(read_union(spark, base_dir), read_table(spark, base_dir, "loan_master"))

@@ -64,23 +64,27 @@ def read_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_repayment_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each contract row of the granted/not-granted union with its rule classification."""
     u = read_union(spark, base_dir)
     return u.select(*ROW_ID, "ContractPhaseDesc", "ContractStatusDesc",
                     rules.repayment_category().alias("Repaymentcategory"))
 
 
 def build_business_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each contract row of the granted/not-granted union with its rule classification."""
     u = read_union(spark, base_dir)
     return u.select(*ROW_ID, "ContractTypeDesc", "CreditPurposeDesc", "ContractHistoryType",
                     rules.business_type().alias("BusinessType"))
 
 
 def build_loan_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each contract row of the granted/not-granted union with its rule classification."""
     u = read_union(spark, base_dir)
     return u.select(*ROW_ID, "ContractTypeDesc", rules.loan_segment().alias("loan_segment"))
 
 
 def build_consumer_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct borrower contracts on instalment/card histories that are consumer or unknown business..."""
     return consumer_contracts(read_union(spark, base_dir))
 
 

@@ -134,14 +134,17 @@ def woe_screen(binned: DataFrame, target: DataFrame) -> DataFrame:
 # Jobs ----------------------------------------------------------------------
 
 def build_customer_contract_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer counts, credit-limit range, binned active contracts."""
     return contract_counts(read_table(spark, base_dir, "granted_contracts"))
 
 
 def build_customer_credit_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer counts, credit-limit range, binned active contracts."""
     return credit_limits(read_table(spark, base_dir, "granted_contracts"))
 
 
 def build_fixed_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer counts, credit-limit range, binned active contracts."""
     counts = build_customer_contract_counts(spark, base_dir)
     return counts.select("customerId", "Activecontract", fixed_bin(F.col("Activecontract")).alias("Activecontract_bin"))
 
@@ -152,26 +155,31 @@ def read_count_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_customer_count_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Quick target population with counts and category row counts, raw and binned."""
     return read_count_matrix(spark, base_dir)
 
 
 def build_customer_binned_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Quick target population with counts and category row counts, raw and binned."""
     return customer_binned_matrix(customer_target(read_table(spark, base_dir, "loan_master")),
                                   read_table(spark, base_dir, "granted_contracts"))
 
 
 def build_woe_iv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of evidence and information value, plain, smoothed and ranked by column."""
     m = read_count_matrix(spark, base_dir)
     return woe_iv(m.withColumn("Activecontract", fixed_bin(F.col("Activecontract"))), "Activecontract", "fstpd30")
 
 
 def build_woe_iv_smoothed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of evidence and information value, plain, smoothed and ranked by column."""
     m = read_count_matrix(spark, base_dir)
     features = [c for c in m.columns if c not in ("customerId", "new_loan_type", "fstpd30")]
     return woe_iv_smoothed(m, features, "fstpd30")
 
 
 def build_woe_iv_screen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of evidence and information value, plain, smoothed and ranked by column."""
     loans = read_table(spark, base_dir, "loan_master")
     target = customer_target(loans)
     return woe_screen(customer_binned_matrix(target, read_table(spark, base_dir, "granted_contracts")), target)

@@ -201,18 +201,22 @@ def latest_enquiry_per_customer(summary: DataFrame) -> DataFrame:
 
 
 def build_enquiry_score_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer features of the enquiries in a date window."""
     return enquiry_score_features(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_enquiry_arrears_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer features of the enquiries in a date window."""
     return enquiry_arrears_features(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_customer_enquiry_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer features of the enquiries in a date window."""
     return customer_enquiry_features(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_latest_enquiry_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's most recent enquiry row."""
     return latest_enquiry_per_customer(read_table(spark, base_dir, "bureau_summary"))
 
 

@@ -231,26 +231,32 @@ def customer_feature_matrix(history: DataFrame, summary: DataFrame) -> DataFrame
 
 
 def build_history_category_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
     return category_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_history_quantile_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
     return quantile_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_history_range_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
     return range_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_history_month_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
     return month_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_summary_band_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
     return summary_band_features(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_customer_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All thirty blocks side by side, one row per customer of the contract history, gaps -1."""
     return customer_feature_matrix(read_table(spark, base_dir, "contract_history"),
                                    read_table(spark, base_dir, "bureau_summary"))
 

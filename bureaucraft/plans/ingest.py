@@ -81,6 +81,7 @@ def ingest(spark: SparkSession, path: str, clean_path: str, quarantine_path: str
 
 
 def build_contract_ingest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality checks; the last routes failing rows to a quarantine table."""
     folder = new_run_folder(spark, "contract_ingest")
     return ingest(spark, table_path(base_dir, "granted_contracts"), f"{folder}/clean", f"{folder}/quarantine")
 

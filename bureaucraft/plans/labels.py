@@ -213,16 +213,19 @@ def ever_dpd(snapshots: DataFrame, threshold: int = 30) -> DataFrame:
 # Jobs over the input tables -------------------------------------------------
 
 def build_default_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed/defaulted counts and volumes for FPD30, FSPD30 and FSTPD30 per loan."""
     return default_labels(read_table(spark, base_dir, "loan_delinquency"),
                           read_table(spark, base_dir, "loan_master"))
 
 
 def build_useful_hit_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a bureau contract started before the day the loan terms were accepted, per application..."""
     return useful_hit_flags(read_table(spark, base_dir, "loan_master"),
                             read_table(spark, base_dir, "granted_contracts"))
 
 
 def build_useful_hit_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disbursed applications with accepted terms, a summary and a useful hit, with product and labels."""
     return useful_hit_cohort(read_table(spark, base_dir, "loan_master"),
                              read_table(spark, base_dir, "bureau_summary"),
                              read_table(spark, base_dir, "granted_contracts"),
@@ -230,20 +233,24 @@ def build_useful_hit_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_labelled_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per disbursed Quick/SIL-Instore application holding a consumer contract, with FSPD30 labels."""
     return labelled_keys(read_table(spark, base_dir, "loan_master"), read_union(spark, base_dir),
                          read_table(spark, base_dir, "loan_delinquency"))
 
 
 def build_customer_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer and Quick spelling: observed and FSTPD30 default of a matured loan."""
     return customer_target(read_table(spark, base_dir, "loan_master"))
 
 
 def build_application_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every application with statuses, flags and its FSTPD30 outcome."""
     return application_outcomes(read_table(spark, base_dir, "loan_master"),
                                 read_table(spark, base_dir, "loan_delinquency"))
 
 
 def build_ever_dpd30_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans whose highest days past due reached 30."""
     return ever_dpd(read_table(spark, base_dir, "dpd_snapshots"), 30)
 
 

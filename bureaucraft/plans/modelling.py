@@ -306,10 +306,12 @@ def read_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled summary rows, an exact seeded 70/30 split and train-fitted features."""
     return read_training_table(spark, base_dir)
 
 
 def build_stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled summary rows, an exact seeded 70/30 split and train-fitted features."""
     return stratified_split(read_training_table(spark, base_dir))
 
 
@@ -319,24 +321,30 @@ def read_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_feature_preparation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled summary rows, an exact seeded 70/30 split and train-fitted features."""
     return read_prepared(spark, base_dir)
 
 
 def build_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A cross-validated leaderboard and boosted-tree test scores (model saved)."""
     return compare_models(read_prepared(spark, base_dir))
 
 
 def build_boosted_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A cross-validated leaderboard and boosted-tree test scores (model saved)."""
     return boosted_model_scores(read_prepared(spark, base_dir), new_run_folder(spark, "boosted_model"))
 
 
 def build_classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bureau risk label and score judged against FSPD30."""
     return classification_metrics(bureau_scored(read_training_table(spark, base_dir)))
 
 
 def build_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bureau risk label and score judged against FSPD30."""
     return roc_curve(bureau_scored(read_training_table(spark, base_dir)))
 
 
 def build_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bureau risk label and score judged against FSPD30."""
     return confusion_matrix(bureau_scored(read_training_table(spark, base_dir)))

@@ -286,119 +286,147 @@ def employment_profile(employment: DataFrame) -> DataFrame:
 # Jobs ----------------------------------------------------------------------
 
 def build_equal_width_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binning and distribution shapes."""
     return equal_width_bins(read_table(spark, base_dir, "loan_master"))
 
 
 def build_decile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binning and distribution shapes."""
     return decile_bins(read_table(spark, base_dir, "loan_master"))
 
 
 def build_approx_decile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binning and distribution shapes."""
     return approx_decile_bins(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_mean_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simple feature transforms."""
     return mean_imputation(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_percentile_brackets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binning and distribution shapes."""
     return percentile_brackets(read_table(spark, base_dir, "employment_records"), "customerId",
                                parse_double("GrossIncome"))
 
 
 def build_one_hot_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simple feature transforms."""
     return one_hot_flags(read_table(spark, base_dir, "loan_master"))
 
 
 def build_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality checks; the last routes failing rows to a quarantine table."""
     return profiling.duplicate_row_groups(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality checks; the last routes failing rows to a quarantine table."""
     return profiling.duplicate_keys(read_table(spark, base_dir, "granted_contracts"),
                                     ["digitalLoanAccountId", "crifApplicationId", "run_date", "CBContractCode"])
 
 
 def build_paired_id_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality checks; the last routes failing rows to a quarantine table."""
     return paired_id_consistency(read_table(spark, base_dir, "loan_master"))
 
 
 def build_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return profiling.missing_profile(read_table(spark, base_dir, "granted_contracts"))
 
 
 def build_loan_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An exact-size seeded sample independent of partitioning."""
     return profiling.seeded_sample(read_table(spark, base_dir, "loan_master"), 1000, 42)
 
 
 def build_extreme_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     loans = read_table(spark, base_dir, "loan_master").where(F.col("disbursedloanamount").isNotNull())
     return profiling.extreme_rows(loans, "disbursedloanamount",
                                   ["digitalLoanAccountId", "customerId", "loanAccountNumber", "disbursedloanamount"])
 
 
 def build_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return profiling.value_frequencies(read_table(spark, base_dir, "loan_master"), "new_loan_type")
 
 
 def build_describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return profiling.describe_columns(read_table(spark, base_dir, "loan_master"), list(LOAN_AMOUNT_COLUMNS))
 
 
 def build_date_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return profiling.date_coverage(read_table(spark, base_dir, "employment_records"), list(EMPLOYMENT_DATE_COLUMNS))
 
 
 def build_code_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return code_dictionary(read_table(spark, base_dir, "granted_contracts"))
 
 
 def build_level_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return level_distribution(read_table(spark, base_dir, "bureau_summary"))
 
 
 def build_histogram_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binning and distribution shapes."""
     return profiling.histogram(read_table(spark, base_dir, "loan_master"), "loanRequestAmount", 10)
 
 
 def build_kernel_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binning and distribution shapes."""
     return profiling.kernel_density(read_table(spark, base_dir, "loan_master"), "disbursedloanamount", 100)
 
 
 def build_target_rate_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return target_rate_by_value(read_table(spark, base_dir, "loan_master"))
 
 
 def build_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return table_profile(read_table(spark, base_dir, "loan_master"), target="defFPD30")
 
 
 def build_column_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return profiling.associations(read_table(spark, base_dir, "loan_master"), list(ASSOCIATION_NUMERIC),
                                   list(ASSOCIATION_CATEGORICAL))
 
 
 def build_approx_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profiles as tables."""
     return profiling.approx_distinct_profile(read_table(spark, base_dir, "granted_contracts"))
 
 
 def build_loan_master_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality checks; the last routes failing rows to a quarantine table."""
     return loan_master_checks(read_table(spark, base_dir, "loan_master"))
 
 
 def build_guarantee_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles of the leasing, employment and guarantee records."""
     return guarantee_coverage(read_table(spark, base_dir, "contract_guarantees"))
 
 
 def build_leasing_brand_type_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles of the leasing, employment and guarantee records."""
     return brand_type_customers(read_table(spark, base_dir, "leased_goods"))
 
 
 def build_leasing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles of the leasing, employment and guarantee records."""
     return leasing_profile(read_table(spark, base_dir, "leased_goods"))
 
 
 def build_employment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles of the leasing, employment and guarantee records."""
     return employment_profile(read_table(spark, base_dir, "employment_records"))
 
 

@@ -137,16 +137,20 @@ def _drain(start, spark: SparkSession, base_dir: str, purpose: str) -> DataFrame
 
 
 def build_enquiry_stream_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams with checkpointed state and idempotent sinks."""
     return _drain(start_enquiry_stream_features, spark, base_dir, "enquiry_stream").drop(BUCKET)
 
 
 def build_dpd_stream_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams with checkpointed state and idempotent sinks."""
     return _drain(start_dpd_stream_alerts, spark, base_dir, "dpd_alerts").drop(BUCKET)
 
 
 def build_contract_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams with checkpointed state and idempotent sinks."""
     return _drain(start_contract_state_upsert, spark, base_dir, "contract_state").drop(BUCKET)
 
 
 def build_contract_stream_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams with checkpointed state and idempotent sinks."""
     return _drain(start_contract_stream_classification, spark, base_dir, "contract_stream")
