@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,24 @@ def shard_documents(docs: DataFrame, tree: Tree = EIGHT_SHARDS, grown: Tree | No
     return numbered.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack")
 
 
+def place_in_shards(docs: DataFrame, tree: Tree = EIGHT_SHARDS) -> DataFrame:
+    """The documents with the columns shard and slot, by ``doc_id``.
+
+    If ``docs`` is read from files, slots keep the order of the files and of the
+    rows in them; otherwise they follow a hash of the row's id and text.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    try:
+        packed = docs.select(row, F.col("doc_id"), F.col("_metadata.file_name").alias("__part"), F.col("_metadata.row_index").alias("__order"))
+    except AnalysisException:  # not read from files
+        hashed = F.xxhash64("doc_id", "text")
+        packed = docs.select(row, F.col("doc_id"), hash_bucket(hashed).alias("__part"), hashed.alias("__order"))
+    placed = assign_shards(packed, "doc_id", tree)
+    numbered = running_total(placed, ["shard"], "__part", ["__order"], into="slot")
+    own = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return numbered.select(*own, "shard", "slot")
+
+
 def build_document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard, slot and next shard of every document."""
     return shard_documents(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
