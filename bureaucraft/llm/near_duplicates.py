@@ -7,7 +7,7 @@ similar sets together; the share of equal registers, corrected for accidental
 equality, drops unlikely pairs; and the full sets decide every link.
 
 Copies are merged first, so a group of equal sets costs one member.  In each
-band's bucket, members are compared with one representative; then members of
+band's bucket, members are compared with the most central one; then members of
 buckets that still span several components are compared across components.  No
 group is expanded into all its pairs.
 """
@@ -34,6 +34,7 @@ MANTISSA_BITS = 10
 ACCIDENTAL = 1 / (3 << MANTISSA_BITS)
 # Estimates are off by 0.05 (one standard deviation) at most; pairs below this are six of them away.
 MIN_ESTIMATE = 0.45
+HUBS = 3  # central members that each member is compared with before the rest is settled across components
 
 _WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -170,11 +171,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("registers"), i * (2 * BAND) + 1, F.lit(2 * BAND)))))
     banded = sketches.select("node", band.alias("band", "bucket")).select("bucket", "node")
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(banded.join(shared.select("bucket", "first"), "bucket"), "buckets")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(banded.join(shared, "bucket"), "buckets")
 
     texts = stored(named.select("node", "text").join(members.select("node").distinct(), "node", "left_semi"), "texts")
-    star = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    star = _pairs_with_hubs(members)
     links = stored(_confirmed(star, sketches, texts), "links")
     labels = connected_components(links)
     across = stored(_confirmed(_pairs_across(members, labels, sketches), sketches, texts), "links")
@@ -189,6 +190,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          (F.col("node") == component).alias("kept"))
 
 
+def _pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """For each member the HUBS central members that it shares most buckets with.
+
+    A bucket's hub is the member whose own buckets hold the most rows.  Copies that
+    were edited one by one resemble their original more than each other, and the
+    original is the hub of most of their buckets.
+    """
+    central = members.groupBy("node").agg(F.sum("n").alias("reach"))
+    hubs = (members.join(central, "node").groupBy("bucket")
+            .agg(F.max(F.struct("reach", (-F.col("node")).alias("minus"))).alias("hub")).select("bucket", (-F.col("hub.minus")).alias("a")))
+    pairs = members.join(hubs, "bucket").where("node != a").groupBy("a", F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    nearest = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+    return pairs.withColumn("__rank", F.row_number().over(nearest)).where(F.col("__rank") <= HUBS).select("a", "b")
+
+
 def _pairs_across(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs that share a bucket but not yet a component.
 
