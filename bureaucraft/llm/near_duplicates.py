@@ -15,6 +15,7 @@ group is expanded into all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,11 @@ BANDS = REGISTERS // BAND
 MANTISSA_BITS = 10
 # Two registers of different minima agree if zeros (chance 1/3) and mantissa agree.
 ACCIDENTAL = 1 / (3 << MANTISSA_BITS)
-# Estimates are off by 0.05 (one standard deviation) at most; pairs below this are six of them away.
-MIN_ESTIMATE = 0.45
+# Estimates have a standard deviation of 0.043 for short texts, less for long ones: links at 0.75 lie 3.5 above this.
+MIN_ESTIMATE = 0.6
+# The same from one bit per register, where half of all unequal registers agree: 32 bits differ at 0.75, 7 more or less.
+MAX_DIFFERING_BITS = 54
+COUNTERS = 1 << 17  # of shingles, when rare ones are told from frequent ones
 HUBS = 3  # central members that each member is compared with before the rest is settled across components
 
 _WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -178,7 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     star = _pairs_with_hubs(members)
     links = stored(_confirmed(star, sketches, texts), "links")
     labels = connected_components(links)
-    across = stored(_confirmed(_pairs_across(members, labels, sketches), sketches, texts), "links")
+    across = stored(_confirmed(_pairs_across(members, labels, sketches, texts), sketches, texts), "links")
     if not across.isEmpty():
         labels = connected_components(links.union(across))
 
@@ -205,35 +209,82 @@ def _pairs_with_hubs(members: DataFrame) -> DataFrame:
     return pairs.withColumn("__rank", F.row_number().over(nearest)).where(F.col("__rank") <= HUBS).select("a", "b")
 
 
-def _pairs_across(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not yet a component.
+def _between_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (key, node) of keys that several components share, with component and main, the key's largest component."""
+    labelled = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = parts.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    return labelled.join(mixed.select("key", "main"), "key")
 
-    One side leaves out the bucket's largest component, so a large group of
-    copies is met only by the few members that are not yet part of it.  The
-    lowest mantissa bits of half the registers thin out the pairs in the join.
+
+def _pairs_across(members: DataFrame, labels: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of members in different components that may still be linked.
+
+    Texts around a common passage share buckets in large numbers without being
+    alike.  But two sets of the wanted similarity always share one of their rarest
+    shingles: among each set's quarter that comes first in an order from rare to
+    frequent, one is common, and enough shingles must follow the first such one in
+    both.  Pairs are formed on these.  One side leaves out the
+    shingle's largest component, so a large group of copies is met only by the few
+    members that are not yet part of it.
     """
-    labelled = members.select("bucket", "node").join(labels, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
-    parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = parts.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_rows = stored(labelled.join(mixed.select("bucket", "main"), "bucket"), "buckets")
-    bits = sketches.join(open_rows.select("node").distinct(), "node", "left_semi").mapInArrow(
-        _low_bits, "node bigint, low bigint, high bigint")
+    unsettled = _between_components(members.select(F.col("bucket").alias("key"), "node"), labels).select("node").distinct()
+    unsettled = stored(texts.join(unsettled, "node", "left_semi"), "texts")
+    counts = unsettled.select("text").mapInArrow(_count_shingles, "counts binary").rdd.treeAggregate(
+        np.zeros(COUNTERS, np.int64), lambda total, r: total + np.frombuffer(r["counts"], np.int64), np.add)
+    rare = stored(unsettled.mapInArrow(partial(_rare_shingles, counts=counts), "key bigint, node bigint, room bigint, size bigint"), "rare_shingles")
+    open_rows = stored(_between_components(rare, labels), "rare_shingles")
+    bits = sketches.join(open_rows.select("node").distinct(), "node", "left_semi").mapInArrow(_low_bits, "node bigint, bits array<bigint>")
     open_rows = open_rows.join(bits, "node")
-    a = open_rows.where("component != main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "low", "high")])
-    differing = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
-    pairs = a.join(open_rows, (a.bucket == open_rows.bucket) & (F.col("component") != F.col("component_a"))
-                   & (differing <= 38))  # 16 are expected at 0.75, with a deviation below 4
+    a = open_rows.where("component != main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "bits", "room", "size")])
+    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_a")[i])) for i in range(REGISTERS // 64)), F.lit(0))
+    common = F.least("room", "room_a")  # at most, if this is the first shingle that they share
+    pairs = a.join(open_rows, (a.key == open_rows.key) & (F.col("component") != F.col("component_a"))
+                   & (100 * common >= MIN_SIMILARITY * (F.col("size") + F.col("size_a") - common))
+                   & (differing <= MAX_DIFFERING_BITS))
     return pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.intp)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for text in batch.column("text"):
+            np.add.at(counts, _counter(shingle_set(text.as_py())), 1)
+    if counts.any():
+        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
+
+
+def _rare_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each set's first shingles by (count, hash), as many as it can lack in a similar set and one more.
+
+    Shingles share counters, which may only change the order, and it is the same for all sets.
+    """
+    for batch in batches:
+        nodes, keys, rooms, sizes = [], [], [], []
+        for node, text in zip(batch.column("node").to_pylist(), batch.column("text")):
+            shingles = shingle_set(text.as_py())
+            seen = counts[_counter(shingles)]
+            first = np.lexsort((shingles, seen))[:len(shingles) - (MIN_SIMILARITY * len(shingles) + 99) // 100 + 1]
+            places = np.flatnonzero(seen[first] > 1)  # no other set has the rest
+            keys.append(shingles[first[places]].view(np.int64))
+            rooms.append(len(shingles) - places)
+            sizes.append(np.full(len(places), len(shingles)))
+            nodes.append(np.full(len(places), node, np.int64))
+        if keys:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, nodes, rooms, sizes)],
+                                             names=["key", "node", "room", "size"])
+
+
 def _low_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            all_registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            packed = np.packbits((all_registers[:, :128] & 1).astype(bool), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed[:, 0]), pa.array(packed[:, 1])],
-                                             names=["node", "low", "high"])
+            packed = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            bits = np.packbits((packed & 1).astype(bool), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(list(bits), pa.list_(pa.int64()))], names=["node", "bits"])
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
