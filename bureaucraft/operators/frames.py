@@ -98,18 +98,14 @@ def pivot_wide(long: DataFrame, keys: Sequence[str], name_col: str, value_col: s
 
     The long table is stored first (``checkpoint()`` into the shared
     checkpoint folder), so the list of pivot values and the pivot itself read
-    it instead of recomputing it.  The distinct names are fetched with a
-    guard of ``spark.sql.pivotMaxValues`` + 1, passed to the pivot
-    explicitly, and the output columns are renamed positionally so names
+    it instead of recomputing it.  The distinct names are passed to the
+    pivot explicitly, which allows any number of them, and the output columns are renamed positionally so names
     differing only in case stay distinct.
     """
     from bureaucraft.session import materialize
 
     stored = materialize(long)
-    limit = int(stored.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    names = sorted(r[0] for r in stored.select(name_col).distinct().limit(limit + 1).collect())
-    if len(names) > limit:
-        raise ValueError(f"more than spark.sql.pivotMaxValues={limit} distinct names in {name_col}")
+    names = sorted(r[0] for r in stored.select(name_col).distinct().collect())
     wide = stored.groupBy(*keys).pivot(name_col, names).agg(F.first(value_col))
     wide = wide.toDF(*keys, *unique_column_names(names))
     # na.fill builds the thousands of coalesce expressions inside the JVM in one call.

@@ -183,7 +183,13 @@ def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     # Pearson: one aggregate holding every pair.
     pairs = [(a, b) for i, a in enumerate(numeric) for b in numeric[i + 1:]]
     if pairs:
-        one = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}|{b}") for a, b in pairs])
+        def pearson(a: str, b: str) -> Column:
+            """Null when either column is constant over the rows that have both."""
+            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+            spread = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))
+            return F.covar_pop(x, y) / F.nullif(spread, F.lit(0.0))
+
+        one = df.agg(*[pearson(a, b).alias(f"{a}|{b}") for a, b in pairs])
         arr = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                                  F.lit("pearson").alias("measure"), F.col(f"`{a}|{b}`").alias("value"))
                         for a, b in pairs])
@@ -193,14 +199,14 @@ def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
         arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
                                  F.col(b).cast("string").alias("c")) for a in numeric for b in categorical])
         st = df.select(F.inline(arr)).where(F.col("x").isNotNull())
-        per_cat = st.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("cnt"), F.sum("x").alias("sx"),
-                                                F.sum(F.col("x") * F.col("x")).alias("sxx"))
-        tot = per_cat.groupBy("a", "b").agg(
-            F.sum("cnt").alias("tot_n"), F.sum("sx").alias("tot_sx"), F.sum("sxx").alias("tot_sxx"),
-            F.sum(F.col("sx") * F.col("sx") / F.col("cnt")).alias("between_raw"))
-        mean_sq = F.col("tot_sx") * F.col("tot_sx") / F.col("tot_n")
-        total_ss = F.col("tot_sxx") - mean_sq
-        between = F.col("between_raw") - mean_sq
+        # Squares are taken around the means, so large values lose no digits.
+        per_cat = st.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("cnt"), F.avg("x").alias("mean"), F.var_pop("x").alias("var"))
+        means = per_cat.groupBy("a", "b").agg((F.sum(F.col("cnt") * F.col("mean")) / F.sum("cnt")).alias("grand"))
+        off = F.col("mean") - F.col("grand")
+        tot = per_cat.join(means, ["a", "b"]).groupBy("a", "b").agg(
+            F.sum(F.col("cnt") * off * off).alias("between"), F.sum(F.col("cnt") * F.col("var")).alias("within"))
+        between = F.col("between")
+        total_ss = between + F.col("within")
         parts.append(tot.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"),
                                 F.lit("correlation_ratio").alias("measure"),
                                 F.when(total_ss == 0, F.lit(None).cast("double"))

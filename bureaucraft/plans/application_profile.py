@@ -51,7 +51,8 @@ def category_names(count_null_history: bool = False) -> Column:
 
 
 def application_contract_profile(union: DataFrame, loans: DataFrame, count_null_history: bool = False) -> DataFrame:
-    base = union.join(loans.select("digitalLoanAccountId", "startApplyDateTime", "disbursementDateTime"),
+    # Repeated loan rows would count every contract row again.
+    base = union.join(loans.select("digitalLoanAccountId", "startApplyDateTime", "disbursementDateTime").distinct(),
                       "digitalLoanAccountId", "left")
     amount = parse_decimal("FinancedAmount", 38, 2)
     totals = base.groupBy(*GROUP).agg(

@@ -182,7 +182,9 @@ def application_outcomes(loans: DataFrame, delinquency: DataFrame) -> DataFrame:
     dq = delinquency.groupBy("loanAccountNumber").agg(
         F.max(conds["defFSTPD30"].cast("int")).alias("__def"),
         F.max(conds["obsFSTPD30"].cast("int")).alias("__obs"))
-    joined = loans.join(dq, "loanAccountNumber", "left")
+    # Applications without a loan have nothing to look up; joined, they would all meet in one task.
+    joined = (loans.where("loanAccountNumber IS NOT NULL").join(dq, "loanAccountNumber", "left")
+              .unionByName(loans.where("loanAccountNumber IS NULL"), allowMissingColumns=True))
     keys = ["digitalLoanAccountId", "customerId", "loanAccountNumber"]
     has_loan = F.col("loanAccountNumber").isNotNull()
     out = joined.groupBy(*keys).agg(

@@ -85,9 +85,13 @@ def percentile_brackets(df: DataFrame, id_col: str, value: Column, n: int = 10)
     # per_id holds one row per id, so a plain (map-side combined) count is the distinct count.
     counts = (per_id.withColumn("__edges", edges).groupBy(idx.alias("bracket"))
               .agg(F.count(F.lit(1)).alias("n")))
-    return counts.select(F.col("bracket").cast("bigint"), F.element_at(edges, F.col("bracket").cast("int")).alias("lower"),
-                         F.element_at(edges, F.col("bracket").cast("int") + 1).alias("upper"),
-                         F.col("n").cast("bigint").alias("n_customers"))
+    # Brackets come from the edges, so empty ones are rows too; a single edge is a bracket of one value.
+    fitted = per_id.agg(quantile_edges(F.col("g"), fractions).alias("e")).where(F.size("e") > 0)
+    brackets = (fitted.select("e", F.explode(F.sequence(F.lit(1), F.greatest(F.size("e") - 1, F.lit(1)))).alias("bracket"))
+                .select("bracket", F.get("e", F.col("bracket") - 1).alias("lower"),
+                        F.coalesce(F.get("e", F.col("bracket")), F.get("e", F.col("bracket") - 1)).alias("upper")))
+    return brackets.join(counts, "bracket", "left").select(
+        F.col("bracket").cast("bigint"), "lower", "upper", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_customers"))
 
 
 def one_hot_flags(loans: DataFrame, values=LOAN_TYPES) -> DataFrame:
@@ -218,23 +222,17 @@ def guarantee_coverage(guarantees: DataFrame) -> DataFrame:
 def brand_type_customers(leasing: DataFrame) -> DataFrame:
     """Distinct customers for every (brand, good type) pair of occurring brands and types, 0 when none.
 
-    The full brand x type grid comes from a pivot over the good types (whose
-    number is capped by Spark's pivot limit), not from a join.
+    Each brand is paired with the list of types, so any spelling and number of types stays a row of its own.
     """
     rows = leasing.where(F.col("GoodBrand").isNotNull() & F.col("GoodTypeDesc").isNotNull())
     # Distinct (brand, type, customer) first, so a popular brand is not counted in one task.
     pairs = rows.select("GoodBrand", "GoodTypeDesc", "customerId").where(F.col("customerId").isNotNull()).distinct()
-    limit = int(leasing.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    types = sorted(r[0] for r in rows.select("GoodTypeDesc").distinct().limit(limit + 1).collect())
-    if len(types) > limit:
-        raise ValueError(f"more than spark.sql.pivotMaxValues={limit} good types")
-    wide = pairs.groupBy("GoodBrand").pivot("GoodTypeDesc", types).agg(F.count(F.lit(1)))
-    wide = rows.select("GoodBrand").distinct().join(wide, "GoodBrand", "left")
-    types = [c for c in wide.columns if c != "GoodBrand"]
-    arr = F.array(*[F.struct(F.lit(t).alias("GoodTypeDesc"),
-                             F.coalesce(F.col(f"`{t}`"), F.lit(0)).cast("bigint").alias("n_customers"))
-                    for t in types])
-    return wide.select("GoodBrand", F.inline(arr))
+    counts = pairs.groupBy("GoodBrand", "GoodTypeDesc").agg(F.count(F.lit(1)).alias("n"))
+    types = rows.agg(F.collect_set("GoodTypeDesc")).scalar()
+    grid = (rows.select("GoodBrand").distinct().withColumn("__types", types)
+            .select("GoodBrand", F.explode("__types").alias("GoodTypeDesc")))
+    return grid.join(counts, ["GoodBrand", "GoodTypeDesc"], "left").select(
+        "GoodBrand", "GoodTypeDesc", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_customers"))
 
 
 def _section(df: DataFrame, section: str, key: Column, detail: Column, value: Column) -> DataFrame:

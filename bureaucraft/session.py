@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(root)
     else:
         root = sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
+    if not root and sc.master.partition("[")[0] == "local":
         # A single-machine session (tests, notebooks) without the setting gets a fresh scratch folder.
         root = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(root)

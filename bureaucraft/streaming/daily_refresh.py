@@ -1,17 +1,19 @@
 """Day-by-day refresh of the modelling dataset that can stop and resume.
 
-Each application is assigned to the first disbursement day of its candidate
-loan rows, and the table is partitioned by that ``refresh_day``.  A run
-processes the days not yet recorded as done, a chunk of days per Spark job:
-all loan rows of the chunk's applications are rebuilt with the same plan as
-the full build, the chunk's partitions are replaced (dynamic partition
-overwrite, so a retried chunk rewrites the same files) and a marker records
-the chunk as done.  A stopped run resumes at the first chunk without a
-marker, and the table always equals a full rebuild over the days done.
+Each application is assigned to the first disbursement day of its candidate loan
+rows.  For every day a fingerprint covers all input rows of its applications:
+loans, contracts, employment, names and delinquency.  A run rebuilds the days whose
+fingerprint is new or has changed, a chunk of days per Spark job, into a folder of
+its own, and then records the chunk.  Readers take each day from the folder that
+was recorded last, so the table always equals a full rebuild over the days done,
+also when inputs change, applications move to another day, or a run stops midway.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,7 +23,7 @@ from bureaucraft.functions import day_of
 from bureaucraft.plans.contracts import read_union
 from bureaucraft.plans.datasets import modelling_dataset
 from bureaucraft.session import new_run_folder
-from bureaucraft.sources import read_table
+from bureaucraft.sources import read_table, read_tables
 
 DAY = "refresh_day"
 
@@ -32,40 +34,68 @@ def application_days(loans: DataFrame, cfg: DatasetConfig = DEFAULT_CONFIG) -> D
     return cand.groupBy("digitalLoanAccountId").agg(F.min(day_of(ts)).alias(DAY))
 
 
-def done_days(spark: SparkSession, table_path: str) -> set:
+def day_prints(app_days: DataFrame, loans: DataFrame, by_application: list[DataFrame], details: DataFrame,
+               delinquency: DataFrame) -> DataFrame:
+    """(day, print): a digest of all input rows that a day's applications use, whatever the row order."""
+    def digest(df: DataFrame, *keys: str) -> DataFrame:
+        whole = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+        return df.select(*[F.col(k) for k in keys], whole.alias("h")).groupBy(*keys).agg(F.sum("h").alias("h"))
+
+    apps = loans.select("digitalLoanAccountId", "loanAccountNumber", F.col("customerId").cast("string").alias("customer")).distinct()
+    names = details.withColumn("customer", F.col("custId").try_cast("decimal(38,0)").cast("string"))
+    parts = [digest(df, "digitalLoanAccountId") for df in [loans, *by_application]]
+    for df, key in ((names, "customer"), (delinquency, "loanAccountNumber")):
+        parts.append(apps.select("digitalLoanAccountId", key).distinct().join(digest(df, key), key).select("digitalLoanAccountId", "h"))
+    used = parts[0].withColumn("part", F.lit(0))
+    for i, part in enumerate(parts[1:], 1):
+        used = used.unionByName(part.withColumn("part", F.lit(i)))
+    mixed = F.xxhash64("digitalLoanAccountId", "part", "h").cast("decimal(38,0)")
+    return (app_days.join(used, "digitalLoanAccountId").groupBy(F.col(DAY).cast("string").alias("day"))
+            .agg(F.sum(mixed).cast("string").alias("print")))
+
+
+def recorded_days(spark: SparkSession, table_path: str) -> dict[str, tuple[str, str]]:
+    """(fingerprint, run) recorded last for each day; a table without records has none."""
     try:
-        marks = spark.read.json(f"{table_path}/_refresh_done")
-    except AnalysisException:
-        return set()
-    return {r[0] for r in marks.select("day").distinct().collect()}
+        marks = spark.read.schema("day string, print string, run string, at bigint").json(f"{table_path}/_refresh_done")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    last = marks.groupBy("day").agg(F.max_by(F.struct("print", "run"), "at").alias("mark"))
+    return {r["day"]: (r["mark"]["print"], r["mark"]["run"]) for r in last.collect()}
 
 
 def refresh(spark: SparkSession, base_dir: str, table_path: str, days_per_job: int = 92,
             max_jobs: int | None = None, cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Builds pending days into ``table_path``; ``max_jobs`` stops early (a later call resumes)."""
+    """Builds new and changed days below ``table_path``; ``max_jobs`` stops early (a later call resumes)."""
     loans = read_table(spark, base_dir, "loan_master")
     app_days = application_days(loans, cfg)
-    # The calendar of pending days is small (one row per day) and drives the chunking.
-    all_days = sorted(r[0].isoformat() for r in app_days.select(DAY).distinct().collect())
-    done = done_days(spark, table_path)
-    pending = [d for d in all_days if d not in done]
+    granted, refused, employment, details, delinquency = read_tables(
+        spark, base_dir, "granted_contracts", "notgranted_contracts", "employment_records", "customer_details", "loan_delinquency")
+    # The calendar is small (one row per day) and drives the chunking.
+    prints = day_prints(app_days, loans, [granted, refused, employment], details, delinquency)
+    current = {r["day"]: r["print"] for r in prints.collect()}
+    done = recorded_days(spark, table_path)
+    pending = sorted(day for day, value in current.items() if done.get(day, ("",))[0] != value)
     chunks = [pending[i:i + days_per_job] for i in range(0, len(pending), days_per_job)]
     union = read_union(spark, base_dir)
-    employment = read_table(spark, base_dir, "employment_records")
-    details = read_table(spark, base_dir, "customer_details")
-    delinquency = read_table(spark, base_dir, "loan_delinquency")
-    for n, chunk in enumerate(chunks):
-        if max_jobs is not None and n >= max_jobs:
-            break
+    schema = None
+    for chunk in chunks[:max_jobs]:
         apps = app_days.where(F.col(DAY).isin([F.lit(d).cast("date") for d in chunk]))
         chunk_loans = loans.join(apps.select("digitalLoanAccountId"), "digitalLoanAccountId", "left_semi")
         rows = modelling_dataset(chunk_loans, union, employment, details, delinquency, cfg)
         rows = rows.join(apps, "digitalLoanAccountId", "inner")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DAY).parquet(table_path))
-        spark.createDataFrame([(d,) for d in chunk], "day string").coalesce(1).write.mode("append").json(
+        run = uuid.uuid4().hex
+        rows.write.parquet(f"{table_path}/run={run}")
+        schema = rows.schema
+        marks = [(day, current[day], run, time.time_ns()) for day in chunk]
+        spark.createDataFrame(marks, "day string, print string, run string, at bigint").coalesce(1).write.mode("append").json(
             f"{table_path}/_refresh_done")
-    return spark.read.parquet(table_path)
+    valid = [(run, day) for day, (_, run) in recorded_days(spark, table_path).items() if day in current]
+    table = spark.read.parquet(table_path) if schema is None else spark.read.schema(schema.add("run", "string")).parquet(table_path)
+    days = spark.createDataFrame(valid, "run string, day string").select("run", F.col("day").cast("date").alias(DAY))
+    return table.join(days, ["run", DAY], "left_semi").drop("run")
 
 
 def build_daily_dataset_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
