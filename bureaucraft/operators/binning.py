@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Edges and labels of the count bins: left-closed [-inf,0), [0,1), [1,5), [5,7), [7,inf).
@@ -66,16 +66,62 @@ def equal_width_label(index: Column, labels: Sequence[str] = EQUAL_WIDTH_LABELS)
     return F.when(index.isNotNull(), F.element_at(names, index.cast("int") + 1))
 
 
-def quantile_edges(x: Column, fractions: Sequence[float] = DECILES, exact: bool = True,
-                   accuracy: int = 10000, decimals: int = 9) -> Column:
-    """Aggregate: sorted distinct percentile edges of ``x`` (linear interpolation when exact).
+def _value_range(x: Column) -> Column:
+    """A whole number that never falls as ``x`` grows; values of one range differ by 2% at most."""
+    steps = F.floor(F.least(F.log(F.abs(x)), F.lit(1000.0)) * 64) + 60000
+    return (F.when(x == 0, F.lit(0)).when(F.isnan(x), F.lit(1 << 20))  # after all numbers, as in sorting
+            .otherwise(F.when(x < 0, -steps).otherwise(steps)))
 
-    Edges are rounded to ``decimals`` so a value that sits on an edge is not
+
+def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, fractions: Sequence[float]) -> DataFrame:
+    """Per group the percentiles of ``value`` at ``fractions``, interpolated between neighbouring ranks.
+
+    Returns the groups and ``percentiles``, an array in the order of ``fractions``.
+    Nulls in ``value`` are ignored, and groups without values are left out.  Equal
+    values are counted first, then ranges of values; only the ranges that hold a
+    wanted rank are sorted.  No task sees all values of a group.
+    """
+    x = F.col(value).cast("double")
+    key = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0))
+    counts = (df.select(key.alias("key"), x.alias("x")).where("x IS NOT NULL").groupBy("key", "x")
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("range", _value_range(F.col("x"))))
+    ranges = counts.groupBy("key", "range").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy("key")
+    before = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("fraction") * (F.col("total") - 1)
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(f)).alias("fraction")) for i, f in enumerate(fractions)])
+    ranks = (ranges.select("key", "range", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"), F.sum("n").over(whole).alias("total"))
+             .select("*", F.inline(wanted)).withColumn("place", place)
+             .select("*", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place")))).alias("rank"))
+             .where("rank >= base AND rank < base + n"))
+    held = counts.join(ranks.select("key", "range", "base").distinct(), ["key", "range"])
+    inside = Window.partitionBy("key", "range").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = held.withColumn("end", F.col("base") + F.sum("n").over(inside)).select("key", "range", "x", (F.col("end") - F.col("n")).alias("start"), "end")
+    found = (ranks.select("key", "range", "i", "place", "rank").join(ends, ["key", "range"]).where("rank >= start AND rank < end")
+             .withColumn("part", F.col("x") * F.when(F.floor("place") == F.ceil("place"), 1.0).otherwise(1 - F.abs(F.col("rank") - F.col("place")))))
+    each = found.groupBy("key", "i").agg(F.sum("part").alias("p"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    # Between two equal values the percentile is that value, free of rounding.
+    point = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.col("p"))
+    rows = each.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("i", point.alias("p")))).alias("all"))
+    return rows.select(*[F.col("key")[g].alias(g) for g in groups], F.transform("all", lambda r: r["p"]).alias("percentiles"))
+
+
+def distinct_edges(percentiles: Column, decimals: int = 9) -> Column:
+    """Bin edges from ascending percentiles.
+
+    They are rounded to ``decimals`` so a value that sits on an edge is not
     pushed across it by the last bit of the interpolation.
     """
-    arr = F.array(*[F.lit(float(f)) for f in fractions])
-    raw = F.percentile(x.cast("double"), arr) if exact else F.percentile_approx(x.cast("double"), arr, accuracy)
-    return F.array_distinct(F.transform(raw, lambda e: F.round(e, decimals)))
+    return F.array_distinct(F.transform(percentiles, lambda e: F.round(e, decimals)))
+
+
+def quantile_edges(df: DataFrame, col: str, fractions: Sequence[float] = DECILES, exact: bool = True,
+                   accuracy: int = 10000) -> DataFrame:
+    """One row with ``edges``, the distinct percentile edges of a column; no row, or null, without values."""
+    if exact:
+        return exact_percentiles(df, [], col, fractions).select(distinct_edges(F.col("percentiles")).alias("edges"))
+    sketch = F.percentile_approx(F.col(col).cast("double"), F.array(*[F.lit(float(f)) for f in fractions]), accuracy)
+    return df.agg(distinct_edges(sketch).alias("edges"))
 
 
 def quantile_index(x: Column, edges: Column) -> Column:
@@ -111,7 +157,7 @@ def bin_quantiles(df: DataFrame, col: str, fractions: Sequence[float] = DECILES,
     """Adds ``bin_index`` and ``bin_label`` for percentile bins of ``col`` fitted on ``df``."""
     # The fitted edges become a column first: Spark does not allow a subquery
     # inside the higher-order functions that compare a value with the edges.
-    edges = df.agg(quantile_edges(F.col(col), fractions, exact)).scalar()
+    edges = quantile_edges(df, col, fractions, exact).scalar()
     x = F.col(col)
     t = df.withColumn("__edges", edges)
     return (t.withColumn("bin_index", quantile_index(x, F.col("__edges")))

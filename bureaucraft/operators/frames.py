@@ -37,6 +37,11 @@ def _orderable(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [n for n in names if not isinstance(df.schema[n].dataType, MapType)]
 
 
+def nulls_last(columns: Sequence[str]) -> Column:
+    """A struct of the columns whose least value is the first row by them in order, with nulls after all values."""
+    return F.struct(*[field for c in columns for field in (F.col(c).isNull().alias(f"__null_{c}"), F.col(c))])
+
+
 def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column] | None = None,
                     newest: bool = False) -> DataFrame:
     """Keeps exactly one row per key, chosen deterministically.

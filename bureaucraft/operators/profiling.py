@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from bureaucraft.functions import parse_iso_date
+from bureaucraft.operators.binning import exact_percentiles
 from bureaucraft.operators.frames import stack_columns
 
 
@@ -56,14 +57,28 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.03) -> DataFrame:
     return out.orderBy(order[F.col("column_name")]).select("column_name", "approx_distinct")
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
-    long = stack_columns(df, [], columns, cast="double").where(F.col("value").isNotNull())
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return long.groupBy("column_name").agg(
+def describe_columns(df: DataFrame, columns: Sequence[str], segment: str | None = None) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max per numeric column, in each ``segment`` if given."""
+    ids = [segment] if segment else []
+    long = stack_columns(df, ids, columns, cast="double").where(F.col("value").isNotNull())
+    keys = F.struct(*ids, "column_name").alias("__key")
+    quartiles = exact_percentiles(long.select(keys, "value"), ["__key"], "value", (0.25, 0.5, 0.75))
+    moments = long.groupBy(keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    p = F.col("percentiles")
+    return moments.join(quartiles, "__key").select(
+        "__key.*", "count", "mean", "std", "min", p[0].alias("p25"), p[1].alias("p50"), p[2].alias("p75"), "max")
+
+
+def describe_text(df: DataFrame, columns: Sequence[str], segment: str) -> DataFrame:
+    """Per segment and text column: values, distinct values, the most frequent one (the least on ties) and its rows."""
+    counts = stack_columns(df, [segment], columns).groupBy(segment, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    top = F.min(F.when(known, F.struct((-F.col("n")).alias("minus"), "value")))
+    return counts.groupBy(segment, "column_name").agg(
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("count"), F.count("value").alias("n_distinct"), top.alias("__top")
+    ).select(segment, "column_name", "count", "n_distinct", F.col("__top.value").alias("top"), (-F.col("__top.minus")).alias("top_count"))
 
 
 def date_coverage(df: DataFrame, columns: Sequence[str]) -> DataFrame:

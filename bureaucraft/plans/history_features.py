@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bureaucraft.functions import month_diff, parse_double, parse_iso_date, parse_whole
 from bureaucraft.operators.binning import (
-    DECILES, EQUAL_WIDTH_LABELS, equal_width_index, quantile_index, quantile_label,
+    DECILES, EQUAL_WIDTH_LABELS, distinct_edges, equal_width_index, exact_percentiles, quantile_index, quantile_label,
 )
 from bureaucraft.operators.frames import pivot_wide
 from bureaucraft.session import materialize
@@ -71,19 +71,16 @@ def _count_blocks(tuples: DataFrame, label: Column) -> DataFrame:
 def quantile_banded(tuples: DataFrame, exact: bool = True) -> DataFrame:
     """Adds ``label``: decile range of x fitted per attribute; the lowest edge is 'nan'.
 
-    Exact edges hold every distinct value of an attribute in its aggregation
-    task; ``exact=False`` uses Spark's bounded quantile sketch instead, with the
-    exact minimum and maximum as the outer edges.
+    ``exact=False`` uses Spark's bounded quantile sketch, with the exact minimum
+    and maximum as the outer edges.
     """
-    x = F.col("x").cast("double")
-    fractions = F.array(*[F.lit(f) for f in DECILES])
     if exact:
-        raw = F.percentile(x, fractions)
+        fitted = exact_percentiles(tuples, ["attribute"], "x", DECILES)
     else:
+        x = F.col("x").cast("double")
         inner = F.percentile_approx(x, F.array(*[F.lit(f) for f in DECILES[1:-1]]), 10000)
-        raw = F.concat(F.array(F.min(x)), inner, F.array(F.max(x)))
-    edges = tuples.groupBy("attribute").agg(
-        F.array_distinct(F.transform(raw, lambda e: F.round(e, 9))).alias("__edges"))
+        fitted = tuples.groupBy("attribute").agg(F.concat(F.array(F.min(x)), inner, F.array(F.max(x))).alias("percentiles"))
+    edges = fitted.select("attribute", distinct_edges(F.col("percentiles")).alias("__edges"))
     # One row per attribute: a proven small side.
     t = tuples.join(F.broadcast(edges), "attribute")
     idx = quantile_index(F.col("x"), F.col("__edges"))
@@ -188,7 +185,7 @@ def summary_band_features(summary: DataFrame) -> DataFrame:
                            F.coalesce(F.col("ScoreRange"), F.lit("NA")).alias("v"),
                            F.coalesce(parse_whole("ScoreRaw"), F.lit(-1).cast("bigint")).alias("x")).distinct()
     limits = score.groupBy("v").agg(F.min("x").alias("__lo"), F.max("x").alias("__hi"))
-    score = score.join(F.broadcast(limits), "v").withColumn(
+    score = score.join(limits, "v").withColumn(
         "category", F.concat(F.lit("Summary_"), F.col("v"), F.lit("_Min"), F.col("__lo").cast("string"),
                              F.lit("_Max"), F.col("__hi").cast("string")))
     count = summary.select(*keys, F.lit("NumberOfContract").alias("attribute"),

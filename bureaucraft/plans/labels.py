@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaucraft.config import DEFAULT_CONFIG, DatasetConfig
-from bureaucraft.functions import day_of, loan_product, parse_iso_date
-from bureaucraft.operators.frames import one_row_per_key
-from bureaucraft.plans.contracts import consumer_pairs, read_union
+from bureaucraft.functions import concat_key, day_of, loan_product, parse_iso_date
+from bureaucraft.operators.frames import nulls_last, one_row_per_key
+from bureaucraft.plans.contracts import BUSINESS_TYPE_SQL, CONTRACT_KEY, consumer_contract_rows, consumer_pairs, read_union
 from bureaucraft.sources import read_table
 
 LABEL_COLUMNS = [
@@ -142,6 +142,30 @@ def labelled_keys(loans: DataFrame, union: DataFrame, delinquency: DataFrame,
         "disbursementDateTime", "termsAndConditionsSubmitDateTime", "LoanProduct", "obsFSPD30", "defFSPD30")
 
 
+def labelled_contracts(loans: DataFrame, union: DataFrame, delinquency: DataFrame,
+                       cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The labelled keys at contract grain: one row per consumer contract of each application.
+
+    Which loan row an application gets depends on the loan alone, so it is chosen
+    before the contracts are joined.
+    """
+    pair = ["digitalLoanAccountId", "crifApplicationId"]
+    ts = F.col("disbursementDateTime")
+    details = ["customerId", "loanAccountNumber", "flagDisbursement", "disbursementDateTime", "termsAndConditionsSubmitDateTime",
+               "LoanProduct"]
+    picked = (loans.where((ts >= F.lit(cfg.labelled_start).cast("timestamp_ntz")) & (ts < F.lit(cfg.as_of).cast("timestamp_ntz")))
+              .withColumn("LoanProduct", loan_product())
+              .groupBy(*pair).agg(F.min(nulls_last(details)).alias("loan"))
+              .select(*pair, *[F.col(f"loan.{c}") for c in details])
+              .where(F.col("LoanProduct").isin(*cfg.products)))
+    contracts = consumer_contract_rows(union).select(*CONTRACT_KEY).distinct()
+    labels = default_labels(delinquency, loans).select("loanAccountNumber", "obsFSPD30", "defFSPD30")
+    return picked.join(labels, "loanAccountNumber").join(contracts, pair).select(
+        concat_key(*CONTRACT_KEY).alias("uniquekey"), "digitalLoanAccountId", "customerId", "loanAccountNumber", "crifApplicationId",
+        "flagDisbursement", "disbursementDateTime", "termsAndConditionsSubmitDateTime", "run_date", "CBContractCode", "LoanProduct",
+        "obsFSPD30", "defFSPD30")
+
+
 def customer_target(loans: DataFrame, cfg: DatasetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per customer and Quick product spelling: observed, and FSTPD30 default of a matured loan.
 
@@ -240,6 +264,12 @@ def build_labelled_keys(spark: SparkSession, base_dir: str) -> DataFrame:
                          read_table(spark, base_dir, "loan_delinquency"))
 
 
+def build_labelled_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per consumer contract of each disbursed Quick/SIL-Instore application, with FSPD30 labels."""
+    return labelled_contracts(read_table(spark, base_dir, "loan_master"), read_union(spark, base_dir),
+                              read_table(spark, base_dir, "loan_delinquency"))
+
+
 def build_customer_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer and Quick spelling: observed and FSTPD30 default of a matured loan."""
     return customer_target(read_table(spark, base_dir, "loan_master"))
@@ -299,6 +329,35 @@ SELECT loanAccountNumber, max(Max_ever_DPD) AS maxeverdpd
 FROM dpd_snapshots GROUP BY 1 HAVING max(Max_ever_DPD) >= 30
 """
 
+LABELLED_CONTRACTS_SQL = """
+WITH l AS (
+  SELECT *, CASE WHEN reloan_flag = 1 AND loantype <> 'FLEXUP' THEN 'Reloan' ELSE new_loan_type END AS LoanProduct
+  FROM loan_master WHERE CAST(disbursementDateTime AS DATE) >= DATE '2022-10-11' AND CAST(disbursementDateTime AS DATE) < DATE '2024-08-01'),
+b AS (""" + BUSINESS_TYPE_SQL + """),
+held AS (
+  SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, RoleDesc, ContractTypeDesc, CreditPurposeDesc, ContractHistoryType
+  FROM granted_contracts UNION ALL
+  SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, RoleDesc, ContractTypeDesc, NULL, NULL FROM notgranted_contracts),
+kind AS (SELECT DISTINCT ContractTypeDesc, CreditPurposeDesc, ContractHistoryType, BusinessType FROM b),
+c AS (
+  SELECT DISTINCT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode FROM held JOIN kind
+    ON held.ContractTypeDesc IS NOT DISTINCT FROM kind.ContractTypeDesc AND held.CreditPurposeDesc IS NOT DISTINCT FROM kind.CreditPurposeDesc
+    AND held.ContractHistoryType IS NOT DISTINCT FROM kind.ContractHistoryType
+  WHERE coalesce(held.ContractHistoryType, 'CreditCards') IN ('Installments', 'CreditCards')
+    AND coalesce(RoleDesc, 'Borrower') IN ('Borrower', 'Co-Borrower') AND BusinessType IN ('B2C', 'Unknown')),
+one AS (
+  SELECT c.*, customerId, loanAccountNumber, flagDisbursement, disbursementDateTime, termsAndConditionsSubmitDateTime, LoanProduct
+  FROM c JOIN l USING (digitalLoanAccountId, crifApplicationId)
+  QUALIFY row_number() OVER (PARTITION BY digitalLoanAccountId, crifApplicationId, run_date, CBContractCode
+    ORDER BY customerId NULLS LAST, loanAccountNumber NULLS LAST, flagDisbursement NULLS LAST, disbursementDateTime,
+      termsAndConditionsSubmitDateTime NULLS LAST, LoanProduct NULLS LAST) = 1),
+d AS (SELECT loanAccountNumber, obsFSPD30, defFSPD30 FROM (""" + DEFAULT_LABELS_SQL + """))
+SELECT digitalLoanAccountId || crifApplicationId || CAST(run_date AS VARCHAR) || CBContractCode AS uniquekey,
+  digitalLoanAccountId, customerId, one.loanAccountNumber, crifApplicationId, flagDisbursement, disbursementDateTime,
+  termsAndConditionsSubmitDateTime, run_date, CBContractCode, LoanProduct, obsFSPD30, defFSPD30
+FROM one JOIN d ON one.loanAccountNumber = d.loanAccountNumber WHERE LoanProduct IN ('Quick', 'SIL-Instore')
+"""
+
 APPLICATION_OUTCOMES_SQL = """
 WITH d AS (
   SELECT loanAccountNumber,

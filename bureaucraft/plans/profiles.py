@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bureaucraft.functions import parse_double, parse_iso_date, parse_whole
+from bureaucraft.functions import parse_decimal, parse_double, parse_iso_date, parse_whole
 from bureaucraft.operators import profiling
 from bureaucraft.operators.frames import stack_columns
 from bureaucraft.operators.binning import (
@@ -31,6 +31,7 @@ CODE_COLUMNS = (
 )
 
 LOAN_AMOUNT_COLUMNS = ("loanRequestAmount", "disbursedloanamount", "loanRequestTenure")
+EMPLOYMENT_TEXT_COLUMNS = ("Currency", "OccupationDesc", "OccupationStatusDesc", "PSICDesc")
 EMPLOYMENT_DATE_COLUMNS = ("DateHiredFrom", "DateHiredTo", "LastUpdateDate")
 TARGET_RATE_COLUMNS = ("natureofwork", "industryDescription", "new_loan_type")
 ASSOCIATION_NUMERIC = ("loanRequestAmount", "disbursedloanamount", "loanRequestTenure")
@@ -80,20 +81,29 @@ def percentile_brackets(df: DataFrame, id_col: str, value: Column, n: int = 10)
     """Per id the greatest positive value; ``n`` percentile brackets (lower, upper] with distinct ids."""
     per_id = df.groupBy(id_col).agg(F.max(value).alias("g")).where(F.col("g") > 0)
     fractions = tuple(i / n for i in range(n + 1))
-    edges = per_id.agg(quantile_edges(F.col("g"), fractions)).scalar()
+    fitted = quantile_edges(per_id, "g", fractions)
     idx = F.greatest(F.size(F.filter(F.col("__edges"), lambda e: e < F.col("g"))), F.lit(1))
     # per_id holds one row per id, so a plain (map-side combined) count is the distinct count.
-    counts = (per_id.withColumn("__edges", edges).groupBy(idx.alias("bracket"))
+    counts = (per_id.withColumn("__edges", fitted.scalar()).groupBy(idx.alias("bracket"))
               .agg(F.count(F.lit(1)).alias("n")))
     # Brackets come from the edges, so empty ones are rows too; a single edge is a bracket of one value.
-    fitted = per_id.agg(quantile_edges(F.col("g"), fractions).alias("e")).where(F.size("e") > 0)
-    brackets = (fitted.select("e", F.explode(F.sequence(F.lit(1), F.greatest(F.size("e") - 1, F.lit(1)))).alias("bracket"))
+    brackets = (fitted.select(F.col("edges").alias("e")).select("e", F.explode(F.sequence(F.lit(1), F.greatest(F.size("e") - 1, F.lit(1)))).alias("bracket"))
                 .select("bracket", F.get("e", F.col("bracket") - 1).alias("lower"),
                         F.coalesce(F.get("e", F.col("bracket")), F.get("e", F.col("bracket") - 1)).alias("upper")))
     return brackets.join(counts, "bracket", "left").select(
         F.col("bracket").cast("bigint"), "lower", "upper", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_customers"))
 
 
+def income_by_pay_period(employment: DataFrame) -> DataFrame:
+    """Gross income, occupation and industry, described for each pay period on its own; unreadable income counts as 0."""
+    period = "AnnualMonthlyIndicator"
+    income = F.coalesce(parse_decimal("GrossIncome", 38, 6).cast("bigint"), F.lit(0)).alias("GrossIncome")
+    numbers = profiling.describe_columns(employment.select(period, income), ["GrossIncome"], period)
+    texts = profiling.describe_text(employment, EMPLOYMENT_TEXT_COLUMNS, period)
+    return numbers.unionByName(texts, allowMissingColumns=True).select(
+        period, "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max", "n_distinct", "top", "top_count")
+
+
 def one_hot_flags(loans: DataFrame, values=LOAN_TYPES) -> DataFrame:
     flags = [F.when(F.col("new_loan_type") == v, 1).otherwise(0).cast("bigint")
              .alias("new_loan_type_" + "".join(ch for ch in v if ch.isalnum())) for v in values]
@@ -352,6 +362,11 @@ def build_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.value_frequencies(read_table(spark, base_dir, "loan_master"), "new_loan_type")
 
 
+def build_income_by_pay_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income, occupation and industry of all employment records by pay period."""
+    return income_by_pay_period(read_table(spark, base_dir, "employment_records"))
+
+
 def build_describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column profiles as tables."""
     return profiling.describe_columns(read_table(spark, base_dir, "loan_master"), list(LOAN_AMOUNT_COLUMNS))
@@ -500,6 +515,18 @@ DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM loan_master"
     for c in LOAN_AMOUNT_COLUMNS)
 
+INCOME_BY_PAY_PERIOD_SQL = """
+WITH e AS (SELECT *, trunc(coalesce(TRY_CAST(GrossIncome AS DOUBLE), 0)) AS income FROM employment_records)
+SELECT AnnualMonthlyIndicator, 'GrossIncome' AS column_name, count(*) AS count, avg(income) AS mean, stddev_samp(income) AS std,
+  min(income) AS min, quantile_cont(income, 0.25) AS p25, quantile_cont(income, 0.5) AS p50, quantile_cont(income, 0.75) AS p75,
+  max(income) AS max, NULL AS n_distinct, NULL AS top, NULL AS top_count
+FROM e GROUP BY 1
+""" + "".join(f"""UNION ALL
+SELECT AnnualMonthlyIndicator, '{c}', CAST(sum(CASE WHEN {c} IS NULL THEN 0 ELSE n END) AS BIGINT), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  count({c}), first({c} ORDER BY {c} IS NULL, n DESC, {c}), first(CASE WHEN {c} IS NOT NULL THEN n END ORDER BY {c} IS NULL, n DESC, {c})
+FROM (SELECT AnnualMonthlyIndicator, {c}, count(*) AS n FROM employment_records GROUP BY 1, 2) GROUP BY 1
+""" for c in EMPLOYMENT_TEXT_COLUMNS)
+
 TARGET_RATE_BY_VALUE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows, "
     f"CAST(sum(CASE WHEN defFPD30 = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_default, "

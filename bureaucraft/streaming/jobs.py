@@ -19,7 +19,7 @@ from bureaucraft.functions import parse_whole
 from bureaucraft.plans.contracts import consumer_contract_rows, contract_union
 from bureaucraft.session import new_run_folder
 from bureaucraft.sources.tables import table_path
-from bureaucraft.streaming.upsert import BUCKET, upsert
+from bureaucraft.streaming.upsert import latest_rows, upsert
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -78,11 +78,10 @@ def latest_contract_state(contracts: DataFrame) -> DataFrame:
         "customerId", "contract_key", *[F.col(f"__s.{c}").alias(c) for c in rest])
 
 
-def _run_upsert_stream(agg: DataFrame, out_path: str, checkpoint: str, keys: list[str],
-                       keep=None, available_now: bool = True) -> StreamingQuery:
+def _run_upsert_stream(agg: DataFrame, out_path: str, checkpoint: str, keep=None,
+                       available_now: bool = True) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if keep is None else batch.where(keep)
-        upsert(rows, out_path, keys)
+        upsert(batch if keep is None else batch.where(keep), out_path)
 
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -93,21 +92,20 @@ def _run_upsert_stream(agg: DataFrame, out_path: str, checkpoint: str, keys: lis
 def start_enquiry_stream_features(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                                   available_now: bool = True) -> StreamingQuery:
     agg = enquiry_stream_aggregate(stream_table(spark, base_dir, "bureau_summary"))
-    return _run_upsert_stream(agg, out_path, checkpoint, ["customerId"], available_now=available_now)
+    return _run_upsert_stream(agg, out_path, checkpoint, available_now=available_now)
 
 
 def start_dpd_stream_alerts(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     agg = dpd_alert_aggregate(stream_table(spark, base_dir, "dpd_snapshots"))
-    return _run_upsert_stream(agg, out_path, checkpoint, ["loanAccountNumber"],
+    return _run_upsert_stream(agg, out_path, checkpoint,
                               keep=F.col("first_breach_date").isNotNull(), available_now=available_now)
 
 
 def start_contract_state_upsert(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     agg = latest_contract_state(stream_table(spark, base_dir, "granted_contracts"))
-    return _run_upsert_stream(agg, out_path, checkpoint, ["customerId", "contract_key"],
-                              available_now=available_now)
+    return _run_upsert_stream(agg, out_path, checkpoint, available_now=available_now)
 
 
 def start_contract_stream_classification(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
@@ -128,29 +126,29 @@ def start_contract_stream_classification(spark: SparkSession, base_dir: str, out
     return writer.start()
 
 
-def _drain(start, spark: SparkSession, base_dir: str, purpose: str) -> DataFrame:
+def _drain(start, spark: SparkSession, base_dir: str, purpose: str, keys: list[str] | None = None) -> DataFrame:
     folder = new_run_folder(spark, purpose)
     out_path, checkpoint = f"{folder}/table", f"{folder}/checkpoint"
     query = start(spark, base_dir, out_path, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(out_path)
+    return latest_rows(spark, out_path, keys) if keys else spark.read.parquet(out_path)
 
 
 def build_enquiry_stream_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streams with checkpointed state and idempotent sinks."""
-    return _drain(start_enquiry_stream_features, spark, base_dir, "enquiry_stream").drop(BUCKET)
+    """Streams all bureau summaries into a table of enquiry features per customer."""
+    return _drain(start_enquiry_stream_features, spark, base_dir, "enquiry_stream", ["customerId"])
 
 
 def build_dpd_stream_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streams with checkpointed state and idempotent sinks."""
-    return _drain(start_dpd_stream_alerts, spark, base_dir, "dpd_alerts").drop(BUCKET)
+    """Streams all snapshots into a table of loans that reached 30 days past due."""
+    return _drain(start_dpd_stream_alerts, spark, base_dir, "dpd_alerts", ["loanAccountNumber"])
 
 
 def build_contract_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streams with checkpointed state and idempotent sinks."""
-    return _drain(start_contract_state_upsert, spark, base_dir, "contract_state").drop(BUCKET)
+    """Streams all granted contracts into a table of each contract's latest report."""
+    return _drain(start_contract_state_upsert, spark, base_dir, "contract_state", ["customerId", "contract_key"])
 
 
 def build_contract_stream_classification(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streams with checkpointed state and idempotent sinks."""
+    """Streams all contracts into a table of distinct, classified consumer contracts."""
     return _drain(start_contract_stream_classification, spark, base_dir, "contract_stream")

@@ -1,49 +1,33 @@
 """Keyed upserts into a Parquet table, for use from ``foreachBatch``.
 
-The table is partitioned by a hash bucket of its key.  A micro-batch carries
-the new full row of every key it changed; only the buckets those keys fall
-in are rewritten (dynamic partition overwrite): their current rows minus the
-changed keys, plus the changed rows.  The merged rows are written to the
-shared checkpoint folder first, so the overwrite never reads the files it
-replaces.  Replaying a batch after a failure rewrites the same buckets with
-the same rows, which makes the sink idempotent.
+A micro-batch carries the new full row of every key it changed.  It is appended
+as a version of its own, so a batch costs only its own rows and no file is ever
+rewritten: a crash at any point leaves all earlier versions whole.  Readers take
+each key's row from the latest version that has it.  A batch that is replayed
+after a failure adds the same rows again, which changes nothing.
+
+Old versions stay until the table is written anew elsewhere from ``latest_rows``.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from bureaucraft.session import checkpoint_root
-
-BUCKET = "key_bucket"
-
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+VERSION = "version"
 
 
-def read_table_or_none(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def upsert(batch: DataFrame, path: str) -> None:
+    """Adds the changed rows to the table at ``path``; each key may occur once in the batch."""
+    batch.write.mode("append").parquet(f"{path}/{VERSION}={time.time_ns()}")
 
 
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    changed = batch.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
-    current = read_table_or_none(spark, path)
-    if current is not None:
-        touched = changed.select(BUCKET).distinct()
-        keep = (current.join(touched, BUCKET, "left_semi")
-                .join(changed.select(*keys), [current[k].eqNullSafe(changed[k]) for k in keys], "left_anti"))
-        merged = keep.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
-    else:
-        merged = changed
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The table's current rows: one per key, null being a value."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != VERSION]
+    row = F.struct(*[F.col(f"`{c}`") for c in columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(row, VERSION).alias("__row")).select(*keys, "__row.*").select(*columns)

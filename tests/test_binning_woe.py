@@ -2,9 +2,10 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from bureaucraft.operators.binning import bin_equal_width, bin_quantiles, fixed_bin
+from bureaucraft.operators.binning import bin_equal_width, bin_quantiles, exact_percentiles, fixed_bin
 from bureaucraft.operators.woe import woe_iv, woe_iv_smoothed
 
 
@@ -70,3 +71,22 @@ def test_histogram_values_on_edges(spark):
     const = spark.createDataFrame([(Decimal("5.00"),)] * 3, "x decimal(18,2)")
     one = histogram(const, "x").collect()
     assert [(r.bin, r.lower, r.upper, r.n_rows) for r in one] == [(0, 5.0, 5.0, 3)]
+
+
+def test_exact_percentiles_by_group(spark):
+    rng = np.random.default_rng(5)
+    values = {
+        "skewed": np.exp(rng.normal(0, 8, 501)) * rng.choice([-1, 1], 501), "ties": rng.integers(-2, 3, 400) * 1.0,
+        "one": np.array([7.5]), "two": np.array([-1e300, 1e300]), None: np.array([0.0, 1e-9, 3.0, float("inf")]),
+    }
+    rows = [(g, float(x)) for g, xs in values.items() for x in xs] + [("ties", None), ("empty", None)]
+    fractions = (0.0, 0.1, 0.25, 0.5, 0.9, 1.0)
+    got = {r[0]: r[1] for r in exact_percentiles(spark.createDataFrame(rows, "g string, x double"), ["g"], "x", fractions).collect()}
+    assert set(got) == set(values)
+    for group, xs in values.items():
+        ordered = np.sort(xs)
+        for f, p in zip(fractions, got[group]):
+            place = f * (len(xs) - 1)
+            low, high = ordered[int(np.floor(place))], ordered[int(np.ceil(place))]
+            expected = low if low == high else low * (1 - place % 1) + high * (place % 1)
+            assert p == expected or abs(p - expected) <= 1e-9 * abs(expected)

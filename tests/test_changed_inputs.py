@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bureaucraft.operators import profiling
-from bureaucraft.plans import profiles, text_clusters
+from bureaucraft.plans import datasets, profiles, reports, text_clusters
 from bureaucraft.streaming import daily_refresh
 
 
@@ -54,3 +54,17 @@ def test_associations_of_large_and_constant_values(spark):
 def test_tokens_keep_accents_and_short_words(spark):
     items = spark.createDataFrame([("Crédito for you to x",)], "item string")
     assert {r.token for r in text_clusters.tfidf(items).collect()} == {"crédito", "for", "you"}
+
+
+def test_reports_from_narrow_rows_equal_those_from_the_dataset(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        if os.path.isdir(base):
+            dataset = datasets.read_modelling_dataset(spark, base)
+            assert set(reports.build_bad_rate_report(spark, base).collect()) == set(reports.bad_rate_report(dataset).collect())
+            assert set(reports.build_split_audit(spark, base).collect()) == set(reports.split_audit(dataset).collect())
+
+
+def test_bad_rate_report_reads_few_columns(spark, sf001):
+    plan = reports.build_bad_rate_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "CBContractCode" in plan and "OutstandingBalance" not in plan and "GrossIncome" not in plan
