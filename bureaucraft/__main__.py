@@ -17,7 +17,7 @@ JOB_MODULES = (
     "bureaucraft.plans.contracts", "bureaucraft.plans.labels", "bureaucraft.plans.datasets",
     "bureaucraft.plans.reports", "bureaucraft.plans.application_profile", "bureaucraft.plans.customer_features",
     "bureaucraft.plans.enquiry_features", "bureaucraft.plans.history_features", "bureaucraft.plans.profiles",
-    "bureaucraft.plans.ingest", "bureaucraft.plans.modelling", "bureaucraft.plans.text_clusters",
+    "bureaucraft.plans.ingest", "bureaucraft.plans.modelling", "bureaucraft.plans.text_clusters", "bureaucraft.plans.timelines",
     "bureaucraft.streaming.jobs", "bureaucraft.streaming.daily_refresh",
 )
 
