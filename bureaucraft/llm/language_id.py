@@ -26,6 +26,7 @@ from bureaucraft.sources import read_table
 BUCKETS = 1 << 12
 MIN_SHARE = 0.01  # of the training text; so there are 100 languages at most
 STRENGTH = 5.0  # pages that a broader group counts for in a prior
+UNKNOWN = "und"  # the only language of a model without labelled text
 TEMPER = 1 / 3  # neighbouring trigrams share two of three characters
 CHUNK = 1 << 20
 
@@ -69,13 +70,16 @@ def _counted(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_text_model(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Log probabilities of the trigram buckets by language, from rows of ``text`` and ``lang``; null labels are left out."""
-    counts = stored(docs.where("lang IS NOT NULL").select("lang", "text").mapInArrow(_count, "lang string, bucket bigint, n bigint")
+    """Log probabilities of the trigram buckets by language, from rows of ``text`` and ``lang``.
+
+    Null and blank labels are left out.  Without any labelled text every page is of UNKNOWN language.
+    """
+    counts = stored(docs.where("trim(lang) != ''").select("lang", "text").mapInArrow(_count, "lang string, bucket bigint, n bigint")
                     .groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "trigrams")
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     common = [r["lang"] for r in sizes.where(F.col("size") >= MIN_SHARE * total).collect()]
-    model = {lang: np.ones(BUCKETS) for lang in sorted(common)}
+    model = {lang: np.ones(BUCKETS) for lang in sorted(common) or [UNKNOWN]}
     for lang, bucket, n in counts.where(F.col("lang").isin(common)).collect():
         model[lang][bucket] += n
     return {lang: np.log(x / x.sum()) for lang, x in model.items()}

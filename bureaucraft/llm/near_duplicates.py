@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bureaucraft.llm.rows import stored
@@ -157,6 +157,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _node() -> Column:
+    """A row's doc_id; without one a hash of its text, from 2^62 on so that it neither meets nor precedes usual ids."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups documents of 0.75 or more shingle similarity; takes ``doc_id`` and ``text``.
 
@@ -165,7 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are null or have no words are linked with nothing.  Rows that share a doc_id
     count as one document; a row without one goes by a hash of its text.
     """
-    named = docs.select("doc_id", "text", F.coalesce(F.col("doc_id"), F.xxhash64("text")).cast("bigint").alias("node"))
+    named = docs.select("doc_id", "text", _node().alias("node"))
     rows = stored(named.select("node", "text").mapInArrow(
         _sketch, "node bigint, n_shingles bigint, set_print binary, registers binary"), "sketches")
     merged = rows.where("set_print IS NOT NULL").groupBy("set_print").agg(
@@ -290,7 +295,7 @@ def _low_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: one of each group stays, with all its columns."""
     dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("__node")).distinct()
-    named = docs.withColumn("__node", F.coalesce(F.col("doc_id"), F.xxhash64("text")).cast("bigint"))
+    named = docs.withColumn("__node", _node())
     once = Window.partitionBy("__node").orderBy(F.xxhash64("text"))
     return (named.join(dropped, "__node", "left_anti").withColumn("__copy", F.row_number().over(once))
             .where("__copy = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))

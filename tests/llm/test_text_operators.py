@@ -53,7 +53,7 @@ def test_near_duplicates_equal_brute_force(docs):
     for r in got:
         if r.doc_id in texts:
             assert (r.n_shingles, r.kept) == (len(texts[r.doc_id]), r.component_id == r.doc_id)
-            assert r.component_id <= root(r.doc_id)  # the row without an id may lend its group a smaller one
+            assert r.component_id == root(r.doc_id)
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.where("doc_id = 3").count() <= 1
 
@@ -65,6 +65,11 @@ def test_empty_table(docs):
     assert shard_tree.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_id_and_text_leave_others_alone(spark):
+    rows = spark.createDataFrame([(42, "one two three"), (None, None), (10, None)], "doc_id long, text string")
+    assert near_duplicates.drop_near_duplicates(rows).count() == 3
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")
     assert {r.component for r in near_duplicates.connected_components(links).collect()} == {0}
@@ -206,6 +211,15 @@ def test_languages_follow_text_then_markup(spark):
     assert language_id.page_text("<script>a</script>x&amp;<!-- b -->y") .split() == ["x&", "y"]
 
 
+def test_languages_without_labelled_text(spark):
+    texts = spark.createDataFrame([("the cat and the dog", ""), ("", "en"), (None, "de"), ("some text", None)], "text string, lang string")
+    pages = spark.createDataFrame([(1, "http://a.com", "<p>text</p>"), (2, None, None)], "page_id long, url string, html string")
+    for labelled in (texts, texts.limit(0)):
+        got = language_id.identify_languages(pages, language_id.fit_text_model(labelled)).collect()
+        assert [r.lang for r in got] == ["und", "und"]
+    assert language_id.identify_languages(pages.limit(0), language_id.fit_text_model(texts)).count() == 0
+
+
 def test_running_total_is_gapless_in_a_hot_group(spark):
     from bureaucraft.llm.rows import hash_bucket, running_total
     rows = spark.range(500).withColumn("g", (F.col("id") % 10 == 0).cast("int")).withColumn("h", F.xxhash64("id"))
