@@ -8,7 +8,7 @@ landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,48 +71,32 @@ def stack_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], nam
         *ids, F.col("__kv.n").alias(name_col), F.col("__kv.v").alias(value_col))
 
 
-def case_unique_names(long: DataFrame, name_col: str) -> DataFrame:
-    """Makes generated column names unique under Spark's case-insensitive resolution.
-
-    Names that differ only in letter case (from category values such as
-    'Business Loan' and 'business loan') get a short digest of their exact
-    text appended; other names are unchanged.  The decision is taken on the
-    distinct names, a table no larger than the pivot's value limit.
-    """
-    names = long.select(name_col).distinct()
-    clash = names.groupBy(F.lower(name_col).alias("__lower")).agg(F.count(F.lit(1)).alias("__k"))
-    fixed = (names.withColumn("__lower", F.lower(name_col)).join(clash, "__lower")
-             .select(name_col, F.when(F.col("__k") > 1, F.concat(F.col(name_col), F.lit("__"),
-                                                                  F.substring(F.md5(F.col(name_col)), 1, 8)))
-                     .otherwise(F.col(name_col)).alias("__unique")))
-    return (long.join(F.broadcast(fixed), name_col).drop(name_col).withColumnRenamed("__unique", name_col))
-
-
-def unique_column_names(names: Sequence[str]) -> list[str]:
-    """Names that differ only in letter case get a short digest of their exact text appended."""
+def unique_column_names(names: Sequence[str], clean: Callable[[str], str] = str) -> list[str]:
+    """Cleaned names; those that are then equal but for letter case get a short digest of their exact text appended."""
     import hashlib
     from collections import Counter
 
-    lower = Counter(n.lower() for n in names)
-    return [f"{n}__{hashlib.md5(n.encode('utf-8')).hexdigest()[:8]}" if lower[n.lower()] > 1 else n for n in names]
+    cleaned = [clean(n) for n in names]
+    lower = Counter(n.lower() for n in cleaned)
+    return [f"{c}__{hashlib.md5(n.encode('utf-8')).hexdigest()[:8]}" if lower[c.lower()] > 1 else c for n, c in zip(names, cleaned)]
 
 
 def pivot_wide(long: DataFrame, keys: Sequence[str], name_col: str, value_col: str,
-               fill: int | float | None = None) -> DataFrame:
+               fill: int | float | None = None, clean: Callable[[str], str] = str) -> DataFrame:
     """Widens a long (keys, name, value) table with one pivot.
 
     The long table is stored first (``checkpoint()`` into the shared
     checkpoint folder), so the list of pivot values and the pivot itself read
     it instead of recomputing it.  The distinct names are passed to the
-    pivot explicitly, which allows any number of them, and the output columns are renamed positionally so names
-    differing only in case stay distinct.
+    pivot explicitly, which allows any number of them, and the output columns are renamed positionally, so names
+    that differ only in case, or are equal once ``clean`` has made them column names, stay distinct.
     """
     from bureaucraft.session import materialize
 
     stored = materialize(long)
     names = sorted(r[0] for r in stored.select(name_col).distinct().collect())
     wide = stored.groupBy(*keys).pivot(name_col, names).agg(F.first(value_col))
-    wide = wide.toDF(*keys, *unique_column_names(names))
+    wide = wide.toDF(*keys, *unique_column_names(names, clean))
     # na.fill builds the thousands of coalesce expressions inside the JVM in one call.
     return wide if fill is None else wide.na.fill(fill)
 

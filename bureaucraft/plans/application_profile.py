@@ -7,15 +7,18 @@ category, which Spark expands into one copy of every row per distinct
 expression, each contract row is exploded into the category names it
 belongs to, reduced to distinct (group, category, contract) triples and
 counted, then widened by a single pivot.  Category names are generated from
-the values, so every value found gets its own column.
+the values, so every value found gets its own column; blanks around a value
+do not count.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bureaucraft.functions import parse_decimal, parse_iso_date
+from bureaucraft.functions import parse_decimal, parse_iso_date, sanitize_name
 from bureaucraft.operators.frames import pivot_wide
 from bureaucraft.plans.contracts import read_union
 from bureaucraft.session import materialize
@@ -26,9 +29,9 @@ GROUP = ["run_date", "startApplyDateTime", "disbursementDateTime", "digitalLoanA
 HISTORY_TYPES = ("Installments", "CreditCards", "NonInstallments", "Utilities")
 
 
-def _clean(c: Column) -> Column:
+def _column_name(category: str) -> str:
     """Whitespace, dots, commas and brackets go; '/' and '-' become '_'."""
-    return F.translate(F.regexp_replace(c, r"[\s.,()]+", ""), "/-", "__")
+    return sanitize_name(re.sub(r"[.,()]", "", category))
 
 
 def category_names(count_null_history: bool = False) -> Column:
@@ -37,15 +40,15 @@ def category_names(count_null_history: bool = False) -> Column:
     history = F.when(h.isin(*HISTORY_TYPES), h)
     other = (h.isNull() | ~h.isin(*HISTORY_TYPES)) if count_null_history else ~h.isin(*HISTORY_TYPES)
     history = history.when(other, F.lit("Null"))
-    phase = F.col("ContractPhaseDesc")
+    phase = F.trim("ContractPhaseDesc")
     names = [
         F.concat(F.lit("ContractHistoryType_"), history),
-        F.concat(history, F.lit("_"), _clean(phase)),
-        F.concat(F.lit("ContractPhaseDesc_"), _clean(phase)),
-        F.concat(F.lit("ContractStatusDesc_"), _clean(F.coalesce(F.col("ContractStatusDesc"), F.lit("NA")))),
-        F.concat(F.lit("ContractTypeDesc_"), _clean(F.coalesce(F.col("ContractTypeDesc"), F.lit("NA")))),
-        F.concat(F.lit("RoleDesc_"), _clean(F.coalesce(F.col("RoleDesc"), F.lit("NA")))),
-        F.concat(F.lit("CreditPurposeDesc_"), _clean(F.coalesce(F.col("CreditPurposeDesc"), F.lit("NA")))),
+        F.concat(history, F.lit("_"), phase),
+        F.concat(F.lit("ContractPhaseDesc_"), phase),
+        F.concat(F.lit("ContractStatusDesc_"), F.coalesce(F.trim("ContractStatusDesc"), F.lit("NA"))),
+        F.concat(F.lit("ContractTypeDesc_"), F.coalesce(F.trim("ContractTypeDesc"), F.lit("NA"))),
+        F.concat(F.lit("RoleDesc_"), F.coalesce(F.trim("RoleDesc"), F.lit("NA"))),
+        F.concat(F.lit("CreditPurposeDesc_"), F.coalesce(F.trim("CreditPurposeDesc"), F.lit("NA"))),
     ]
     return F.array_compact(F.array(*names))
 
@@ -67,7 +70,7 @@ def application_contract_profile(union: DataFrame, loans: DataFrame, count_null_
                .select(*GROUP, "CBContractCode", F.explode(category_names(count_null_history)).alias("category"))
                .distinct())
     counts = triples.groupBy(*GROUP, "category").agg(F.count(F.lit(1)).alias("n"))
-    wide = pivot_wide(counts, GROUP, "category", "n")
+    wide = pivot_wide(counts, GROUP, "category", "n", clean=_column_name)
     renamed = wide.select(*[F.col(k).alias(f"__k_{k}") for k in GROUP],
                           *[F.col(f"`{c}`") for c in wide.columns if c not in GROUP])
     null_safe = [totals[k].eqNullSafe(renamed[f"__k_{k}"]) for k in GROUP]

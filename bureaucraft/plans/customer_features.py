@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bureaucraft.config import DEFAULT_CONFIG, DatasetConfig
-from bureaucraft.functions import parse_iso_date, parse_whole
+from bureaucraft.functions import parse_iso_date, parse_whole, sanitize_name
 from bureaucraft.operators.binning import (
     EQUAL_WIDTH_LABELS, equal_width_index, equal_width_label, fixed_bin, fixed_bin_sql,
 )
@@ -58,15 +58,9 @@ def credit_limits(granted: DataFrame) -> DataFrame:
                                              F.max(limit).alias("maxcreditlimit"))
 
 
-def _name_expr(prefix: str, value: Column) -> Column:
-    """``{prefix}_{value}`` with whitespace removed and '/' and '-' turned into '_'."""
-    cleaned = F.translate(F.regexp_replace(value, r"\s+", ""), "/-", "__")
-    return F.concat(F.lit(prefix + "_"), cleaned)
-
-
 def category_counts(granted: DataFrame, categories=MATRIX_CATEGORIES) -> DataFrame:
     """Long form: (customerId text, feature name, rows) for each category value."""
-    arr = F.array(*[_name_expr(c, F.coalesce(F.col(c), F.lit("NA"))) for c in categories])
+    arr = F.array(*[F.concat(F.lit(f"{c}_"), F.coalesce(F.trim(c), F.lit("NA"))) for c in categories])
     return (granted.select("customerId", F.explode(arr).alias("feature"))
             .groupBy("customerId", "feature").agg(F.count(F.lit(1)).alias("n")))
 
@@ -83,7 +77,7 @@ def customer_count_matrix(target: DataFrame, granted: DataFrame, cfg: DatasetCon
     g = g.join(ids, "__cid", "left_semi").drop("customerId").withColumnRenamed("__cid", "customerId")
     counts = contract_counts(g, cfg)
     limits = credit_limits(g)
-    pivoted = pivot_wide(category_counts(g), ["customerId"], "feature", "n")
+    pivoted = pivot_wide(category_counts(g), ["customerId"], "feature", "n", clean=sanitize_name)
     out = (target.join(counts, "customerId", "left").join(limits, "customerId", "left")
            .join(pivoted, "customerId", "left"))
     feature_cols = [c for c in out.columns if c not in target.columns]
