@@ -1,24 +1,27 @@
-"""Language-model scores from a hashed maximum-entropy model.
+"""Language-model scores from a maximum-entropy model.
 
 A word's probability is factored: the probability of its class given the words
 before it, times its share of the class.  The first factor is a softmax over
-hashed features of the context: the previous word, the one before that, and both
+features of the context: the previous word, the one before that, and both
 together.  Frequent words form classes of equal mass by frequency; the others are
 dealt to classes by their hash.
 
-Word counts come from all training texts by grouped aggregation.  The softmax is
-trained by gradient steps inside the tasks; their weights are averaged over the
-tokens seen, and the next round of documents goes on from there.
+Every context of the training texts has weights of its own, so the model grows
+with them.  The weights are those of one generalised iterative scaling step from
+the class frequencies, which needs only the counts of the classes that follow each
+context.  These counts are a table partitioned by context.  Texts are scored in
+chunks; each chunk fetches the rows of its own contexts, and no task holds the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +32,9 @@ from bureaucraft.sources import read_table
 FREQUENT = 1 << 16  # words whose counts every task holds
 COMMON_CLASSES, RARE_CLASSES = 24, 8
 CLASSES = COMMON_CLASSES + RARE_CLASSES
-FEATURES = 1 << 13
-ROUNDS = 2
-STEP = 1 << 15  # tokens per gradient step and scoring batch
-RATE, DAMPING = 0.7, 8.0
+STEP = 1 << 15  # tokens per scoring batch
+CHUNK_CHARS = 1 << 20  # of text that fetches its contexts together
+DAMPING = 2.0  # tokens that the class frequencies count for in each context
 END = np.uint64(0xE0D0F7E875A3C21B)  # closes every text, and counts as a token
 
 
@@ -75,23 +77,14 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words[order], sizes[order], classes[order], class_size + 1)
 
 
-def _features(texts: list[np.ndarray]) -> np.ndarray:
-    """(3, tokens) hashed context features of the concatenated texts; a text starts without context."""
+def _contexts(texts: list[np.ndarray]) -> np.ndarray:
+    """(3, tokens) hashed contexts of the concatenated texts, with room for a class in the low bits; a text starts without context."""
     before = np.concatenate([np.concatenate((np.zeros(2, np.uint64), t[:-1])) for t in texts])
     starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
     at = np.delete(np.arange(len(before)), starts)
     one, two = before[at], before[at - 1]
     hashed = np.stack([mix(one + np.uint64(1)), mix(two + np.uint64(2)), mix(one * np.uint64(3) + mix(two))])
-    return (hashed & np.uint64(FEATURES - 1)).astype(np.intp)
-
-
-def _class_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Class probabilities given the context, one row per token."""
-    logits = weights[features[0]] + weights[features[1]] + weights[features[2]]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
+    return hashed & ~np.uint64(CLASSES - 1)
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[tuple]]]:
@@ -110,16 +103,17 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray
         yield texts, others
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallied(batches: Iterator[pa.RecordBatch], keys: Callable[[list[np.ndarray]], np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
+    """How often each key of the texts occurs, in parts that fit a task."""
     waiting, size = [], 0
 
     def counted() -> pa.RecordBatch:
-        words, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
+        found, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=[name, "n"])
 
     for texts, _ in _groups(batches):
-        waiting += texts
-        size += sum(map(len, texts))
+        waiting.append(keys(texts))
+        size += len(waiting[-1])
         if size >= 128 * STEP:
             yield counted()
             waiting, size = [], 0
@@ -127,54 +121,93 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _train(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    weights, seen = weights.copy(), 0
-    for texts, _ in _groups(batches):
-        features, (_, classes) = _features(texts), vocabulary.look_up(np.concatenate(texts))
-        for at in range(0, len(classes), STEP):
-            part, truth = features[:, at:at + STEP], classes[at:at + STEP]
-            error = _class_odds(weights, part)
-            error[np.arange(len(truth)), truth] -= 1
-            flat = part.ravel()
-            damped = RATE / (np.bincount(flat, minlength=FEATURES) + DAMPING)
-            for k in range(CLASSES):
-                weights[:, k] -= damped * np.bincount(flat, np.tile(error[:, k], 3), FEATURES)
-        seen += len(classes)
-    if seen:
-        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([seen], pa.int64())], names=["weights", "seen"])
-
-
-def train_weights(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Softmax weights after one pass over all documents, in ROUNDS parts with averaging between them."""
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    for part in range(ROUNDS):
-        own = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part).select("text")
-        learned = own.mapInArrow(partial(_train, vocabulary=vocabulary, weights=weights), "weights binary, seen bigint").rdd
-        total, seen = learned.treeAggregate(
-            (0.0, 0), lambda sums, r: (sums[0] + np.frombuffer(r["weights"], np.float32) * float(r["seen"]), sums[1] + r["seen"]),
-            lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        if seen:
-            weights = (total / seen).astype(np.float32).reshape(FEATURES, CLASSES)
-    return weights
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _tallied(batches, np.concatenate, "word")
+
+
+def _count_followers(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    return _tallied(batches, lambda texts: (_contexts(texts) | vocabulary.look_up(np.concatenate(texts))[1].astype(np.uint64)).ravel(), "follower")
+
+
+def context_table(training: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per distinct context: its hash, and count * CLASSES + class for each class that follows it."""
+    followers = training.mapInArrow(partial(_count_followers, vocabulary=vocabulary), "follower bigint, n bigint")
+    # Dealt by context once, for both groupings and the join with the chunks.
+    return (followers.withColumn("context", F.col("follower").bitwiseAND(-CLASSES)).repartition("context")
+            .groupBy("context", "follower").agg(F.sum("n").alias("n"))
+            .groupBy("context").agg(F.collect_list(F.col("n") * CLASSES + F.col("follower").bitwiseAND(CLASSES - 1)).alias("followers")))
+
+
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the chunk of each text, named by the chunk's first row."""
+    chunk, size = None, 0
+    for batch in batches:
+        chunks = []
+        for row, chars in zip(batch.column("row").to_pylist(), pc.binary_length(batch.column("text")).to_pylist()):
+            if chunk is None or size >= CHUNK_CHARS:
+                chunk, size = row, 0
+            chunks.append(chunk)
+            size += chars or 0
+        yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), *batch.columns], names=["chunk", *batch.schema.names])
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct contexts of each chunk; a chunk's rows follow each other."""
+    chunk, waiting = None, []
+
+    def distinct() -> pa.RecordBatch:
+        found = np.unique(np.concatenate(waiting)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), chunk, np.int64)), pa.array(found)], names=["chunk", "context"])
+
+    for batch in batches:
+        for own, text in zip(batch.column("chunk").to_pylist(), batch.column("text")):
+            if own != chunk and waiting:
+                yield distinct()
+                waiting = []
+            chunk = own
+            waiting.append(np.unique(_contexts([tokens(text.as_py())])))
+    if waiting:
+        yield distinct()
+
+
+def _context_weights(followers: pa.ChunkedArray, shares: np.ndarray) -> np.ndarray:
+    """Softmax weights of each context by class, and a last row of zeros for contexts that training did not see."""
+    counts = np.zeros((len(followers) + 1, CLASSES), np.float32)
+    if len(followers):
+        lists = followers.combine_chunks()
+        packed = lists.flatten().to_numpy(zero_copy_only=False)
+        counts[np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False)), packed % CLASSES] = packed // CLASSES
+    seen = counts.sum(axis=1, keepdims=True)
+    # Each token has three contexts, so a scaling step takes a third of the log ratio.
+    return np.log((counts / (DAMPING * shares) + 1) / (seen / DAMPING + 1)) / 3
 
 
 SCORE_SCHEMA = "doc_id bigint, held_out boolean, row bigint, word bigint, n bigint, n_tokens bigint, n_known bigint, counted double, context double"
 
 
-def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _score(chunk: pa.Table, fetched: pa.Table, vocabulary: Vocabulary) -> pa.Table:
     """One row per text with what the frequent words add, and one per other word of it, to be joined with its count."""
     names = [c.split()[0] for c in SCORE_SCHEMA.split(", ")]
     log_size = np.log10(vocabulary.class_size)
-    for texts, keys in _groups(batches):
+    shares = (vocabulary.class_size / vocabulary.class_size.sum()).astype(np.float32)
+    fetched = fetched.sort_by("context")
+    known_contexts = fetched.column("context").to_numpy()
+    weights = _context_weights(fetched.column("followers"), shares)
+    scored = []
+    for texts, keys in _groups(chunk.drop_columns(["chunk"]).to_batches()):
         found = np.concatenate(texts)
         lengths = np.array([len(t) for t in texts])
         starts = np.cumsum(lengths) - lengths
         rows = np.array([k[0] for k in keys], np.int64)
-        features, (counts, classes) = _features(texts), vocabulary.look_up(found)
+        contexts, (counts, classes) = _contexts(texts).view(np.int64), vocabulary.look_up(found)
         context = np.empty(len(found))
         for at in range(0, len(found), STEP):
-            truth = classes[at:at + STEP]
-            context[at:at + STEP] = np.log10(_class_odds(weights, features[:, at:at + STEP])[np.arange(len(truth)), truth] + 1e-30)
+            truth, part = classes[at:at + STEP], contexts[:, at:at + STEP]
+            places = np.searchsorted(known_contexts, part)
+            if len(known_contexts):
+                places[known_contexts[np.minimum(places, len(known_contexts) - 1)] != part] = len(known_contexts)
+            odds = np.exp(weights[places[0]] + weights[places[1]] + weights[places[2]]) * shares
+            context[at:at + STEP] = np.log10(odds[np.arange(len(truth)), truth] / odds.sum(axis=1) + 1e-30)
         context -= log_size[classes]
         known = counts > 0
         whole = [pa.array([k[1] for k in keys], pa.int64()), pa.array([k[2] for k in keys], pa.bool_()), rows, mix(rows.view(np.uint64)).view(np.int64), np.zeros_like(rows), lengths, np.add.reduceat(known.astype(np.int64), starts),
@@ -187,7 +220,8 @@ def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: n
         n = np.diff(np.append(first, len(word)))
         none = np.zeros(len(first), np.int64)
         single = [pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.bool_()), rows[owner[first]], word[first].view(np.int64), n, none, none, none.astype(float), none.astype(float)]
-        yield pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(a), pa.array(b)]) for a, b in zip(whole, single)], names=names)
+        scored.append(pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(a), pa.array(b)]) for a, b in zip(whole, single)], names=names))
+    return pa.Table.from_batches(scored)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -202,10 +236,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts = stored(training.mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     vocabulary = build_vocabulary(counts)
-    weights = train_weights(training, vocabulary)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    parts = numbered.mapInArrow(partial(_score, vocabulary=vocabulary, weights=weights), SCORE_SCHEMA)
+    chunks = stored(numbered.mapInArrow(_chunked, "chunk bigint, row bigint, doc_id bigint, held_out boolean, text string"), "chunks")
+    wanted = chunks.select("chunk", "text").mapInArrow(_wanted, "chunk bigint, context bigint")
+    fetched = wanted.join(context_table(training, vocabulary), "context").select("chunk", "context", "followers")
+    score = partial(_score, vocabulary=vocabulary)
+    parts = chunks.groupBy("chunk").cogroup(fetched.groupBy("chunk")).applyInArrow(lambda chunk, found: score(chunk, found), SCORE_SCHEMA)
     seen = F.coalesce(F.col("seen"), F.lit(0))
     joined = parts.join(counts.select("word", F.col("n").alias("seen")), "word", "left")
     log_count = F.col("n") * F.log10(seen + 1)

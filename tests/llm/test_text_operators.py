@@ -200,6 +200,16 @@ def test_context_improves_held_out_scores(spark):
     assert model > 0.8 * base
 
 
+def test_each_of_many_contexts_keeps_its_evidence(spark):
+    rng = random.Random(4)
+    order = rng.sample(range(30000), 30000)
+    starts = [rng.randrange(30000) for _ in range(900)]
+    rows = [(i, " ".join(f"w{order[(at + k) % 30000]}" for k in range(300)), i % 7 == 0) for i, at in enumerate(starts)]
+    scores = maxent_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out")
+    model, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
+    assert model > 0.8 * base
+
+
 def test_languages_follow_text_then_markup(spark):
     texts = spark.createDataFrame([("the cat and the dog with that", "en")] * 20 + [("der Hund und die Katze nicht mit", "de")] * 20
                                   + [("unknown", None)], "text string, lang string")
