@@ -24,7 +24,6 @@ from bureaucraft.llm.url_rules import url_parts
 from bureaucraft.sources import read_table
 
 BUCKETS = 1 << 12
-MIN_SHARE = 0.01  # of the training text; so there are 100 languages at most
 STRENGTH = 5.0  # pages that a broader group counts for in a prior
 UNKNOWN = "und"  # the only language of a model without labelled text
 TEMPER = 1 / 3  # neighbouring trigrams share two of three characters
@@ -72,16 +71,17 @@ def _counted(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
 def fit_text_model(docs: DataFrame) -> dict[str, np.ndarray]:
     """Log probabilities of the trigram buckets by language, from rows of ``text`` and ``lang``.
 
+    Every labelled language is kept; one more of each trigram smooths those with little text.
     Null and blank labels are left out.  Without any labelled text every page is of UNKNOWN language.
     """
     counts = stored(docs.where("trim(lang) != ''").select("lang", "text").mapInArrow(_count, "lang string, bucket bigint, n bigint")
                     .groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "trigrams")
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    common = [r["lang"] for r in sizes.where(F.col("size") >= MIN_SHARE * total).collect()]
-    model = {lang: np.ones(BUCKETS) for lang in sorted(common) or [UNKNOWN]}
-    for lang, bucket, n in counts.where(F.col("lang").isin(common)).collect():
-        model[lang][bucket] += n
+    found = counts.toArrow()
+    langs = found.column("lang").combine_chunks().dictionary_encode()
+    names = langs.dictionary.to_pylist()
+    seen = np.ones((len(names), BUCKETS))
+    seen[langs.indices.to_numpy(), found.column("bucket").to_numpy()] += found.column("n").to_numpy()
+    model = dict(sorted(zip(names, seen))) or {UNKNOWN: np.ones(BUCKETS)}
     return {lang: np.log(x / x.sum()) for lang, x in model.items()}
 
 
@@ -118,30 +118,30 @@ def identify_languages(pages: DataFrame, model: dict[str, np.ndarray]) -> DataFr
             .withColumn("__said", F.when(F.col("declared").isin(langs), F.col("declared")).otherwise("")))
     read = stored(read, "page_languages")
 
-    counts = [F.sum((F.col("text_lang") == lang).cast("double")).alias(f"n{i}") for i, lang in enumerate(langs)]
-    by_host = read.groupBy("suffix", "host").agg(*counts)
-    total = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(langs))]
-    everywhere = by_host.agg(*total).first()
-    pages_seen = sum(x or 0 for x in everywhere)
-    base = F.array(*[F.lit(((x or 0) + 1) / (pages_seen + len(langs))) for x in everywhere])
-    own = F.array(*[F.col(f"n{i}") for i in range(len(langs))])
+    agreement = {(r["__said"], r["text_lang"]): r["count"] for r in read.groupBy("__said", "text_lang").count().collect()}
+    by_lang = dict.fromkeys(langs, 0)
+    for (_, lang), n in agreement.items():
+        by_lang[lang] += n
+    base = F.array(*[F.lit((n + 1) / (sum(by_lang.values()) + len(langs))) for n in by_lang.values()])
+    by_host = read.groupBy("suffix", "host", "text_lang").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    found = F.map_from_entries(F.collect_list(F.struct("text_lang", "n"))).alias("found")
+    own = F.transform(names, lambda lang: F.coalesce(F.try_element_at("found", lang), F.lit(0.0)))
 
     def smoothed(counts: Column, broader: Column) -> Column:
         size = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
         return F.zip_with(counts, broader, lambda n, b: (n + STRENGTH * b) / (size + STRENGTH))
 
-    by_suffix = by_host.groupBy("suffix").agg(*total).select("suffix", smoothed(own, base).alias("broader"))
-    priors = by_host.join(by_suffix, "suffix").select("host", smoothed(own, F.col("broader")).alias("prior"))
+    by_suffix = (by_host.groupBy("suffix", "text_lang").agg(F.sum("n").alias("n")).groupBy("suffix").agg(found)
+                 .select("suffix", smoothed(own, base).alias("broader")))
+    priors = by_host.groupBy("suffix", "host").agg(found).join(by_suffix, "suffix").select("host", smoothed(own, F.col("broader")).alias("prior"))
 
-    agreement = {(r["__said"], r["text_lang"]): r["count"] for r in read.groupBy("__said", "text_lang").count().collect()}
     said = ["", *langs]
-    by_lang = {lang: sum(agreement.get((s, lang), 0) for s in said) for lang in langs}
-    declared = F.create_map(*[x for s in said for x in (F.lit(s), F.array(*[
-        F.lit(float(np.log((agreement.get((s, lang), 0) + 1) / (by_lang[lang] + len(said))))) for lang in langs]))])
+    declared = pages.sparkSession.createDataFrame(
+        [(s, [float(np.log((agreement.get((s, lang), 0) + 1) / (by_lang[lang] + len(said)))) for lang in langs]) for s in said],
+        "__said string, __declared array<double>")
 
-    scores = F.zip_with(F.zip_with("likelihoods", "prior", lambda t, p: t + F.log(p)), F.element_at(declared, F.col("__said")),
-                        lambda a, b: a + b)
-    fused = read.join(priors, "host").withColumn("__scores", scores)
+    scores = F.zip_with(F.zip_with("likelihoods", "prior", lambda t, p: t + F.log(p)), "__declared", lambda a, b: a + b)
+    fused = read.join(priors, "host").join(F.broadcast(declared), "__said").withColumn("__scores", scores)
     weight = F.aggregate("__scores", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("__scores")))
     return fused.select("page_id", best(F.col("__scores")).alias("lang"), (1 / weight).alias("probability"),
                         "text_lang", "declared", "host", "suffix")

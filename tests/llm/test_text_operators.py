@@ -221,6 +221,14 @@ def test_languages_follow_text_then_markup(spark):
     assert language_id.page_text("<script>a</script>x&amp;<!-- b -->y") .split() == ["x&", "y"]
 
 
+def test_a_rare_language_is_recognised(spark):
+    texts = spark.createDataFrame([("the cat and the dog with that " * 20, "en")] * 200 + [("der Hund und die Katze nicht mit", "de")] * 20, "text string, lang string")
+    page = lambda lang, text: f"<html lang='{lang}'><p>{text * 9}</p></html>"
+    pages = [(i, f"http://a{i}.com/", page("en", "the cat and that dog with the hat ")) for i in range(20)] + [(50, "http://b.de/", page("de", "die Katze und der Hund "))]
+    got = language_id.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), language_id.fit_text_model(texts)).collect()
+    assert {r.page_id: r.lang for r in got} == {i: "de" if i == 50 else "en" for i, *_ in pages}
+
+
 def test_languages_without_labelled_text(spark):
     texts = spark.createDataFrame([("the cat and the dog", ""), ("", "en"), (None, "de"), ("some text", None)], "text string, lang string")
     pages = spark.createDataFrame([(1, "http://a.com", "<p>text</p>"), (2, None, None)], "page_id long, url string, html string")
