@@ -35,8 +35,7 @@ MANTISSA_BITS = 10
 ACCIDENTAL = 1 / (3 << MANTISSA_BITS)
 # Estimates have a standard deviation of 0.043 for short texts, less for long ones: links at 0.75 lie 3.5 above this.
 MIN_ESTIMATE = 0.6
-# The same from one bit per register, where half of all unequal registers agree: 32 bits differ at 0.75, 7 more or less.
-MAX_DIFFERING_BITS = 54
+PARITIES = 1024  # bits that tell whether an even or odd number of a set's shingles falls on them
 COUNTERS = 1 << 17  # of shingles, when rare ones are told from frequent ones
 HUBS = 3  # central members that each member is compared with before the rest is settled across components
 
@@ -187,7 +186,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     star = _pairs_with_hubs(members)
     links = stored(_confirmed(star, sketches, texts), "links")
     labels = connected_components(links)
-    across = stored(_confirmed(_pairs_across(members, labels, sketches, texts), sketches, texts), "links")
+    across = stored(_confirmed(_pairs_across(members, labels, texts), sketches, texts), "links")
     if not across.isEmpty():
         labels = connected_components(links.union(across))
 
@@ -222,14 +221,16 @@ def _between_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(mixed.select("key", "main"), "key")
 
 
-def _pairs_across(members: DataFrame, labels: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+def _pairs_across(members: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of members in different components that may still be linked.
 
     Texts around a common passage share buckets in large numbers without being
     alike.  But two sets of the wanted similarity always share one of their rarest
     shingles: among each set's quarter that comes first in an order from rare to
     frequent, one is common, and enough shingles must follow the first such one in
-    both.  Pairs are formed on these.  One side leaves out the
+    both.  Pairs are formed on these.  Each shingle that only one of two sets has
+    flips one parity bit, so sets with more differing bits than a link may have
+    differing shingles are never linked, and are not paired.  One side leaves out the
     shingle's largest component, so a large group of copies is met only by the few
     members that are not yet part of it.
     """
@@ -239,14 +240,14 @@ def _pairs_across(members: DataFrame, labels: DataFrame, sketches: DataFrame, te
         np.zeros(COUNTERS, np.int64), lambda total, r: total + np.frombuffer(r["counts"], np.int64), np.add)
     rare = stored(unsettled.mapInArrow(partial(_rare_shingles, counts=counts), "key bigint, node bigint, room bigint, size bigint"), "rare_shingles")
     open_rows = stored(_between_components(rare, labels), "rare_shingles")
-    bits = sketches.join(open_rows.select("node").distinct(), "node", "left_semi").mapInArrow(_low_bits, "node bigint, bits array<bigint>")
+    bits = unsettled.join(open_rows.select("node").distinct(), "node", "left_semi").mapInArrow(_parity_bits, "node bigint, bits array<bigint>")
     open_rows = open_rows.join(bits, "node")
     a = open_rows.where("component != main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "bits", "room", "size")])
-    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_a")[i])) for i in range(REGISTERS // 64)), F.lit(0))
+    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_a")[i])) for i in range(PARITIES // 64)), F.lit(0))
     common = F.least("room", "room_a")  # at most, if this is the first shingle that they share
     pairs = a.join(open_rows, (a.key == open_rows.key) & (F.col("component") != F.col("component_a"))
                    & (100 * common >= MIN_SIMILARITY * (F.col("size") + F.col("size_a") - common))
-                   & (differing <= MAX_DIFFERING_BITS))
+                   & ((100 + MIN_SIMILARITY) * differing <= (100 - MIN_SIMILARITY) * (F.col("size") + F.col("size_a"))))
     return pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
 
 
@@ -284,12 +285,16 @@ def _rare_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Ite
                                              names=["key", "node", "room", "size"])
 
 
-def _low_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """PARITIES bits in 64-bit words; two sets differ in no more bits than shingles."""
+    places = (shingles & np.uint64(PARITIES - 1)).astype(np.intp)
+    return np.packbits(np.bincount(places, minlength=PARITIES) % 2 == 1).view(np.int64)
+
+
+def _parity_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.num_rows:
-            packed = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            bits = np.packbits((packed & 1).astype(bool), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(list(bits), pa.list_(pa.int64()))], names=["node", "bits"])
+        bits = [parity_bits(shingle_set(text.as_py())) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bits, pa.list_(pa.int64()))], names=["node", "bits"])
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -82,6 +82,16 @@ def test_registers_estimate_similarity():
     assert abs(near_duplicates.estimated_similarity(*registers) - 0.75) < 0.12
 
 
+def test_short_linked_texts_are_paired_across_components(spark):
+    # Sets of 3 and 4 shingles with 3 in common; texts of a group share no words with other groups.
+    rows = [(2 * g + more, " ".join(f"g{g}w{i}" for i in range(7 + more))) for g in range(400) for more in (0, 1)]
+    texts = spark.createDataFrame(rows, "node long, text string")
+    members = texts.select(F.expr("node div 2").alias("bucket"), "node")
+    labels = spark.createDataFrame([], "node long, component long")
+    pairs = near_duplicates._pairs_across(members, labels, texts).collect()
+    assert {(r.a, r.b) for r in pairs} == {(2 * g, 2 * g + 1) for g in range(400)}
+
+
 def test_quality_statistics_and_verdicts(spark):
     run = "a b c d e f g h"
     rows = [(1, f"{run} x {run}\n#| \n#| "), (2, None), (3, " ".join(f"word{i}" for i in range(30)))]
