@@ -23,7 +23,7 @@ from bureaucraft.llm.rows import hash_bucket, running_total
 from bureaucraft.sources import read_table
 
 FRAME_SLOTS = 4096
-MAX_STREAMS = 256
+SLOTS_PER_SOURCE = 16  # on average at least, so the frame grows with many sources
 BLOCK_CHARS = 1 << 16
 FLATTENING = 0.5
 
@@ -56,17 +56,14 @@ def frame_schedule(shares: Sequence[int]) -> list[tuple[int, int]]:
 
 
 def _stream_table(docs: DataFrame, weights: Mapping[str, float] | None) -> list[tuple[str | None, bool, float]]:
-    """(source, whether it stands for all unlisted sources, weight): at most MAX_STREAMS + 1 rows.
+    """(source, whether it stands for all unlisted sources, weight) of each stream.
 
-    Without given weights the largest sources get their size to the power FLATTENING, and all others share one stream.
+    Without given weights every source gets its size to the power FLATTENING.
     """
     if weights is not None:
         return [(s, s is None, float(w)) for s, w in weights.items() if w > 0]
     sizes = docs.groupBy("__source").agg(F.sum("__size").alias("size"))
-    top = sizes.orderBy(F.desc("size"), F.asc("__source")).limit(MAX_STREAMS).collect()
-    rest = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(r["size"] for r in top)
-    streams = [(r["__source"], False, r["size"] ** FLATTENING) for r in top]
-    return streams + ([(None, True, rest ** FLATTENING)] if rest > 0 else [])
+    return [(r["__source"], False, r["size"] ** FLATTENING) for r in sizes.orderBy(F.desc("size"), F.asc("__source")).collect()]
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source: str = "source",
@@ -76,28 +73,31 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     ``weights`` maps sources to target weights; its key None stands for all
     sources that it does not list, and these come last of all if it is missing.
     A null source is mixed as the empty one.  Null and empty texts count as one
-    character.  Rows of a source are ordered by a hash of their content.
+    character.  Rows of a source are ordered by a hash of their content.  The
+    frame has ``slots`` slots, or more if there are many sources.
     """
     sized = (docs.withColumn("__source", F.coalesce(F.col(source).cast("string"), F.lit("")))
              .withColumn("__size", F.char_length(F.coalesce(text, F.lit(""))).cast("bigint") + 1))
     streams = _stream_table(sized, weights)
+    slots = max(slots, SLOTS_PER_SOURCE * len(streams))
     shares = whole_shares([w for *_, w in streams], slots) if streams else []
     spark = docs.sparkSession
-    named = spark.createDataFrame([(s, i) for i, (s, other, _) in enumerate(streams) if not other], "__source string, __listed int")
+    named = spark.createDataFrame([(s, i, shares[i]) for i, (s, other, _) in enumerate(streams) if not other],
+                                  "__source string, __listed int, __own long")
     other = next((i for i, (_, is_other, _) in enumerate(streams) if is_other), len(streams))
     frame = spark.createDataFrame(
         [(i, j, slot, shares[i], shares[i] / slots, streams[i][0]) for slot, (i, j) in enumerate(frame_schedule(shares))],
         "__stream int, __turn long, __at long, __share long, weight double, stream string")
-    share = F.element_at(F.array(*[F.lit(a) for a in [*shares, 1]]), F.col("__stream") + 1)
 
-    # Both joined tables are bounded: one row per stream, and one per slot of the frame.
+    # Both joined tables follow the number of sources, not of documents: one row per stream, and one per slot of the frame.
     rows = (sized.join(F.broadcast(named), "__source", "left")
             .withColumn("__stream", F.coalesce("__listed", F.lit(other)))
+            .withColumn("__own", F.coalesce("__own", F.lit([*shares, 1][other])))
             .withColumn("__hash", F.xxhash64(F.lit(17), *[F.col(f"`{c}`") for c in docs.columns if c in ("doc_id", text)]))
             .withColumn("__bucket", hash_bucket(F.col("__hash"))))
     rows = running_total(rows, ["__stream"], "__bucket", ["__hash"], F.col("__size"), "__before")
     rows = (rows.withColumn("block", F.floor(F.col("__before") / block_chars))
-            .withColumn("__turn", F.col("block") % share)
+            .withColumn("__turn", F.col("block") % F.col("__own"))
             .join(F.broadcast(frame), ["__stream", "__turn"], "left")
             .withColumn("slot", F.coalesce(F.floor(F.col("block") / F.col("__share")) * slots + F.col("__at"), F.lit((1 << 62)) + F.col("block"))))
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns], "stream", "weight", "block", "slot",

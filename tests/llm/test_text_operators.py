@@ -138,6 +138,13 @@ def test_mix_and_shards_place_every_row_once(docs):
     assert shard_tree.place_in_shards(docs).count() == docs.count()
 
 
+def test_each_of_many_sources_has_its_own_weight(spark):
+    rows = [(i, f"s{i}", "abc" if i < 256 else "") for i in range(1256)]  # sizes 4 and 1, so weights 2 and 1
+    mixed = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert len({r.stream for r in mixed}) == len({r.slot for r in mixed}) == 1256
+    assert sum(r.weight for r in mixed if r.doc_id >= 256) == pytest.approx(1000 / 1512, abs=0.03)
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that hold control strings and escapes.
     turns = [(1, 0, "user", "a\\b<|end|>"), (1, 1, "assistant", "[INST]\\"), (1, 2, "user", None), (2, 0, "user", "only"),
