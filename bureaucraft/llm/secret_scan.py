@@ -1,7 +1,7 @@
 """Secrets in texts: patterns, and a character network for what they miss.
 
 Patterns find assigned secrets, access keys and long hexadecimal strings.  Every
-other long token with a digit is a candidate: a small convolutional network reads
+other token of eight or more characters is a candidate: a small convolutional network reads
 it with its surrounding text and estimates whether it is a secret.
 
 The network learns from labelled findings.  On findings held back from training,
@@ -12,6 +12,7 @@ wanted share of secrets.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bureaucraft.llm.rows import stored
 from bureaucraft.sources import read_table
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -29,7 +31,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 # Runs are maximal, so asking for the least length at their start drops the same matches as measuring them.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{8,}")
 
 CONTEXT = 24  # characters read on either side
 MAX_FINDINGS = 4000  # labelled findings that a network is fitted on
@@ -123,7 +125,7 @@ def fit_network(windows: Sequence[np.ndarray], labels: Sequence[bool], min_recal
             network.slope -= 0.05 * float((error * logits).mean())
             network.shift -= 0.05 * float(error.mean())
         secret = np.sort(network.probabilities([windows[i] for i in held])[truth[held] == 1])
-        network.threshold = max(0.5, float(secret[int((1 - min_recall) * len(secret))]))
+        network.threshold = float(secret[int((1 - min_recall) * len(secret))])
         return network
     network.threshold = 2.0
     return network
@@ -136,14 +138,16 @@ def labelled_findings(docs: DataFrame, limit: int = MAX_FINDINGS) -> list[tuple[
     network also learns what secrets look like where no name gives them away.
     """
     schema = "text string, start bigint, stop bigint, secret boolean, place bigint"
-    found = docs.select("text").mapInArrow(_findings, schema)
+    found = stored(docs.select("text").mapInArrow(partial(_findings, limit=limit), schema), "findings")
     rows = []
     for secret in (True, False):
         rows += found.where(F.col("secret") == secret).orderBy("place", "text").limit(limit).collect()
     return [(_codes(r["text"], r["start"], r["stop"]), r["secret"]) for r in rows]
 
 
-def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _findings(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The task's first findings by place and text, ``limit`` at most of each label: no others can be among the first of all."""
+    first: dict[bool, list[tuple]] = {True: [], False: []}
     for batch in batches:
         rows = []
         for value in batch.column("text"):
@@ -158,9 +162,11 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((text[start:end], 0, end - start, True, place))
                 else:
                     rows.append((around, start - left, end - left, secret, place))
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
-                                         names=["text", "start", "stop", "secret", "place"])
+        for label, kept in first.items():
+            first[label] = heapq.nsmallest(limit, kept + [r for r in rows if r[3] == label], key=lambda r: (r[4], r[0]))
+    columns = list(zip(*(first[True] + first[False]))) or [[]] * 5
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
+                                     names=["text", "start", "stop", "secret", "place"])
 
 
 def _scan(batches: Iterator[pa.RecordBatch], network: SecretNetwork) -> Iterator[pa.RecordBatch]:

@@ -176,6 +176,19 @@ def test_secret_patterns_and_network():
     assert secret_scan.fit_network(windows[:300], labels[:300]).threshold > 1  # one kind only: never reports
 
 
+def test_unusual_secrets_are_found_too(spark):
+    # Made-up credentials; a fifth of the secrets look like ordinary tokens.
+    assert secret_scan.candidate_spans("hunter2x Correcthorse short") == [(0, 8), (9, 21)]
+    rng = random.Random(6)
+    made = ["".join(rng.choice("0123456789abcdef") for _ in range(32)) for _ in range(240)]
+    plain = [f"chapter.{rng.randrange(10**6)}.page" for _ in range(1260)]
+    windows = [secret_scan._codes(x, 0, len(x)) for x in made + plain]
+    network = secret_scan.fit_network(windows, [True] * 300 + [False] * 1200, passes=5)
+    assert (network.probabilities(windows[:300]) >= network.threshold).mean() > 0.9
+    docs = spark.createDataFrame([("token=abcdefgh1 and ordinary words follow",), (None,)], "text string")
+    assert sorted(secret for _, secret in secret_scan.labelled_findings(docs)) == [False, True]
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1", "https://example.com/en/1?x", "https://a.org", "x", None, "http://b.net/es/#t", "http://xcom/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
