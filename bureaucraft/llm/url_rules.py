@@ -3,13 +3,14 @@
 A host rule covers its host and all subdomains, for paths that start with the
 rule's path; the longest fitting rule decides.  Addresses that no host rule fits
 are judged by association rules: FP-growth mines combinations of address tokens
-that come with the label "poor", and those with enough support, confidence and
-lift block.  An inverted index, keyed by each rule's rarest token, finds the mined
+in the pages labelled poor, and those with enough confidence and lift over all
+labelled pages block.  An inverted index, keyed by each rule's rarest token, finds the mined
 rules that an address may hold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -27,10 +28,10 @@ HOST_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-MIN_SUPPORT = 0.005
+MIN_POOR_PAGES = 10  # that a rule rests on, in a table of any size
+SMALL_TABLE_SHARE = 0.005  # of the labelled pages, where that is less
 MIN_CONFIDENCE = 0.6
 MIN_LIFT = 2.0
-POOR = "label:poor"
 
 
 def url_parts(url: str) -> tuple[Column, Column]:
@@ -64,15 +65,25 @@ def url_tokens() -> Column:
 def mined_rules(labelled: DataFrame) -> DataFrame:
     """Token combinations that mark poor pages, from rows of ``tokens`` and ``poor``.
 
-    Returns rule_id, tokens and key, the token by which the index finds the rule.
+    Returns tokens and key, the token by which the index finds the rule.
     """
-    baskets = labelled.select(F.when(F.col("poor"), F.array_append("tokens", F.lit(POOR))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(stored(baskets, "baskets"))
-    rules = (model.associationRules.where((F.element_at("consequent", 1) == POOR) & (F.col("lift") >= MIN_LIFT))
-             .select(F.sort_array("antecedent").alias("tokens"), "confidence"))
-    frequent = model.freqItemsets.where(F.size("items") == 1).select(F.element_at("items", 1).alias("key"), "freq")
-    return (rules.select("tokens", F.explode("tokens").alias("key")).join(frequent, "key")
-            .groupBy("tokens").agg(F.min_by("key", F.struct("freq", "key")).alias("key")))
+    labelled = stored(labelled.select(F.sort_array("tokens").alias("basket"), "poor"), "baskets")
+    pages, poor_pages = labelled.agg(F.count(F.lit(1)), F.count_if("poor")).first()
+    least = max(1, min(MIN_POOR_PAGES, math.ceil(SMALL_TABLE_SHARE * pages)))
+    # Half a page less, so that rounding never asks for one more.
+    support = min(1.0, (least - 0.5) / max(1, poor_pages))
+    mined = FPGrowth(itemsCol="basket", minSupport=support).fit(labelled.where("poor").select("basket")).freqItemsets
+    mined = stored(mined.where(F.col("freq") >= least).select(F.sort_array("items").alias("tokens"), F.col("freq").alias("n_poor")), "token_sets")
+
+    baskets = labelled.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    by_token = baskets.select("basket", "n", F.explode("basket").alias("key"))
+    frequency = by_token.groupBy("key").agg(F.sum("n").alias("freq"))
+    keyed = (mined.select("tokens", "n_poor", F.explode("tokens").alias("key")).join(frequency, "key")
+             .groupBy("tokens", "n_poor").agg(F.min_by("key", F.struct("freq", "key")).alias("key")))
+    seen = (by_token.join(keyed, "key").where(F.size(F.array_except("tokens", "basket")) == 0)
+            .groupBy("tokens", "n_poor", "key").agg(F.sum("n").alias("n")))
+    needed = max(MIN_CONFIDENCE, MIN_LIFT * poor_pages / max(1, pages))
+    return seen.where(F.col("n_poor") >= needed * F.col("n")).select("tokens", "key")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RULES) -> DataFrame:

@@ -206,6 +206,13 @@ def test_mined_url_rules_block(spark):
     assert all((r.verdict == "block") == (r.page_id % 3 == 0) for r in got)
 
 
+def test_a_poor_host_is_blocked_in_a_large_table(spark):
+    urls = [(i, f"http://{'bad-pills' if i < 40 else 'news'}.org/x") for i in range(10000)]
+    labels = spark.createDataFrame([(i, 0 if i < 40 else 1) for i in range(10000)], "page_id long, quality long")
+    got = url_rules.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), labels).where("verdict = 'block'").collect()
+    assert {r.page_id for r in got} == set(range(40))
+
+
 def test_scores_against_counts(spark):
     rows = [(i, "the cat sat on the mat" if i % 2 else "A dog ran", i % 5 == 0) for i in range(40)] + [(90, None, True), (91, "unseen", True)]
     got = maxent_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
