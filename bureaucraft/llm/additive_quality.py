@@ -202,7 +202,7 @@ def labelled_bags(docs: DataFrame, labels: DataFrame, label: str, bags: int = BA
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label).alias("good"), order.alias("order")).orderBy("order").limit(bags * bag_rows))
     chosen = chosen.select("doc_id", "good", F.pmod("order", F.lit(bags)).cast("int").alias("bag"))
-    return docs.join(chosen, "doc_id").select("bag", "good", "text")
+    return docs.join(F.broadcast(chosen), "doc_id").select("bag", "good", "text")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, label: str = "quality") -> DataFrame:
