@@ -132,13 +132,12 @@ SELECT digitalLoanAccountId, crifApplicationId, run_date, CBContractCode, SOURCE
   ContractHistoryType,
   CASE
     WHEN ContractTypeDesc IN (""" + ", ".join("'" + s + "'" for s in rules.CONSUMER_TYPES) + """)
-      OR (ContractTypeDesc IN ('Term Loan', 'Loan Line') AND NOT starts_with(CreditPurposeDesc, 'Small and Medium Enterprise'))
+      OR (ContractTypeDesc IN ('Term Loan', 'Loan Line') AND NOT starts_with(CreditPurposeDesc, 'Small and Medium Enterprise Loans'))
       OR (ContractTypeDesc <> 'Business Loan' AND (starts_with(CreditPurposeDesc, 'Loans to Individual')
           OR CreditPurposeDesc IN ('Microfinance Loans', 'Other Agricultural Credit')))
       OR (ContractTypeDesc = 'Term Loan' AND CreditPurposeDesc IS NULL
           AND (ContractHistoryType = 'Installments' OR ContractHistoryType IS NULL))
-      OR CreditPurposeDesc = 'Agrarian Reform'
-      OR contains(CreditPurposeDesc, 'Housing (Loans to individuals')
+      OR CreditPurposeDesc IN (""" + ", ".join(f"'{p}'" for p in rules.CONSUMER_PURPOSES) + """)
       OR ContractHistoryType = 'CreditCards' THEN 'B2C'
     WHEN ContractTypeDesc IN ('Business Loan', 'Real estate leasing', 'Equipment leasing')
       OR """ + " OR ".join(f"starts_with(CreditPurposeDesc, '{p}')" for p in rules.BUSINESS_PURPOSE_PREFIXES) + """

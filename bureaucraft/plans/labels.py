@@ -53,13 +53,12 @@ def default_labels(delinquency: DataFrame, loans: DataFrame) -> DataFrame:
     """Twelve label measures per ``loanAccountNumber`` of the delinquency table.
 
     Counts sum over every delinquency row of the loan (repeats included).  A
-    volume is the count times the loan's largest disbursed amount: 0 when no
-    row qualifies, NULL when rows qualify but the loan has no amount.  The
-    amount lookup is aggregated to one row per loan before the join.
+    volume is the count times the loan's largest disbursed amount.  A loan without
+    an amount has the volume 0, or NULL if all its rows qualify.  The amount lookup is aggregated to one row per loan before the join.
     """
     conds = horizon_conditions()
     counts = delinquency.groupBy("loanAccountNumber").agg(
-        *[F.sum(F.when(c, 1).otherwise(0)).cast("bigint").alias(n) for n, c in conds.items()]
+        *[F.sum(F.when(c, 1).otherwise(0)).cast("bigint").alias(n) for n, c in conds.items()], F.count(F.lit(1)).alias("__rows")
     )
     amounts = (loans.where(F.col("loanAccountNumber").isNotNull())
                .groupBy("loanAccountNumber").agg(F.max("disbursedloanamount").alias("__amount")))
@@ -67,7 +66,7 @@ def default_labels(delinquency: DataFrame, loans: DataFrame) -> DataFrame:
 
     def vol(count_col: str) -> Column:
         c = F.col(count_col)
-        return F.when(c == 0, F.lit(0)).otherwise(c * F.col("__amount")).cast("decimal(38,2)")
+        return F.when(c == F.col("__rows"), c * F.col("__amount")).otherwise(c * F.coalesce("__amount", F.lit(0))).cast("decimal(38,2)")
 
     return joined.select(
         "loanAccountNumber",
@@ -299,18 +298,19 @@ c AS (
     CAST(sum(CASE WHEN obs_min_inst_def30 >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS obsFSPD30,
     CAST(sum(CASE WHEN obs_min_inst_def30 >= 2 AND min_inst_def30 IN (1, 2) THEN 1 ELSE 0 END) AS BIGINT) AS defFSPD30,
     CAST(sum(CASE WHEN obs_min_inst_def30 >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS obsFSTPD30,
-    CAST(sum(CASE WHEN obs_min_inst_def30 >= 3 AND min_inst_def30 IN (1, 2, 3) THEN 1 ELSE 0 END) AS BIGINT) AS defFSTPD30
+    CAST(sum(CASE WHEN obs_min_inst_def30 >= 3 AND min_inst_def30 IN (1, 2, 3) THEN 1 ELSE 0 END) AS BIGINT) AS defFSTPD30,
+    count(*) AS n
   FROM loan_delinquency GROUP BY 1)
 SELECT c.loanAccountNumber,
   obsFPD30, defFPD30,
-  CAST(CASE WHEN obsFPD30 = 0 THEN 0 ELSE obsFPD30 * a END AS DECIMAL(38, 2)) AS obs_fpd30_vol,
-  CAST(CASE WHEN defFPD30 = 0 THEN 0 ELSE defFPD30 * a END AS DECIMAL(38, 2)) AS def_fpd30_vol,
+  CAST(CASE WHEN obsFPD30 < n THEN obsFPD30 * coalesce(a, 0) ELSE obsFPD30 * a END AS DECIMAL(38, 2)) AS obs_fpd30_vol,
+  CAST(CASE WHEN defFPD30 < n THEN defFPD30 * coalesce(a, 0) ELSE defFPD30 * a END AS DECIMAL(38, 2)) AS def_fpd30_vol,
   obsFSPD30, defFSPD30,
-  CAST(CASE WHEN obsFSPD30 = 0 THEN 0 ELSE obsFSPD30 * a END AS DECIMAL(38, 2)) AS obsFSPD30_vol,
-  CAST(CASE WHEN defFSPD30 = 0 THEN 0 ELSE defFSPD30 * a END AS DECIMAL(38, 2)) AS defFSPD30_vol,
+  CAST(CASE WHEN obsFSPD30 < n THEN obsFSPD30 * coalesce(a, 0) ELSE obsFSPD30 * a END AS DECIMAL(38, 2)) AS obsFSPD30_vol,
+  CAST(CASE WHEN defFSPD30 < n THEN defFSPD30 * coalesce(a, 0) ELSE defFSPD30 * a END AS DECIMAL(38, 2)) AS defFSPD30_vol,
   obsFSTPD30, defFSTPD30,
-  CAST(CASE WHEN obsFSTPD30 = 0 THEN 0 ELSE obsFSTPD30 * a END AS DECIMAL(38, 2)) AS obsFSTPD30_vol,
-  CAST(CASE WHEN defFSTPD30 = 0 THEN 0 ELSE defFSTPD30 * a END AS DECIMAL(38, 2)) AS defFSTPD30_vol
+  CAST(CASE WHEN obsFSTPD30 < n THEN obsFSTPD30 * coalesce(a, 0) ELSE obsFSTPD30 * a END AS DECIMAL(38, 2)) AS obsFSTPD30_vol,
+  CAST(CASE WHEN defFSTPD30 < n THEN defFSTPD30 * coalesce(a, 0) ELSE defFSTPD30 * a END AS DECIMAL(38, 2)) AS defFSTPD30_vol
 FROM c LEFT JOIN amt ON c.loanAccountNumber = amt.loanAccountNumber
 """
 

@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +34,7 @@ from bureaucraft.session import materialize, new_run_folder
 from bureaucraft.sources import read_table
 
 SEED = 123
+PREPARATION, MODEL = "preparation", "trees"  # saved side by side
 HASH_BUCKETS = 4096
 ID_COLUMNS = ("digitalLoanAccountId", "crifApplicationId", "customerId", "run_date")
 # Categorical bureau summary columns used as model features.
@@ -94,33 +95,41 @@ def feature_columns(training: DataFrame) -> tuple[list[str], list[str]]:
     return numeric, categorical
 
 
-def prepare_features(training: DataFrame, split: DataFrame) -> DataFrame:
+def application_features(summary: DataFrame) -> DataFrame:
+    """One row per application, from its latest enquiry: ids, numbers as doubles, and categories."""
+    numeric, categorical = feature_columns(summary)
+    one = one_row_per_key(summary, ["digitalLoanAccountId"], prefer=[F.col("run_date"), F.col("crifApplicationId")], newest=True)
+    return one.select("digitalLoanAccountId", "crifApplicationId", "run_date", *[parse_double(c).alias(c) for c in numeric],
+                      *[F.coalesce(F.col(c), F.lit("NA")).alias(c) for c in categorical])
+
+
+def prepare_features(training: DataFrame, split: DataFrame, save_to: str | None = None) -> DataFrame:
     """Imputation (means) and one-hot encoding fitted on train rows only, applied to all rows.
 
     Returns one row per application: id, split, label and the ``features`` vector.
+    The fitted steps are saved to ``save_to``, which must be a new path.
     """
     numeric, categorical = feature_columns(training)
-    one = one_row_per_key(training, ["digitalLoanAccountId"], prefer=[F.col("run_date")], newest=True)
-    rows = one.select("digitalLoanAccountId", *[parse_double(c).alias(c) for c in numeric],
-                      *[F.coalesce(F.col(c), F.lit("NA")).alias(c) for c in categorical])
-    data = rows.join(split, "digitalLoanAccountId").withColumn(
+    data = application_features(training).join(split, "digitalLoanAccountId").withColumn(
         "label", F.when(F.col("defFSPD30") >= 1, 1.0).otherwise(0.0))
     imputed = [f"{c}_imp" for c in numeric]
     idx = [f"{c}_idx" for c in categorical]
     ohe = [f"{c}_ohe" for c in categorical]
+    # A numeric column that is NULL on every train row has no mean; its gaps become 0.
+    train = data.where(F.col("split") == "train")
+    known = train.agg(*[F.count(c) for c in numeric]).first()
+    with_mean = [c for c, n in zip(numeric, known) if n]
+    zeros = "".join(f", coalesce(`{c}`, 0D) AS `{c}_imp`" for c in numeric if c not in with_mean)
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
+        SQLTransformer(statement=f"SELECT *{zeros} FROM __THIS__"),
+        Imputer(inputCols=with_mean, outputCols=[f"{c}_imp" for c in with_mean], strategy="mean"),
         StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + ohe, outputCol="features", handleInvalid="keep"),
     ])
-    # Numeric columns that are NULL on every train row cannot be imputed; they become 0 first.
-    train = data.where(F.col("split") == "train")
-    all_null = [c for c, n in zip(numeric, train.agg(*[F.count(c) for c in numeric]).first()) if n == 0]
-    if all_null:
-        data = data.fillna(0.0, subset=all_null)
-        train = data.where(F.col("split") == "train")
     model = pipeline.fit(train)
+    if save_to:
+        model.save(save_to)
     return model.transform(data).select("digitalLoanAccountId", "split", "defFSPD30", "label", "features")
 
 
@@ -285,18 +294,24 @@ def _fold_metrics(scored: list[DataFrame], aucs: list[tuple[int, float | None]])
 
 
 def boosted_model_scores(prepared: DataFrame, model_path: str | None = None, seed: int = SEED) -> DataFrame:
-    """GBT fitted on train rows; every test application scored.  The model is saved to ``model_path``."""
+    """GBT fitted on train rows; every test application scored.  The model is saved to ``model_path``, which must be new."""
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
     model = GBTClassifier(maxIter=30, maxDepth=3, seed=seed).fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     p = vector_to_array("probability")[1]
     return model.transform(test).select("digitalLoanAccountId", F.col("defFSPD30").cast("bigint"),
                                         p.alias("probability"),
                                         F.when(p >= 0.5, 1).otherwise(0).cast("bigint").alias("prediction"))
 
 
+def train_default_model(training: DataFrame, split: DataFrame, folder: str) -> DataFrame:
+    """Fits feature preparation and trees on train rows, saves both below ``folder``, and returns the scores of the test rows."""
+    prepared = materialize(prepare_features(training, split, f"{folder}/{PREPARATION}"))
+    return boosted_model_scores(prepared, f"{folder}/{MODEL}")
+
+
 # Jobs ----------------------------------------------------------------------
 
 def read_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,12 +321,12 @@ def read_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled summary rows, an exact seeded 70/30 split and train-fitted features."""
+    """Bureau summary rows of labelled applications, without repeats."""
     return read_training_table(spark, base_dir)
 
 
 def build_stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled summary rows, an exact seeded 70/30 split and train-fitted features."""
+    """An exact, seeded 70/30 split of the labelled applications, stratified by default."""
     return stratified_split(read_training_table(spark, base_dir))
 
 
@@ -321,30 +336,31 @@ def read_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_feature_preparation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled summary rows, an exact seeded 70/30 split and train-fitted features."""
+    """Feature vectors of all labelled applications, fitted on the train rows."""
     return read_prepared(spark, base_dir)
 
 
 def build_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A cross-validated leaderboard and boosted-tree test scores (model saved)."""
+    """A cross-validated leaderboard of classifiers."""
     return compare_models(read_prepared(spark, base_dir))
 
 
 def build_boosted_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A cross-validated leaderboard and boosted-tree test scores (model saved)."""
-    return boosted_model_scores(read_prepared(spark, base_dir), new_run_folder(spark, "boosted_model"))
+    """Default probabilities of the test applications; the model and its feature preparation are saved."""
+    training = read_training_table(spark, base_dir)
+    return train_default_model(training, materialize(stratified_split(training)), new_run_folder(spark, "boosted_model"))
 
 
 def build_classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bureau risk label and score judged against FSPD30."""
+    """Accuracy, recall, precision and agreement of the bureau risk label as a predictor of default."""
     return classification_metrics(bureau_scored(read_training_table(spark, base_dir)))
 
 
 def build_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bureau risk label and score judged against FSPD30."""
+    """The ROC curve of the bureau score as a predictor of default."""
     return roc_curve(bureau_scored(read_training_table(spark, base_dir)))
 
 
 def build_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bureau risk label and score judged against FSPD30."""
+    """Counts of the bureau risk label against default."""
     return confusion_matrix(bureau_scored(read_training_table(spark, base_dir)))

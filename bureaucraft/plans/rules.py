@@ -51,13 +51,21 @@ CONSUMER_TYPES = (
 # Contract types that are business (B2B) credit.
 BUSINESS_TYPES = ("Business Loan", "Real estate leasing", "Equipment leasing")
 
+SMALL_BUSINESS_PREFIX = "Small and Medium Enterprise Loans"
+
+# Credit purposes that mark consumer (B2C) credit, whatever the contract type.
+CONSUMER_PURPOSES = (
+    "Agrarian Reform",
+    "Development Loan Incentives - Socialized Low Cost Housing (Loans to individuals for housing purposes )",
+)
+
 # Credit-purpose prefixes that mark business (B2B) credit.
 BUSINESS_PURPOSE_PREFIXES = (
     "Development Loan Incentives - Cooperatives",
     "Development Loan Incentives - Educational",
     "Loan to Government",
     "Loans to Private Corporation",
-    "Small and Medium Enterprise",
+    SMALL_BUSINESS_PREFIX,
 )
 
 # Contract type -> loan segment; any other type (NULL included) is 'Other Loans'.
@@ -105,12 +113,11 @@ def business_type(ctype: str | Column = "ContractTypeDesc", purpose: str | Colum
     not_business_type = t != "Business Loan"
     consumer = (
         t.isin(*CONSUMER_TYPES)
-        | (t.isin("Term Loan", "Loan Line") & ~u.startswith("Small and Medium Enterprise"))
+        | (t.isin("Term Loan", "Loan Line") & ~u.startswith(SMALL_BUSINESS_PREFIX))
         | (not_business_type & (u.startswith("Loans to Individual")
                                 | u.isin("Microfinance Loans", "Other Agricultural Credit")))
         | ((t == "Term Loan") & u.isNull() & ((h == "Installments") | h.isNull()))
-        | (u == "Agrarian Reform")
-        | u.contains("Housing (Loans to individuals")
+        | u.isin(*CONSUMER_PURPOSES)
         | (h == "CreditCards")
     )
     business = t.isin(*BUSINESS_TYPES)

@@ -7,7 +7,6 @@ from bureaucraft.sources.tables import (
     read_tables,
     read_csv,
     write_csv,
-    checkpoint_stage,
 )
 
-__all__ = ["register_tables", "sql_query", "TABLE_NAMES", "read_table", "read_tables", "read_csv", "write_csv", "checkpoint_stage"]
+__all__ = ["register_tables", "sql_query", "TABLE_NAMES", "read_table", "read_tables", "read_csv", "write_csv"]

@@ -64,12 +64,3 @@ def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
     """Overwrite ``path`` with a headed CSV; one file per partition."""
     df.write.mode("overwrite").option("header", True).option("nullValue", null_value).csv(path)
 
-
-def checkpoint_stage(df: DataFrame, path: str) -> DataFrame:
-    """Materialise a stage as Parquet and continue from the written copy.
-
-    This cuts the lineage: a later failure recomputes from the files, not from
-    the raw inputs.  ``path`` must be on shared storage.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

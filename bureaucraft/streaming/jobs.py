@@ -81,7 +81,7 @@ def latest_contract_state(contracts: DataFrame) -> DataFrame:
 def _run_upsert_stream(agg: DataFrame, out_path: str, checkpoint: str, keep=None,
                        available_now: bool = True) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch if keep is None else batch.where(keep), out_path)
+        upsert(batch if keep is None else batch.where(keep), out_path, batch_id)
 
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))

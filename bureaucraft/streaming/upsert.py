@@ -11,18 +11,35 @@ Old versions stay until the table is written anew elsewhere from ``latest_rows``
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "version"
 
 
-def upsert(batch: DataFrame, path: str) -> None:
-    """Adds the changed rows to the table at ``path``; each key may occur once in the batch."""
-    batch.write.mode("append").parquet(f"{path}/{VERSION}={time.time_ns()}")
+def last_version(spark: SparkSession, path: str) -> int:
+    """The number of the table's latest version; -1 if there is no table."""
+    try:
+        last = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        last = None
+    return -1 if last is None else last
+
+
+def upsert(batch: DataFrame, path: str, version: int | None = None) -> None:
+    """Adds the changed rows to the table at ``path``; each key may occur once in the batch.
+
+    Streams pass the number of the micro-batch as ``version``, so no clock decides
+    which row is newer.  Without it the batch follows the latest version.
+    """
+    if version is None:
+        version = last_version(batch.sparkSession, path) + 1
+    batch.write.mode("append").parquet(f"{path}/{VERSION}={version}")
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
