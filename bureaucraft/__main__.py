@@ -19,6 +19,7 @@ JOB_MODULES = (
     "bureaucraft.plans.enquiry_features", "bureaucraft.plans.history_features", "bureaucraft.plans.profiles",
     "bureaucraft.plans.ingest", "bureaucraft.plans.modelling", "bureaucraft.plans.text_clusters", "bureaucraft.plans.timelines",
     "bureaucraft.plans.stability", "bureaucraft.plans.scoring", "bureaucraft.plans.staged_build",
+    "bureaucraft.plans.validation", "bureaucraft.plans.reconciliation",
     "bureaucraft.streaming.jobs", "bureaucraft.streaming.daily_refresh",
 )
 

@@ -14,6 +14,7 @@ are plain aggregates.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from bureaucraft.functions import parse_double, safe_divide
 from bureaucraft.operators.frames import one_row_per_key
+from bureaucraft.operators.running import running_sums
 from bureaucraft.plans.contracts import read_union
 from bureaucraft.plans.labels import labelled_keys
 from bureaucraft.session import materialize, new_run_folder
@@ -174,29 +176,36 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
                         F.try_divide(F.col("n_rows") * F.lit(100.0), per_actual).alias("pct_of_actual"))
 
 
+def _score_counts(scored: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
+    """Positives and negatives at each distinct score, and at all higher ones (``pos_before``, ``neg_before``)."""
+    per_score = scored.groupBy(*groups, F.col(score).cast("double").alias("threshold")).agg(
+        F.count(F.when(F.col(label) == 1, 1)).alias("pos"), F.count(F.when(F.col(label) == 0, 1)).alias("neg"))
+    return running_sums(per_score.withColumn("falling", -F.col("threshold")), groups, ["falling"], ["pos", "neg"])
+
+
+def _area() -> Column:
+    """The trapezoids between each score and the one above it; tied scores form one edge."""
+    steps = F.sum(F.col("neg").cast("double") * (2 * F.col("pos_before") + F.col("pos")))
+    return F.try_divide(steps, F.lit(2.0) * F.sum("pos") * F.sum("neg")).alias("auc")
+
+
+def area_under_curve(scored: DataFrame, groups: Sequence[str] = (), label: str = "label", score: str = "score") -> DataFrame:
+    """Area under the ROC curve per group, NULL unless the group has both labels."""
+    return _score_counts(scored, groups, label, score).groupBy(*groups).agg(_area())
+
+
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """ROC points per distinct score (falling threshold) plus the origin, with the trapezoid AUC.
 
-    Rows are first reduced to (score, positives, negatives); the cumulative
-    window runs over distinct scores only.
+    Rows are first reduced to distinct scores, whose running totals are taken in
+    ranges, so the scores may be as many as the rows.
     """
-    per_score = scored.groupBy(F.col(score).cast("double").alias("threshold")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("neg"))
-    totals = scored.agg(F.struct(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("p"),
-                                 F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("double").alias("n"))).scalar()
-    w = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    pts = per_score.select("threshold", F.sum("pos").over(w).alias("cp"), F.sum("neg").over(w).alias("cn"))
-    origin = scored.sparkSession.range(1).select(F.lit(None).cast("double").alias("threshold"),
-                                                 F.lit(0).cast("bigint").alias("cp"), F.lit(0).cast("bigint").alias("cn"))
-    pts = origin.unionByName(pts)
-    pts = pts.select("threshold", F.try_divide(F.col("cp"), totals["p"]).alias("tpr"),
-                     F.try_divide(F.col("cn"), totals["n"]).alias("fpr"))
-    order = Window.orderBy(F.col("threshold").desc_nulls_first())
-    area = (F.col("fpr") - F.lag("fpr").over(order)) * (F.col("tpr") + F.lag("tpr").over(order)) / 2
-    with_area = pts.withColumn("__a", area)
-    auc = F.sum("__a").over(Window.partitionBy(F.lit(1)))
-    return with_area.select("threshold", "tpr", "fpr", auc.alias("auc"))
+    counts = _score_counts(scored, [], label, score)
+    whole = counts.agg(F.struct(F.sum("pos").cast("double").alias("p"), F.sum("neg").cast("double").alias("n"), _area())).scalar()
+    points = counts.select("threshold", (F.col("pos_before") + F.col("pos")).alias("tp"), (F.col("neg_before") + F.col("neg")).alias("fp"))
+    origin = scored.sparkSession.range(1).select(F.lit(None).cast("double").alias("threshold"), F.lit(0).alias("tp"), F.lit(0).alias("fp"))
+    return origin.unionByName(points).select("threshold", F.try_divide("tp", whole["p"]).alias("tpr"), F.try_divide("fp", whole["n"]).alias("fpr"),
+                                             whole["auc"].alias("auc"))
 
 
 def bureau_scored(training: DataFrame) -> DataFrame:

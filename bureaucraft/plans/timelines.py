@@ -1,7 +1,9 @@
 """Loans and customers over time.
 
 * flow rates between days-past-due buckets of consecutive snapshots,
+* a forecast of the loans in each bucket from all moves so far,
 * default curves by months on book of each disbursement month,
+* the states that lenders reported for each bureau contract, and from when to when,
 * each customer's bureau enquiries in order, with the change of one attribute,
 * bureau features of a loan as they were known on its disbursement day.
 """
@@ -34,6 +36,53 @@ def dpd_flow_rates(snapshots: DataFrame) -> DataFrame:
     return counts.withColumn("flow_rate", F.col("n_moves") / leaving)
 
 
+def dpd_forecast(snapshots: DataFrame, months: int = 12) -> DataFrame:
+    """Expected loans per days-past-due bucket for the coming months, if loans keep moving as they did.
+
+    The start is every loan with a snapshot in the table's last month, in its latest
+    bucket.  A bucket that no loan has moved from keeps its loans.  Only counts per
+    bucket and pair of buckets are read back to compute the months.
+    """
+    moves = {(r["from_bucket"], r["to_bucket"]): r["n"] for r in
+             dpd_flow_rates(snapshots).groupBy("from_bucket", "to_bucket").agg(F.sum("n_moves").alias("n")).collect()}
+    last_month = snapshots.agg(F.trunc(F.max("snapshot_date"), "month")).scalar()
+    latest = (snapshots.where(F.col("snapshot_date") >= last_month).groupBy("loanAccountNumber")
+              .agg(F.max(F.struct("snapshot_date", "dpd_bucket"))["dpd_bucket"].alias("dpd_bucket")))
+    start = {r["dpd_bucket"]: r["count"] for r in latest.groupBy("dpd_bucket").count().collect()}
+    buckets = sorted(r[0] for r in snapshots.select("dpd_bucket").distinct().collect())
+    leaving = {b: sum(n for (a, _), n in moves.items() if a == b) for b in buckets}
+    loans, total, rows = {b: float(start.get(b, 0)) for b in buckets}, sum(start.values()), []
+    for month in range(months + 1):
+        rows += [(month, b, loans[b], loans[b] / total) for b in buckets]
+        loans = {b: sum(loans[a] * (moves.get((a, b), 0) / leaving[a] if leaving[a] else float(a == b)) for a in buckets) for b in buckets}
+    return snapshots.sparkSession.createDataFrame(rows, "months_ahead bigint, dpd_bucket string, expected_loans double, share double")
+
+
+def contract_status_history(granted: DataFrame) -> DataFrame:
+    """From when to when each bureau contract was reported in which phase and status.
+
+    An enquiry day's report is the row updated last, then the first in order of phase
+    and status.  A period ends where the next report differs; a state that returns
+    begins a new one.  Blank statuses count as missing.  Repeated and late rows change
+    nothing.
+    """
+    contract = ["customerId", "CBContractCode"]
+    state = ["ContractPhaseDesc", "ContractStatusDesc"]
+    rows = granted.where("CBContractCode IS NOT NULL").select(
+        *contract, "run_date", "LastUpdateDate", "ContractPhaseDesc", F.nullif("ContractStatusDesc", F.lit("")).alias("ContractStatusDesc"))
+    reports = (rows.groupBy(*contract, "run_date", "LastUpdateDate").agg(F.min(nulls_last(state)).alias("state"))
+               .groupBy(*contract, "run_date").agg(F.max(F.struct("LastUpdateDate", "state"))["state"].alias("state"))
+               .select(*contract, "run_date", *[F.col(f"state.{c}") for c in state]))
+    in_order = Window.partitionBy(*contract).orderBy("run_date")
+    now = F.struct(*state)
+    begins = F.lag("run_date").over(in_order).isNull() | ~now.eqNullSafe(F.lag(now).over(in_order))
+    periods = (reports.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(in_order))
+               .groupBy(*contract, "period", *state).agg(F.min("run_date").alias("valid_from"), F.count(F.lit(1)).alias("n_reports")))
+    next_from = F.lead("valid_from").over(Window.partitionBy(*contract).orderBy("valid_from"))
+    return periods.select(*contract, "valid_from", next_from.alias("valid_to"), *state,
+                          rules.repayment_category().alias("Repaymentcategory"), "n_reports")
+
+
 def vintage_default_curves(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Share of loans ever 30 days past due by months on book, per disbursement month and product.
 
@@ -138,6 +187,16 @@ def build_dpd_flow_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return dpd_flow_rates(read_table(spark, base_dir, "dpd_snapshots"))
 
 
+def build_dpd_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected loans per days-past-due bucket over the next twelve months."""
+    return dpd_forecast(read_table(spark, base_dir, "dpd_snapshots"))
+
+
+def build_contract_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phases and statuses of all granted bureau contracts over time."""
+    return contract_status_history(read_table(spark, base_dir, "granted_contracts"))
+
+
 def build_vintage_default_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default curves of all disbursed loans by disbursement month and product."""
     return vintage_default_curves(read_table(spark, base_dir, "loan_master"), read_table(spark, base_dir, "dpd_snapshots"))
@@ -166,6 +225,32 @@ SELECT CAST(date_trunc('month', d) AS DATE) AS month, a AS from_bucket, b AS to_
 FROM p WHERE d IS NOT NULL GROUP BY date_trunc('month', d), a, b
 """
 
+_CATEGORY_SQL = f"""
+  CASE WHEN ContractPhaseDesc = 'Active' AND ContractStatusDesc IS NULL THEN 'Neutral'
+    WHEN ContractPhaseDesc = 'Active' AND ContractStatusDesc IN ('Pre-Activated', 'Foreclosure') THEN 'Good'
+    WHEN ContractPhaseDesc = 'Closed' AND ContractStatusDesc IS NULL THEN 'Good'
+    WHEN ContractPhaseDesc = 'Closed in advance' AND coalesce(ContractStatusDesc, 'Foreclosure') = 'Foreclosure' THEN 'Good'
+    WHEN ContractStatusDesc IN ({", ".join("'" + s.replace("'", "''") + "'" for s in rules.NEUTRAL_STATUSES)}) THEN 'Neutral'
+    WHEN ContractStatusDesc IN ({", ".join("'" + s.replace("'", "''") + "'" for s in rules.BAD_STATUSES)}) THEN 'Bad'
+    ELSE 'Unknown' END"""
+
+CONTRACT_STATUS_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT customerId, CBContractCode, run_date, ContractPhaseDesc, nullif(ContractStatusDesc, '') AS ContractStatusDesc
+  FROM granted_contracts WHERE CBContractCode IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customerId, CBContractCode, run_date
+    ORDER BY LastUpdateDate DESC NULLS LAST, ContractPhaseDesc NULLS LAST, nullif(ContractStatusDesc, '') NULLS LAST) = 1),
+b AS (
+  SELECT *, lag(run_date) OVER w IS NULL OR ContractPhaseDesc IS DISTINCT FROM lag(ContractPhaseDesc) OVER w
+    OR ContractStatusDesc IS DISTINCT FROM lag(ContractStatusDesc) OVER w AS begins
+  FROM r WINDOW w AS (PARTITION BY customerId, CBContractCode ORDER BY run_date)),
+p AS (SELECT *, sum(begins::INT) OVER (PARTITION BY customerId, CBContractCode ORDER BY run_date) AS period FROM b)
+SELECT customerId, CBContractCode, min(run_date) AS valid_from,
+  lead(min(run_date)) OVER (PARTITION BY customerId, CBContractCode ORDER BY period) AS valid_to,
+  ContractPhaseDesc, ContractStatusDesc, {_CATEGORY_SQL} AS Repaymentcategory, count(*) AS n_reports
+FROM p GROUP BY customerId, CBContractCode, period, ContractPhaseDesc, ContractStatusDesc
+"""
+
 _PRODUCT_SQL = "CASE WHEN reloan_flag = 1 AND loantype <> 'FLEXUP' THEN 'Reloan' ELSE new_loan_type END"
 
 VINTAGE_DEFAULT_CURVES_SQL = f"""
