@@ -79,8 +79,8 @@ class AdditiveModel:
 
 
 def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The bin of each value: the number of its feature's edges at or below it."""
-    return np.stack([np.searchsorted(e, column, side="right") for e, column in zip(edges, features.T)], axis=1)
+    """The bin of each value: the number of its feature's edges below it, so a frequent value has a bin without larger ones."""
+    return np.stack([np.searchsorted(e, column) for e, column in zip(edges, features.T)], axis=1)
 
 
 def _leaf(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
@@ -202,7 +202,7 @@ def labelled_bags(docs: DataFrame, labels: DataFrame, label: str, bags: int = BA
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label).alias("good"), order.alias("order")).orderBy("order").limit(bags * bag_rows))
     chosen = chosen.select("doc_id", "good", F.pmod("order", F.lit(bags)).cast("int").alias("bag"))
-    return docs.join(F.broadcast(chosen), "doc_id").select("bag", "good", "text")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("bag", "good", "text")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, label: str = "quality") -> DataFrame:
