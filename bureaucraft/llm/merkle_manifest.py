@@ -70,7 +70,8 @@ def _climb(nodes: DataFrame, fanout: int, most: int) -> DataFrame:
         path.append(F.when(climbs, F.struct(F.concat_ws("", *[F.when(own > i, F.col(c)) for i, c in enumerate(children)]).alias("before"),
                                             F.concat_ws("", *[F.when(own < i, F.col(c)) for i, c in enumerate(children)]).alias("after"))))
     nodes = nodes.withColumn("path", F.array_compact(F.array(*path)))
-    nodes = nodes.drop(*[c for c in nodes.columns if c.startswith(("slot", "child"))])
+    # Stored, as the tops and the rows themselves are both read from here.
+    nodes = stored(nodes.drop(*[c for c in nodes.columns if c.startswith(("slot", "child"))]), "manifest_blocks")
     if size >= most:
         return nodes.drop("block")
     above = nodes.where(F.col("position") % size == 0).select(
