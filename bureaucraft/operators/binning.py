@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bureaucraft.operators.running import running_sums
+
 # Edges and labels of the count bins: left-closed [-inf,0), [0,1), [1,5), [5,7), [7,inf).
 COUNT_BIN_EDGES = (float("-inf"), 0.0, 1.0, 5.0, 7.0, float("inf"))
 COUNT_BIN_LABELS = ("-1", "0", "1-4", "5-7", ">7")
@@ -66,38 +68,24 @@ def equal_width_label(index: Column, labels: Sequence[str] = EQUAL_WIDTH_LABELS)
     return F.when(index.isNotNull(), F.element_at(names, index.cast("int") + 1))
 
 
-def _value_range(x: Column) -> Column:
-    """A whole number that never falls as ``x`` grows; values of one range differ by 2% at most."""
-    steps = F.floor(F.least(F.log(F.abs(x)), F.lit(1000.0)) * 64) + 60000
-    return (F.when(x == 0, F.lit(0)).when(F.isnan(x), F.lit(1 << 20))  # after all numbers, as in sorting
-            .otherwise(F.when(x < 0, -steps).otherwise(steps)))
-
-
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, fractions: Sequence[float]) -> DataFrame:
     """Per group the percentiles of ``value`` at ``fractions``, interpolated between neighbouring ranks.
 
     Returns the groups and ``percentiles``, an array in the order of ``fractions``.
     Nulls in ``value`` are ignored, and groups without values are left out.  Equal
-    values are counted first, then ranges of values; only the ranges that hold a
-    wanted rank are sorted.  No task sees all values of a group.
+    values are counted first; running totals of the counts in ranges of neighbouring
+    values give their ranks.  No task sees all values of a group, however close they are.
     """
     x = F.col(value).cast("double")
     key = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0))
-    counts = (df.select(key.alias("key"), x.alias("x")).where("x IS NOT NULL").groupBy("key", "x")
-              .agg(F.count(F.lit(1)).alias("n")).withColumn("range", _value_range(F.col("x"))))
-    ranges = counts.groupBy("key", "range").agg(F.sum("n").alias("n"))
-    whole = Window.partitionBy("key")
-    before = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.col("fraction") * (F.col("total") - 1)
-    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(f)).alias("fraction")) for i, f in enumerate(fractions)])
-    ranks = (ranges.select("key", "range", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"), F.sum("n").over(whole).alias("total"))
-             .select("*", F.inline(wanted)).withColumn("place", place)
-             .select("*", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place")))).alias("rank"))
-             .where("rank >= base AND rank < base + n"))
-    held = counts.join(ranks.select("key", "range", "base").distinct(), ["key", "range"])
-    inside = Window.partitionBy("key", "range").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = held.withColumn("end", F.col("base") + F.sum("n").over(inside)).select("key", "range", "x", (F.col("end") - F.col("n")).alias("start"), "end")
-    found = (ranks.select("key", "range", "i", "place", "rank").join(ends, ["key", "range"]).where("rank >= start AND rank < end")
+    counts = df.select(key.alias("key"), x.alias("x")).where("x IS NOT NULL").groupBy("key", "x").agg(F.count(F.lit(1)).alias("n"))
+    ends = running_sums(counts, ["key"], ["x"], ["n"])
+    totals = ends.groupBy("key").agg(F.sum("n").alias("total"))
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(f)) * (F.col("total") - 1)).alias("place")) for i, f in enumerate(fractions)])
+    ranks = F.flatten(F.transform("wanted", lambda w: F.transform(
+        F.array_distinct(F.array(F.floor(w["place"]), F.ceil(w["place"]))), lambda rank: F.struct(w["i"].alias("i"), w["place"].alias("place"), rank.alias("rank")))))
+    held = F.filter(ranks, lambda r: (r["rank"] >= F.col("n_before")) & (r["rank"] < F.col("n_before") + F.col("n")))
+    found = (ends.join(totals.select("key", wanted.alias("wanted")), "key").select("key", "x", F.inline(held))
              .withColumn("part", F.col("x") * F.when(F.floor("place") == F.ceil("place"), 1.0).otherwise(1 - F.abs(F.col("rank") - F.col("place")))))
     each = found.groupBy("key", "i").agg(F.sum("part").alias("p"), F.min("x").alias("lo"), F.max("x").alias("hi"))
     # Between two equal values the percentile is that value, free of rounding.

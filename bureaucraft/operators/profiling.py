@@ -139,7 +139,8 @@ def kernel_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     vals = df.where(x.isNotNull()).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("m"))
     stats = df.agg(F.struct(F.count(x).alias("n"), F.stddev_samp(x).alias("s"),
                             F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
-    h = stats["s"] * F.pow(stats["n"].cast("double"), F.lit(-0.2))
+    # A column with one value has no width, and so no densities.
+    h = F.nullif(stats["s"] * F.pow(stats["n"].cast("double"), F.lit(-0.2)), F.lit(0.0))
     step = (stats["hi"] - stats["lo"]) / F.lit(points - 1)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     contrib = vals.select(F.explode(grid).alias("point"), "x", "m")
@@ -150,14 +151,19 @@ def kernel_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
                        (F.col("k") * norm).alias("density"))
 
 
-def duplicate_row_groups(df: DataFrame) -> DataFrame:
-    """Groups of fully identical rows (array cells compare by value) with their number of copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("bigint").alias("n_copies")).where(
+def duplicate_row_groups(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Groups of rows that are equal in ``columns`` (default: all; array cells compare by value), with their number of copies."""
+    return df.groupBy(*(columns or df.columns)).agg(F.count(F.lit(1)).cast("bigint").alias("n_copies")).where(
         F.col("n_copies") > 1)
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys on more than one row, with row count and number of distinct whole rows (NULL is a value)."""
+def duplicate_keys(df: DataFrame, keys: Sequence[str], population: DataFrame | None = None) -> DataFrame:
+    """Keys on more than one row, with row count and number of distinct whole rows (NULL is a value).
+
+    With ``population``, only rows whose values in its columns occur there count.
+    """
+    if population is not None:
+        df = df.join(population, population.columns, "left_semi")
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (rows.groupBy(*keys).agg(F.sum("__n").cast("bigint").alias("n_rows"),
                                     F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bureaucraft.functions import month_diff, parse_double, parse_iso_date, parse_whole
@@ -205,12 +205,11 @@ def all_blocks(history: DataFrame, summary: DataFrame) -> DataFrame:
     return blocks.unionByName(summary_band_features(summary).withColumn("n_contracts", F.lit(None).cast("bigint")))
 
 
-def customer_feature_matrix(history: DataFrame, summary: DataFrame) -> DataFrame:
-    """Wide matrix: one row per customer of the contract history, one column per block measure.
+def feature_cells(history: DataFrame, summary: DataFrame) -> DataFrame:
+    """All block measures of the customers of the contract history: ``customerId``, ``name``, ``n``.
 
-    Column names are ``{attribute}_loanid_{category}`` (distinct applications)
-    and ``{attribute}_CBContract_{category}`` (distinct contracts); a customer
-    without rows in a category gets -1.  Only the long table is pivoted, once.
+    Names are ``{attribute}_loanid_{category}`` (distinct applications)
+    and ``{attribute}_CBContract_{category}`` (distinct contracts).
     """
     long = all_blocks(history, summary)
     measures = F.array(
@@ -220,38 +219,79 @@ def customer_feature_matrix(history: DataFrame, summary: DataFrame) -> DataFrame
                  F.col("n_contracts").alias("n")))
     # Every customer of the contract history has category rows, so the pivot already
     # holds the whole spine; summary-only customers are dropped by the semi join.
-    cells = (long.join(history.select("customerId"), "customerId", "left_semi")
-             .select("customerId", F.explode(measures).alias("__m"))
-             .select("customerId", F.col("__m.name").alias("name"), F.col("__m.n").alias("n"))
-             .where(F.col("n").isNotNull()))
-    return pivot_wide(cells, ["customerId"], "name", "n", fill=-1)
+    return (long.join(history.select("customerId"), "customerId", "left_semi")
+            .select("customerId", F.explode(measures).alias("__m"))
+            .select("customerId", F.col("__m.name").alias("name"), F.col("__m.n").alias("n"))
+            .where(F.col("n").isNotNull()))
+
+
+def customer_feature_matrix(history: DataFrame, summary: DataFrame) -> DataFrame:
+    """Wide matrix for small exports: one row per customer, one column per feature, gaps -1.
+
+    Use ``customer_feature_vectors`` where features run into the thousands.
+    """
+    return pivot_wide(feature_cells(history, summary), ["customerId"], "name", "n", fill=-1)
+
+
+def feature_dictionary(cells: DataFrame) -> DataFrame:
+    """Every feature name with its ``position`` in the vectors, from 0 in order of the names, and its number of customers."""
+    names = cells.groupBy("name").agg(F.count(F.lit(1)).alias("n_customers"))
+    # One row per feature, so a single ordering is small whatever the number of customers.
+    return names.select((F.row_number().over(Window.orderBy("name")) - 1).alias("position"), "name", "n_customers")
+
+
+def customer_feature_vectors(cells: DataFrame) -> DataFrame:
+    """One sparse vector per customer: its features' positions in the dictionary, ascending, and their values.
+
+    A position that is left out is a gap.  ``size`` is the length of the full vector.
+    """
+    dictionary = feature_dictionary(cells)
+    entry = F.struct("position", F.col("n").cast("double").alias("value"))
+    vectors = (cells.join(dictionary.select("name", "position"), "name").groupBy("customerId")
+               .agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    size = dictionary.agg(F.count(F.lit(1)).cast("int")).scalar()
+    return vectors.select("customerId", size.alias("size"), F.col("entries.position").alias("positions"), F.col("entries.value").alias("values"))
 
 
 def build_history_category_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
+    """Distinct applications and contracts per customer, by the values of descriptive contract attributes."""
     return category_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_history_quantile_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
+    """Distinct applications and contracts per customer, by deciles of amounts and counts."""
     return quantile_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_history_range_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
+    """Distinct applications and contracts per customer, by equal-width ranges."""
     return range_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_history_month_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
+    """Distinct applications and contracts per customer, by gaps in months."""
     return month_features(read_table(spark, base_dir, "contract_history"))
 
 
 def build_summary_band_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct applications/contracts per customer and category, decile, range or month-gap band, in..."""
+    """Distinct applications per customer, by score band and contract-count band."""
     return summary_band_features(read_table(spark, base_dir, "bureau_summary"))
 
 
+def read_feature_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return materialize(feature_cells(read_table(spark, base_dir, "contract_history"), read_table(spark, base_dir, "bureau_summary")))
+
+
+def build_feature_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names and positions of all customer features."""
+    return feature_dictionary(read_feature_cells(spark, base_dir))
+
+
+def build_customer_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All thirty blocks as one sparse vector per customer of the contract history."""
+    return customer_feature_vectors(read_feature_cells(spark, base_dir))
+
+
 def build_customer_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """All thirty blocks side by side, one row per customer of the contract history, gaps -1."""
     return customer_feature_matrix(read_table(spark, base_dir, "contract_history"),

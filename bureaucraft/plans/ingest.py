@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from bureaucraft.functions import parse_iso_date
 from bureaucraft.session import new_run_folder
+from bureaucraft.sources import read_csv_with_rejects, read_table, write_csv
 from bureaucraft.sources.tables import table_path
 
 # Column order of the granted-contracts table; every column is text except run_date.
@@ -37,6 +38,9 @@ GRANTED_COLUMNS = (
 )
 GRANTED_SCHEMA = StructType([StructField(c, DateType() if c == "run_date" else StringType()) for c in GRANTED_COLUMNS])
 
+# Types of the employment records in a CSV hand-off; all other columns keep theirs.
+EMPLOYMENT_TYPES = {"GrossIncome": LongType(), "DateHiredFrom": DateType(), "DateHiredTo": DateType(), "LastUpdateDate": DateType()}
+
 # Number columns that must not hold an empty string.
 NUMBER_COLUMNS = (
     "BilledAmount", "ChargedAmount", "CreditLimit", "FinancedAmount", "FlagCardUsed", "InstallmentsNumber",
@@ -80,6 +84,19 @@ def ingest(spark: SparkSession, path: str, clean_path: str, quarantine_path: str
     return spark.read.parquet(quarantine_path)
 
 
+def build_employment_handoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hands the employment records over as CSV and reads them back with typed columns.
+
+    Lines that don't fit, such as incomes with a fraction, come back as text in ``rejected_line``.
+    """
+    path = new_run_folder(spark, "employment_handoff")
+    records = read_table(spark, base_dir, "employment_records")
+    write_csv(records, path, null_value="\\N")
+    schema = StructType([StructField(f.name, EMPLOYMENT_TYPES.get(f.name, f.dataType)) for f in records.schema])
+    good, rejected = read_csv_with_rejects(spark, path, schema, null_value="\\N")
+    return good.unionByName(rejected, allowMissingColumns=True)
+
+
 def build_contract_ingest_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data-quality checks; the last routes failing rows to a quarantine table."""
     folder = new_run_folder(spark, "contract_ingest")

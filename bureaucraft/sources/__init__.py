@@ -6,7 +6,8 @@ from bureaucraft.sources.tables import (
     read_table,
     read_tables,
     read_csv,
+    read_csv_with_rejects,
     write_csv,
 )
 
-__all__ = ["register_tables", "sql_query", "TABLE_NAMES", "read_table", "read_tables", "read_csv", "write_csv"]
+__all__ = ["register_tables", "sql_query", "TABLE_NAMES", "read_table", "read_tables", "read_csv", "read_csv_with_rejects", "write_csv"]

@@ -9,7 +9,12 @@ filter what they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from bureaucraft.session import materialize
+
+REJECTED_LINE = "rejected_line"
 
 # The lender's and the bureau's tables, by the names used throughout the package.
 TABLE_NAMES = (
@@ -60,6 +65,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, n
     return reader.csv(path)
 
 
+def read_csv_with_rejects(spark: SparkSession, path: str, schema: StructType, null_value: str = "") -> tuple[DataFrame, DataFrame]:
+    """Rows of a headed CSV file that fit the schema, and the text of those that do not (``rejected_line``).
+
+    Lines with too many or too few fields, or with a value of another type, are set
+    aside instead of stopping the read.  The file is parsed once, in full.
+    """
+    with_line = StructType([*schema, StructField(REJECTED_LINE, StringType())])
+    lines = materialize(spark.read.option("header", True).option("nullValue", null_value).option("mode", "PERMISSIVE")
+                        .option("columnPruning", False).option("columnNameOfCorruptRecord", REJECTED_LINE).schema(with_line).csv(path))
+    rejected = F.col(REJECTED_LINE).isNotNull()
+    return lines.where(~rejected).drop(REJECTED_LINE), lines.where(rejected).select(REJECTED_LINE)
+
+
 def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
     """Overwrite ``path`` with a headed CSV; one file per partition."""
     df.write.mode("overwrite").option("header", True).option("nullValue", null_value).csv(path)
