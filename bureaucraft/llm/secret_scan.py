@@ -37,6 +37,7 @@ CONTEXT = 24  # characters read on either side
 MAX_FINDINGS = 4000  # labelled findings that a network is fitted on
 MIN_RECALL = 0.95
 FILTERS, WIDTH, CODES = 24, 5, 128
+PIECE = 4096  # characters convolved at once
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -51,15 +52,24 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
-def _codes(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes of a candidate and its context; those of the candidate are marked by an offset."""
-    left, right = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
-    raw = np.frombuffer((left + text[start:end] + right).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(raw < CODES, np.maximum(raw, 1), 1).astype(np.intp)
-    codes[len(left):len(left) + end - start] += CODES
+def _characters(text: str) -> np.ndarray:
+    """A code from 1 to 127 for each character; all others than ASCII share one."""
+    raw = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.where((raw > 0) & (raw < CODES), raw, 1).astype(np.uint8)
+
+
+def _window(characters: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The codes of a candidate and its context; those of the candidate are marked by an offset."""
+    left = max(0, start - CONTEXT)
+    codes = characters[left:end + CONTEXT].copy()
+    codes[start - left:end - left] += CODES
     return codes
 
 
+def _codes(text: str, start: int, end: int) -> np.ndarray:
+    return _window(_characters(text), start, end)
+
+
 @dataclass
 class SecretNetwork:
     """One convolution over characters, the strongest response of each filter, and a logistic output."""
@@ -72,7 +82,7 @@ class SecretNetwork:
     threshold: float = 1.0
 
     def _responses(self, windows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        gap = np.zeros(WIDTH - 1, np.intp)
+        gap = np.zeros(WIDTH - 1, np.uint8)
         codes = np.concatenate([part for window in windows for part in (window, gap)])
         starts = np.cumsum([0] + [len(w) + WIDTH - 1 for w in windows[:-1]])
         at = len(codes) - WIDTH + 1
@@ -82,10 +92,23 @@ class SecretNetwork:
         return codes, starts, np.maximum(out, 0)
 
     def logits(self, windows: Sequence[np.ndarray]) -> np.ndarray:
+        """The output before the logistic step; characters are read in pieces, so a window of any length fits."""
         if not windows:
             return np.zeros(0)
-        _, starts, out = self._responses(windows)
-        return np.maximum.reduceat(out, starts) @ self.weights + self.bias
+        gap, kernel = np.zeros(WIDTH - 1, np.uint8), self.kernel.astype(np.float32)
+        codes = np.concatenate([part for window in windows for part in (window, gap)])
+        starts = np.cumsum([0] + [len(w) + WIDTH - 1 for w in windows[:-1]])
+        strongest = np.zeros((len(windows), FILTERS), np.float32)
+        last = len(codes) - WIDTH + 1
+        for low in range(0, last, PIECE):
+            high = min(low + PIECE, last)
+            out = kernel[0].take(codes[low:high], axis=0)
+            for k in range(1, WIDTH):
+                out += kernel[k].take(codes[low + k:high + k], axis=0)
+            first, end = np.searchsorted(starts, [low, high - 1], side="right")
+            here = np.maximum.reduceat(out, [0, *(starts[first:end] - low)])
+            np.maximum(strongest[first - 1:end], here, out=strongest[first - 1:end])
+        return strongest @ self.weights + self.bias
 
     def probabilities(self, windows: Sequence[np.ndarray]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(windows) + self.shift, -50, 50)))
@@ -176,9 +199,10 @@ def _scan(batches: Iterator[pa.RecordBatch], network: SecretNetwork) -> Iterator
             text = value.as_py() or ""
             spans = pattern_spans(text)
             found.append(spans)
+            characters = _characters(text)
             for start, end in candidate_spans(text):
                 if not any(a < end and start < b for a, b, _ in spans):
-                    windows.append(_codes(text, start, end))
+                    windows.append(_window(characters, start, end))
                     owners.append((i, start, end))
         for at in range(0, len(windows), 1024):
             for (i, start, end), p in zip(owners[at:at + 1024], network.probabilities(windows[at:at + 1024])):

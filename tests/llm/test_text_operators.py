@@ -280,3 +280,14 @@ def test_running_total_is_gapless_in_a_hot_group(spark):
     rows = spark.range(500).withColumn("g", (F.col("id") % 10 == 0).cast("int")).withColumn("h", F.xxhash64("id"))
     got = running_total(rows.withColumn("b", hash_bucket(F.col("h"))), ["g"], "b", ["h"]).orderBy("g", "h").collect()
     assert [r.total_before for r in got] == [*range(450), *range(50)]
+
+
+def test_network_reads_windows_of_any_length_in_pieces():
+    rng = np.random.default_rng(3)
+    network = secret_scan.SecretNetwork(rng.normal(size=(secret_scan.WIDTH, 2 * secret_scan.CODES, secret_scan.FILTERS)),
+                                        rng.normal(size=secret_scan.FILTERS), 0.5)
+    windows = [rng.integers(1, 256, n).astype(np.uint8) for n in (9, 3 * secret_scan.PIECE, 60, secret_scan.PIECE - 4, 1, 2000)]
+    for window, logit in zip(windows, network.logits(windows)):
+        padded = np.concatenate([window, np.zeros(secret_scan.WIDTH - 1, np.uint8)])
+        responses = sum(network.kernel[k][padded[k:k + len(window)]] for k in range(secret_scan.WIDTH))
+        assert abs(np.maximum(responses.max(axis=0), 0) @ network.weights + network.bias - logit) < 1e-3
