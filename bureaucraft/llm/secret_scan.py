@@ -89,6 +89,7 @@ class SecretNetwork:
         out = np.zeros((len(codes), FILTERS))
         for k in range(WIDTH):
             out[:at] += self.kernel[k][codes[k:k + at]]
+        out[codes == 0] = 0  # between windows
         return codes, starts, np.maximum(out, 0)
 
     def logits(self, windows: Sequence[np.ndarray]) -> np.ndarray:
@@ -105,6 +106,7 @@ class SecretNetwork:
             out = kernel[0].take(codes[low:high], axis=0)
             for k in range(1, WIDTH):
                 out += kernel[k].take(codes[low + k:high + k], axis=0)
+            out[codes[low:high] == 0] = 0  # between windows
             first, end = np.searchsorted(starts, [low, high - 1], side="right")
             here = np.maximum.reduceat(out, [0, *(starts[first:end] - low)])
             np.maximum(strongest[first - 1:end], here, out=strongest[first - 1:end])
