@@ -1,4 +1,4 @@
-"""Language-model scores from a maximum-entropy model.
+"""Language-model scores from a hashed maximum-entropy model.
 
 A word's probability is factored: the probability of its class given the words
 before it, times its share of the class.  The first factor is a softmax over
@@ -6,22 +6,22 @@ features of the context: the previous word, the one before that, and both
 together.  Frequent words form classes of equal mass by frequency; the others are
 dealt to classes by their hash.
 
-Every context of the training texts has weights of its own, so the model grows
-with them.  The weights are those of one generalised iterative scaling step from
-the class frequencies, which needs only the counts of the classes that follow each
-context.  These counts are a table partitioned by context.  Texts are scored in
-chunks; each chunk fetches the rows of its own contexts, and no task holds the table.
+Features are hashed to the rows of a weight table.  The table grows with the fourth
+root of the training tokens: it takes 20 MB for half a GB of text and 400 MB
+for 100 TB, so every task can hold it.  The weights are trained in one pass over
+all training texts, dealt to ROUNDS parts.  For each part, tasks add up the gradient of
+their texts, and one step follows from the sum.  Texts are then scored where they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +30,15 @@ from bureaucraft.llm.words import mix, word_hashes
 from bureaucraft.sources import read_table
 
 FREQUENT = 1 << 16  # words whose counts every task holds
-COMMON_CLASSES, RARE_CLASSES = 24, 8
+COMMON_CLASSES, RARE_CLASSES = 12, 4
 CLASSES = COMMON_CLASSES + RARE_CLASSES
-STEP = 1 << 15  # tokens per scoring batch
-CHUNK_CHARS = 1 << 20  # of text that fetches its contexts together
-DAMPING = 2.0  # tokens that the class frequencies count for in each context
+STEP = 1 << 15  # tokens that are scored at once
+SLOTS = 3072  # rows of the weight table for each fourth root of the training tokens
+ROUNDS = 2
+RATE = 0.33  # each token has three features, which share its error
+DAMPING = 0.7  # tokens of a class that a feature needs for half a step
+TEXT_PER_GRADIENT = 4  # each task sends a whole gradient, and reads this many times its size of text at least
+TOKEN_BYTES = 6
 END = np.uint64(0xE0D0F7E875A3C21B)  # closes every text, and counts as a token
 
 
@@ -51,6 +55,9 @@ class Vocabulary:
     classes: np.ndarray
     class_size: np.ndarray
 
+    def log_shares(self) -> np.ndarray:
+        return np.log(self.class_size / self.class_size.sum()).astype(np.float32)
+
     def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count, class) of each token; the count is -1 for words that are not frequent."""
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
@@ -77,14 +84,14 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words[order], sizes[order], classes[order], class_size + 1)
 
 
-def _contexts(texts: list[np.ndarray]) -> np.ndarray:
-    """(3, tokens) hashed contexts of the concatenated texts, with room for a class in the low bits; a text starts without context."""
+def _features(texts: list[np.ndarray], slots: int) -> np.ndarray:
+    """(3, tokens) table rows of the features of the concatenated texts; a text starts without context."""
     before = np.concatenate([np.concatenate((np.zeros(2, np.uint64), t[:-1])) for t in texts])
     starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
     at = np.delete(np.arange(len(before)), starts)
     one, two = before[at], before[at - 1]
     hashed = np.stack([mix(one + np.uint64(1)), mix(two + np.uint64(2)), mix(one * np.uint64(3) + mix(two))])
-    return hashed & ~np.uint64(CLASSES - 1)
+    return ((hashed >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.intp)
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[tuple]]]:
@@ -103,17 +110,17 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray
         yield texts, others
 
 
-def _tallied(batches: Iterator[pa.RecordBatch], keys: Callable[[list[np.ndarray]], np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
-    """How often each key of the texts occurs, in parts that fit a task."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word of the texts occurs, in parts that fit a task."""
     waiting, size = [], 0
 
     def counted() -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=[name, "n"])
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
 
     for texts, _ in _groups(batches):
-        waiting.append(keys(texts))
-        size += len(waiting[-1])
+        waiting += texts
+        size += sum(map(len, texts))
         if size >= 128 * STEP:
             yield counted()
             waiting, size = [], 0
@@ -121,93 +128,73 @@ def _tallied(batches: Iterator[pa.RecordBatch], keys: Callable[[list[np.ndarray]
         yield counted()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _tallied(batches, np.concatenate, "word")
-
-
-def _count_followers(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    return _tallied(batches, lambda texts: (_contexts(texts) | vocabulary.look_up(np.concatenate(texts))[1].astype(np.uint64)).ravel(), "follower")
-
-
-def context_table(training: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per distinct context: its hash, and count * CLASSES + class for each class that follows it."""
-    followers = training.mapInArrow(partial(_count_followers, vocabulary=vocabulary), "follower bigint, n bigint")
-    # Dealt by context once, for both groupings and the join with the chunks.
-    return (followers.withColumn("context", F.col("follower").bitwiseAND(-CLASSES)).repartition("context")
-            .groupBy("context", "follower").agg(F.sum("n").alias("n"))
-            .groupBy("context").agg(F.collect_list(F.col("n") * CLASSES + F.col("follower").bitwiseAND(CLASSES - 1)).alias("followers")))
-
-
-def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the chunk of each text, named by the chunk's first row."""
-    chunk, size = None, 0
-    for batch in batches:
-        chunks = []
-        for row, chars in zip(batch.column("row").to_pylist(), pc.binary_length(batch.column("text")).to_pylist()):
-            if chunk is None or size >= CHUNK_CHARS:
-                chunk, size = row, 0
-            chunks.append(chunk)
-            size += chars or 0
-        yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), *batch.columns], names=["chunk", *batch.schema.names])
-
-
-def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct contexts of each chunk; a chunk's rows follow each other."""
-    chunk, waiting = None, []
+def _class_probabilities(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """(tokens, classes) softmax of the summed weights of each token's features."""
+    odds = weights.take(features[0], axis=0)
+    odds += weights.take(features[1], axis=0)
+    odds += weights.take(features[2], axis=0)
+    odds += bias
+    np.exp(odds, out=odds)
+    odds /= (odds @ np.ones(CLASSES, np.float32))[:, None]
+    return odds
 
-    def distinct() -> pa.RecordBatch:
-        found = np.unique(np.concatenate(waiting)).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), chunk, np.int64)), pa.array(found)], names=["chunk", "context"])
 
-    for batch in batches:
-        for own, text in zip(batch.column("chunk").to_pylist(), batch.column("text")):
-            if own != chunk and waiting:
-                yield distinct()
-                waiting = []
-            chunk = own
-            waiting.append(np.unique(_contexts([tokens(text.as_py())])))
-    if waiting:
-        yield distinct()
-
-
-def _context_weights(followers: pa.ChunkedArray, shares: np.ndarray) -> np.ndarray:
-    """Softmax weights of each context by class, and a last row of zeros for contexts that training did not see."""
-    counts = np.zeros((len(followers) + 1, CLASSES), np.float32)
-    if len(followers):
-        lists = followers.combine_chunks()
-        packed = lists.flatten().to_numpy(zero_copy_only=False)
-        counts[np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False)), packed % CLASSES] = packed // CLASSES
-    seen = counts.sum(axis=1, keepdims=True)
-    # Each token has three contexts, so a scaling step takes a third of the log ratio.
-    return np.log((counts / (DAMPING * shares) + 1) / (seen / DAMPING + 1)) / 3
+def _gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """One row with the gradient of the texts' log probability, and each feature's tokens as a last column."""
+    total = np.zeros((len(weights), CLASSES + 1), np.float32)
+    bias = vocabulary.log_shares()
+    for texts, _ in _groups(batches):
+        features, (_, classes) = _features(texts, len(weights)), vocabulary.look_up(np.concatenate(texts))
+        for at in range(0, len(classes), STEP):
+            truth, part = classes[at:at + STEP], features[:, at:at + STEP]
+            error = np.ones((len(truth), CLASSES + 1), np.float32)
+            error[:, :CLASSES] = -_class_probabilities(part, weights, bias)
+            error[np.arange(len(truth)), truth] += 1
+            order = np.argsort(part, axis=None)
+            slots = part.ravel()[order]
+            first = np.flatnonzero(np.diff(slots, prepend=-1))
+            total[slots[first]] += np.add.reduceat(error.take(order % len(truth), axis=0), first, axis=0)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["gradient"])
+
+
+def train_weights(training: DataFrame, vocabulary: Vocabulary, tokens_seen: int) -> np.ndarray:
+    """(slots, classes) weights from rows of ``part`` (0 to ROUNDS - 1) and ``text``: one gradient step per part.
+
+    Steps are scaled by how often a feature has been seen with a class by chance, so rare features learn as fast as frequent ones.
+    """
+    weights = np.zeros((int(SLOTS * max(1, tokens_seen) ** 0.25), CLASSES), np.float32)
+    seen = np.zeros((len(weights), 1))
+    tasks = 1 + TOKEN_BYTES * tokens_seen // (TEXT_PER_GRADIENT * weights.nbytes)
+    depth = max(2, math.ceil(math.log(tasks, 8)))  # so that about eight sums meet at the end
+    for part in range(ROUNDS):
+        gradients = (training.where(F.col("part") == part).select("text").coalesce(tasks)
+                     .mapInArrow(partial(_gradient, weights=weights, vocabulary=vocabulary), "gradient binary"))
+        total = gradients.rdd.treeAggregate(
+            np.zeros((len(weights), CLASSES + 1), np.float32),
+            lambda total, row: total + np.frombuffer(row["gradient"], np.float32).reshape(total.shape), np.add, depth)
+        seen += total[:, CLASSES:]
+        weights += (RATE * total[:, :CLASSES] / (seen * np.exp(vocabulary.log_shares()) + DAMPING)).astype(np.float32)
+    return weights
 
 
 SCORE_SCHEMA = "doc_id bigint, held_out boolean, row bigint, word bigint, n bigint, n_tokens bigint, n_known bigint, counted double, context double"
 
 
-def _score(chunk: pa.Table, fetched: pa.Table, vocabulary: Vocabulary) -> pa.Table:
+def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """One row per text with what the frequent words add, and one per other word of it, to be joined with its count."""
     names = [c.split()[0] for c in SCORE_SCHEMA.split(", ")]
-    log_size = np.log10(vocabulary.class_size)
-    shares = (vocabulary.class_size / vocabulary.class_size.sum()).astype(np.float32)
-    fetched = fetched.sort_by("context")
-    known_contexts = fetched.column("context").to_numpy()
-    weights = _context_weights(fetched.column("followers"), shares)
-    scored = []
-    for texts, keys in _groups(chunk.drop_columns(["chunk"]).to_batches()):
+    log_size, bias = np.log10(vocabulary.class_size), vocabulary.log_shares()
+    for texts, keys in _groups(batches):
         found = np.concatenate(texts)
         lengths = np.array([len(t) for t in texts])
         starts = np.cumsum(lengths) - lengths
         rows = np.array([k[0] for k in keys], np.int64)
-        contexts, (counts, classes) = _contexts(texts).view(np.int64), vocabulary.look_up(found)
+        features, (counts, classes) = _features(texts, len(weights)), vocabulary.look_up(found)
         context = np.empty(len(found))
         for at in range(0, len(found), STEP):
-            truth, part = classes[at:at + STEP], contexts[:, at:at + STEP]
-            places = np.searchsorted(known_contexts, part)
-            if len(known_contexts):
-                places[known_contexts[np.minimum(places, len(known_contexts) - 1)] != part] = len(known_contexts)
-            odds = np.exp(weights[places[0]] + weights[places[1]] + weights[places[2]]) * shares
-            context[at:at + STEP] = np.log10(odds[np.arange(len(truth)), truth] / odds.sum(axis=1) + 1e-30)
+            truth = classes[at:at + STEP]
+            odds = _class_probabilities(features[:, at:at + STEP], weights, bias)
+            context[at:at + STEP] = np.log10(odds[np.arange(len(truth)), truth] + 1e-30)
         context -= log_size[classes]
         known = counts > 0
         whole = [pa.array([k[1] for k in keys], pa.int64()), pa.array([k[2] for k in keys], pa.bool_()), rows, mix(rows.view(np.uint64)).view(np.int64), np.zeros_like(rows), lengths, np.add.reduceat(known.astype(np.int64), starts),
@@ -220,8 +207,7 @@ def _score(chunk: pa.Table, fetched: pa.Table, vocabulary: Vocabulary) -> pa.Tab
         n = np.diff(np.append(first, len(word)))
         none = np.zeros(len(first), np.int64)
         single = [pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.bool_()), rows[owner[first]], word[first].view(np.int64), n, none, none, none.astype(float), none.astype(float)]
-        scored.append(pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(a), pa.array(b)]) for a, b in zip(whole, single)], names=names))
-    return pa.Table.from_batches(scored)
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(a), pa.array(b)]) for a, b in zip(whole, single)], names=names)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -232,17 +218,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     whole text.  A null text is its end token alone.  Each row is scored, repeated
     ones too.
     """
-    training = docs.where(~F.col("held_out")).select("text")
-    counts = stored(training.mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    training = docs.where(~F.col("held_out")).select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).alias("part"))
+    counts = stored(training.select("text").mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     vocabulary = build_vocabulary(counts)
+    weights = train_weights(training, vocabulary, size["tokens"])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    chunks = stored(numbered.mapInArrow(_chunked, "chunk bigint, row bigint, doc_id bigint, held_out boolean, text string"), "chunks")
-    wanted = chunks.select("chunk", "text").mapInArrow(_wanted, "chunk bigint, context bigint")
-    fetched = wanted.join(context_table(training, vocabulary), "context").select("chunk", "context", "followers")
-    score = partial(_score, vocabulary=vocabulary)
-    parts = chunks.groupBy("chunk").cogroup(fetched.groupBy("chunk")).applyInArrow(lambda chunk, found: score(chunk, found), SCORE_SCHEMA)
+    parts = numbered.mapInArrow(partial(_score, weights=weights, vocabulary=vocabulary), SCORE_SCHEMA)
     seen = F.coalesce(F.col("seen"), F.lit(0))
     joined = parts.join(counts.select("word", F.col("n").alias("seen")), "word", "left")
     log_count = F.col("n") * F.log10(seen + 1)
