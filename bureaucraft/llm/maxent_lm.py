@@ -37,7 +37,7 @@ SLOTS = 3072  # rows of the weight table for each fourth root of the training to
 ROUNDS = 2
 RATE = 0.33  # each token has three features, which share its error
 DAMPING = 0.7  # tokens of a class that a feature needs for half a step
-TEXT_PER_GRADIENT = 4  # each task sends a whole gradient, and reads this many times its size of text at least
+TEXT_PER_GRADIENT = 6  # each task sends a whole gradient, and reads this many times its size of text at least
 TOKEN_BYTES = 6
 END = np.uint64(0xE0D0F7E875A3C21B)  # closes every text, and counts as a token
 
@@ -139,6 +139,22 @@ def _class_probabilities(features: np.ndarray, weights: np.ndarray, bias: np.nda
     return odds
 
 
+def _packed(total: np.ndarray) -> bytes:
+    """A gradient at half its size: each feature's tokens, and their mean error by class in half precision."""
+    seen = total[:, CLASSES:]
+    return seen.tobytes() + (total[:, :CLASSES] / np.maximum(seen, 1)).astype(np.float16).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    slots = len(packed) // (4 + 2 * CLASSES)
+    seen = np.frombuffer(packed, np.float32, slots)[:, None]
+    return np.hstack((np.frombuffer(packed, np.float16, offset=4 * slots).reshape(slots, CLASSES) * seen, seen))
+
+
+def _merged(a: bytes, b: bytes) -> bytes:
+    return _packed(_unpacked(a) + _unpacked(b)) if a and b else a or b
+
+
 def _gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """One row with the gradient of the texts' log probability, and each feature's tokens as a last column."""
     total = np.zeros((len(weights), CLASSES + 1), np.float32)
@@ -154,7 +170,7 @@ def _gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray, vocabulary
             slots = part.ravel()[order]
             first = np.flatnonzero(np.diff(slots, prepend=-1))
             total[slots[first]] += np.add.reduceat(error.take(order % len(truth), axis=0), first, axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["gradient"])
+    yield pa.RecordBatch.from_arrays([pa.array([_packed(total)], pa.binary())], names=["gradient"])
 
 
 def train_weights(training: DataFrame, vocabulary: Vocabulary, tokens_seen: int) -> np.ndarray:
@@ -169,9 +185,10 @@ def train_weights(training: DataFrame, vocabulary: Vocabulary, tokens_seen: int)
     for part in range(ROUNDS):
         gradients = (training.where(F.col("part") == part).select("text").coalesce(tasks)
                      .mapInArrow(partial(_gradient, weights=weights, vocabulary=vocabulary), "gradient binary"))
-        total = gradients.rdd.treeAggregate(
-            np.zeros((len(weights), CLASSES + 1), np.float32),
-            lambda total, row: total + np.frombuffer(row["gradient"], np.float32).reshape(total.shape), np.add, depth)
+        merged = gradients.rdd.treeAggregate(b"", lambda total, row: _merged(total, row["gradient"]), _merged, depth)
+        if not merged:
+            continue
+        total = _unpacked(merged)
         seen += total[:, CLASSES:]
         weights += (RATE * total[:, :CLASSES] / (seen * np.exp(vocabulary.log_shares()) + DAMPING)).astype(np.float32)
     return weights

@@ -291,3 +291,17 @@ def test_network_reads_windows_of_any_length_in_pieces():
         padded = np.concatenate([window, np.zeros(secret_scan.WIDTH - 1, np.uint8)])
         responses = sum(network.kernel[k][padded[k:k + len(window)]] for k in range(secret_scan.WIDTH))
         assert abs(np.maximum(responses.max(axis=0), 0) @ network.weights + network.bias - logit) < 1e-3
+
+
+def test_gradients_are_merged_in_half_the_space():
+    rng = np.random.default_rng(5)
+    seen = rng.integers(0, 4, (2, 50, 1))
+    a, b = np.concatenate((rng.uniform(-1, 1, (2, 50, maxent_lm.CLASSES)) * seen, seen), axis=2).astype(np.float32)
+    merged = maxent_lm._merged(maxent_lm._packed(a), maxent_lm._packed(b))
+    assert np.allclose(maxent_lm._unpacked(merged), a + b, atol=0.01)
+    assert maxent_lm._merged(b"", merged) == maxent_lm._merged(merged, b"") == merged
+
+
+def test_scores_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
+    assert maxent_lm.score_texts(none).collect() == []
