@@ -297,10 +297,24 @@ def _parity_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bits, pa.list_(pa.int64()))], names=["node", "bits"])
 
 
+def _own_nodes(docs: DataFrame) -> DataFrame:
+    """Adds ``__node``, a number of its own for each different pair of id and text: the id itself for the first text under it."""
+    text_hash = F.xxhash64("text")
+    shared = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("__id")).agg(
+        F.min(text_hash).alias("__first"), F.max(text_hash).alias("__last")).where("__first < __last").drop("__last")
+    # Stored, so that its size is known: ids with several texts are few as a rule, and then no text is shuffled for them.
+    named = docs.join(stored(shared, "shared_ids"), F.col("doc_id") == F.col("__id"), "left")
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    return named.withColumn("__node", F.when(F.col("__first") < text_hash, other).otherwise(_node())).drop("__id", "__first")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: one of each group stays, with all its columns."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("__node")).distinct()
-    named = docs.withColumn("__node", _node())
+    """The documents without near duplicates: one of each group stays, with all its columns.
+
+    Different texts under one doc_id are different documents here, so none is lost with the other.
+    """
+    named = _own_nodes(docs)
+    dropped = near_duplicates(named.select(F.col("__node").alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias("__node")).distinct()
     once = Window.partitionBy("__node").orderBy(F.xxhash64("text"))
     return (named.join(dropped, "__node", "left_anti").withColumn("__copy", F.row_number().over(once))
             .where("__copy = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))
