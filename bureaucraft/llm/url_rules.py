@@ -62,6 +62,30 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(F.transform(words("host"), lambda w: F.concat(F.lit("host:"), w)), words("path")))
 
 
+def _frequent_sets(poor: DataFrame, least: int) -> DataFrame:
+    """(tokens, n_poor) of the token combinations that ``least`` of the poor pages hold; takes ``basket``.
+
+    Tokens that occur in exactly the same pages are mined as one item, or a single
+    address of many words would give every subset of them.  Such tokens come back
+    together, and each alone where the item stands alone.
+    """
+    baskets = stored(poor.groupBy("basket").agg(F.count(F.lit(1)).alias("n")).withColumn("page", F.xxhash64("basket")), "poor_baskets")
+    held = baskets.select("page", "n", F.explode("basket").alias("token"))
+    places = [F.count(F.lit(1)), F.bit_xor("page"), F.bit_xor(F.xxhash64(F.lit(1), "page"))]
+    items = (held.groupBy("token").agg(F.sum("n").alias("freq"), F.struct(*[c.alias(f"p{i}") for i, c in enumerate(places)]).alias("places"))
+             .where(F.col("freq") >= least).groupBy("places").agg(F.min("token").alias("item"), F.collect_list("token").alias("together")))
+    items = stored(items.select("item", "together"), "url_items")
+    merged = held.join(items.select(F.col("item").alias("token")), "token").groupBy("page", "n").agg(F.collect_list("token").alias("basket"))
+    merged = stored(merged.select("basket", F.explode(F.sequence(F.lit(1), F.col("n")))).select("basket"), "merged_baskets")
+    # Half a page less, so that rounding never asks for one more.
+    support = min(1.0, (least - 0.5) / max(1, merged.count()))
+    mined = FPGrowth(itemsCol="basket", minSupport=support).fit(merged).freqItemsets.where(F.col("freq") >= least)
+    whole = (mined.select("items", "freq", F.explode("items").alias("item")).join(items, "item").groupBy("items", "freq")
+             .agg(F.sort_array(F.flatten(F.collect_list("together"))).alias("tokens")))
+    alone = whole.where((F.size("items") == 1) & (F.size("tokens") > 1)).select(F.explode("tokens").alias("token"), "freq")
+    return whole.select("tokens", F.col("freq").alias("n_poor")).union(alone.select(F.array("token"), "freq"))
+
+
 def mined_rules(labelled: DataFrame) -> DataFrame:
     """Token combinations that mark poor pages, from rows of ``tokens`` and ``poor``.
 
@@ -70,10 +94,7 @@ def mined_rules(labelled: DataFrame) -> DataFrame:
     labelled = stored(labelled.select(F.sort_array("tokens").alias("basket"), "poor"), "baskets")
     pages, poor_pages = labelled.agg(F.count(F.lit(1)), F.count_if("poor")).first()
     least = max(1, min(MIN_POOR_PAGES, math.ceil(SMALL_TABLE_SHARE * pages)))
-    # Half a page less, so that rounding never asks for one more.
-    support = min(1.0, (least - 0.5) / max(1, poor_pages))
-    mined = FPGrowth(itemsCol="basket", minSupport=support).fit(labelled.where("poor").select("basket")).freqItemsets
-    mined = stored(mined.where(F.col("freq") >= least).select(F.sort_array("items").alias("tokens"), F.col("freq").alias("n_poor")), "token_sets")
+    mined = stored(_frequent_sets(labelled.where("poor").select("basket"), least), "token_sets")
 
     baskets = labelled.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
     by_token = baskets.select("basket", "n", F.explode("basket").alias("key"))

@@ -305,3 +305,17 @@ def test_gradients_are_merged_in_half_the_space():
 def test_scores_of_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert maxent_lm.score_texts(none).collect() == []
+
+
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (5, b), (None, b + " end"), (None, None)], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r.text[0] for r in kept if r.text) == ["a", "b"] and len(kept) == 3
+
+
+def test_a_long_poor_address_gives_few_rules(spark):
+    words = [f"{a}{b}" for a in "abcde" for b in "klmnopqr"]
+    rows = [(["host:fine", f"w{i}"], False) for i in range(20)] + [(words, True), ([], True), (["host:fine"], False)]
+    rules = url_rules.mined_rules(spark.createDataFrame(rows, "tokens array<string>, poor boolean")).collect()
+    assert {tuple(r.tokens) for r in rules} == {tuple(words), *((w,) for w in words)}
