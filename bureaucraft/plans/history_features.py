@@ -7,14 +7,16 @@ equal-width band labelled with the values observed in it.  Bin edges are fitted
 per attribute on the distinct (customer, application, contract, run date,
 instalment type, value) tuples, not on raw rows.
 
-All attributes of a kind are stacked into one long table, so a single
-aggregate serves every block; fitted edges form a table with one row per
+The history is dealt out by customer once, as it is.  Only then each row is
+stacked into one row per attribute, so the long rows are counted where they
+arise and never shuffled or stored.  Fitted edges form a table with one row per
 attribute (a handful of rows) that is broadcast back onto the tuples.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ from bureaucraft.functions import month_diff, parse_double, parse_iso_date, pars
 from bureaucraft.operators.binning import (
     DECILES, EQUAL_WIDTH_LABELS, distinct_edges, equal_width_index, exact_percentiles, quantile_index, quantile_label,
 )
-from bureaucraft.operators.frames import pivot_wide
-from bureaucraft.session import materialize
+from bureaucraft.operators.frames import deal_rows, pivot_wide
+from bureaucraft.session import store_rows
 from bureaucraft.sources import read_table
 
 TUPLE_KEYS = ["customerId", "digitalLoanAccountId", "CBContractCode", "run_date", "ContractInstallmentType"]
@@ -48,38 +50,36 @@ MONTH_GAPS_DECILE = ("months_to_next_payment",)
 
 OUTPUT = ["customerId", "attribute", "category", "n_applications", "n_contracts"]
 
-
-def _stack_tuples(history: DataFrame, values: dict[str, Column], value_type: str) -> DataFrame:
-    """Distinct (tuple keys, attribute, value) rows for every attribute in ``values``."""
-    arr = F.array(*[F.struct(F.lit(a).alias("a"), v.cast(value_type).alias("v")) for a, v in values.items()])
-    base = history.select(
-        "customerId", "digitalLoanAccountId", "CBContractCode", "run_date",
-        F.coalesce(F.col("ContractInstallmentType"), F.lit("NA")).alias("ContractInstallmentType"),
-        F.explode(arr).alias("__kv"))
-    return base.select(*TUPLE_KEYS, F.col("__kv.a").alias("attribute"), F.col("__kv.v").alias("x")).distinct()
+# A history row gives up to 56 rows to count, so this many fit a task's memory.
+HISTORY_ROWS_PER_TASK = 25_000
 
 
 def _count_blocks(tuples: DataFrame, label: Column) -> DataFrame:
+    """Distinct applications and contracts per customer, attribute and category; nulls do not count."""
     cat = F.concat(F.col("ContractInstallmentType"), F.lit("_"), label)
-    return (tuples.withColumn("category", cat)
+    ids = F.array(F.struct(F.lit(True).alias("application"), F.col("digitalLoanAccountId").alias("id")),
+                  F.struct(F.lit(False).alias("application"), F.col("CBContractCode").alias("id")))
+    # Two plain aggregates keep the rows where they are; two distinct counts in one aggregate would shuffle them.
+    return (tuples.select("customerId", "attribute", cat.alias("category"), F.inline(ids)).distinct()
             .groupBy("customerId", "attribute", "category")
-            .agg(F.count_distinct("digitalLoanAccountId").alias("n_applications"),
-                 F.count_distinct("CBContractCode").alias("n_contracts"))
+            .agg(F.count(F.when(F.col("application"), F.col("id"))).alias("n_applications"),
+                 F.count(F.when(~F.col("application"), F.col("id"))).alias("n_contracts"))
             .select(*OUTPUT))
 
 
 def quantile_banded(tuples: DataFrame, exact: bool = True) -> DataFrame:
-    """Adds ``label``: decile range of x fitted per attribute; the lowest edge is 'nan'.
+    """Adds ``label``: decile range of x fitted per attribute on distinct tuples; the lowest edge is 'nan'.
 
     ``exact=False`` uses Spark's bounded quantile sketch, with the exact minimum
     and maximum as the outer edges.
     """
+    once = tuples.select(*TUPLE_KEYS, "attribute", "x").distinct()
     if exact:
-        fitted = exact_percentiles(tuples, ["attribute"], "x", DECILES)
+        fitted = exact_percentiles(once, ["attribute"], "x", DECILES)
     else:
         x = F.col("x").cast("double")
         inner = F.percentile_approx(x, F.array(*[F.lit(f) for f in DECILES[1:-1]]), 10000)
-        fitted = tuples.groupBy("attribute").agg(F.concat(F.array(F.min(x)), inner, F.array(F.max(x))).alias("percentiles"))
+        fitted = once.groupBy("attribute").agg(F.concat(F.array(F.min(x)), inner, F.array(F.max(x))).alias("percentiles"))
     edges = fitted.select("attribute", distinct_edges(F.col("percentiles")).alias("__edges"))
     # One row per attribute: a proven small side.
     t = tuples.join(F.broadcast(edges), "attribute")
@@ -136,30 +136,27 @@ def _attribute_values(history: DataFrame, kinds: Sequence[str]) -> list[Column]:
 
 
 def history_tuples(history: DataFrame, kinds: Sequence[str] = ("category", "quantile", "range", "month")) -> DataFrame:
-    """Distinct (customer, application, contract, run date, instalment type, attribute, value) tuples.
-
-    All attributes are stacked from one scan and de-duplicated in one
-    shuffle; the result is stored so fitting and counting read it once each.
-    """
-    base = history.select(
+    """(customer, application, contract, run date, instalment type, attribute, value) of every row; repeats are kept."""
+    return history.select(
         "customerId", "digitalLoanAccountId", "CBContractCode", "run_date",
         F.coalesce(F.col("ContractInstallmentType"), F.lit("NA")).alias("ContractInstallmentType"),
-        F.explode(F.array(*_attribute_values(history, kinds))).alias("__e"))
-    flat = base.select(*TUPLE_KEYS, "__e.attribute", "__e.kind", "__e.label", "__e.x").distinct()
-    return materialize(flat)
-
-
-def labelled_history(tuples: DataFrame, exact_quantiles: bool = True) -> DataFrame:
-    """Adds the category label of every tuple according to its attribute's kind."""
-    cat = tuples.where(F.col("kind") == "category")
-    quant = quantile_banded(tuples.where(F.col("kind") == "quantile").drop("label"), exact_quantiles)
-    rng = range_banded(tuples.where(F.col("kind") == "range").drop("label"))
-    cols = [*TUPLE_KEYS, "attribute", "label"]
-    return cat.select(*cols).unionByName(quant.select(*cols)).unionByName(rng.select(*cols))
+        F.inline(F.array(*_attribute_values(history, kinds))))
 
 
 def history_blocks(history: DataFrame, kinds: Sequence[str], exact_quantiles: bool = True) -> DataFrame:
-    return _count_blocks(labelled_history(history_tuples(history, kinds), exact_quantiles), F.col("label"))
+    """Counts per customer and category of every attribute of the given kinds."""
+    dealt = deal_rows(history, ["customerId"], HISTORY_ROWS_PER_TASK)
+    blocks = []
+    if "category" in kinds:
+        blocks.append(_count_blocks(history_tuples(dealt, ["category"]), F.col("label")))
+    banded = [k for k in kinds if k != "category"]
+    if {"quantile", "month"} & set(banded):
+        tuples = history_tuples(dealt, banded).where(F.col("kind") == "quantile").drop("label")
+        blocks.append(_count_blocks(quantile_banded(tuples, exact_quantiles), F.col("label")))
+    if {"range", "month"} & set(banded):
+        tuples = history_tuples(dealt, banded).where(F.col("kind") == "range").drop("label")
+        blocks.append(_count_blocks(range_banded(tuples), F.col("label")))
+    return reduce(DataFrame.unionByName, blocks)
 
 
 def category_features(history: DataFrame) -> DataFrame:
@@ -200,9 +197,10 @@ def summary_band_features(summary: DataFrame) -> DataFrame:
 
 
 def all_blocks(history: DataFrame, summary: DataFrame) -> DataFrame:
-    """The thirty blocks in long form; summary blocks have no contract count."""
-    blocks = history_blocks(history, ("category", "quantile", "range", "month"))
-    return blocks.unionByName(summary_band_features(summary).withColumn("n_contracts", F.lit(None).cast("bigint")))
+    """The thirty blocks in long form, for customers of the history; summary blocks have no contract count."""
+    blocks = history_blocks(history.where(F.col("customerId").isNotNull()), ("category", "quantile", "range", "month"))
+    bands = summary_band_features(summary).join(history.select("customerId"), "customerId", "left_semi")
+    return blocks.unionByName(bands.withColumn("n_contracts", F.lit(None).cast("bigint")))
 
 
 def feature_cells(history: DataFrame, summary: DataFrame) -> DataFrame:
@@ -217,12 +215,8 @@ def feature_cells(history: DataFrame, summary: DataFrame) -> DataFrame:
                  F.col("n_applications").alias("n")),
         F.struct(F.concat_ws("_", "attribute", F.lit("CBContract"), "category").alias("name"),
                  F.col("n_contracts").alias("n")))
-    # Every customer of the contract history has category rows, so the pivot already
-    # holds the whole spine; summary-only customers are dropped by the semi join.
-    return (long.join(history.select("customerId"), "customerId", "left_semi")
-            .select("customerId", F.explode(measures).alias("__m"))
-            .select("customerId", F.col("__m.name").alias("name"), F.col("__m.n").alias("n"))
-            .where(F.col("n").isNotNull()))
+    # Every customer of the contract history has category rows, so the pivot already holds the whole spine.
+    return long.select("customerId", F.inline(measures)).where(F.col("n").isNotNull())
 
 
 def customer_feature_matrix(history: DataFrame, summary: DataFrame) -> DataFrame:
@@ -247,7 +241,8 @@ def customer_feature_vectors(cells: DataFrame) -> DataFrame:
     """
     dictionary = feature_dictionary(cells)
     entry = F.struct("position", F.col("n").cast("double").alias("value"))
-    vectors = (cells.join(dictionary.select("name", "position"), "name").groupBy("customerId")
+    # One row per feature: a proven small side, so only positions and values are shuffled.
+    vectors = (cells.join(F.broadcast(dictionary.select("name", "position")), "name").groupBy("customerId")
                .agg(F.sort_array(F.collect_list(entry)).alias("entries")))
     size = dictionary.agg(F.count(F.lit(1)).cast("int")).scalar()
     return vectors.select("customerId", size.alias("size"), F.col("entries.position").alias("positions"), F.col("entries.value").alias("values"))
@@ -279,7 +274,7 @@ def build_summary_band_features(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def read_feature_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(feature_cells(read_table(spark, base_dir, "contract_history"), read_table(spark, base_dir, "bureau_summary")))
+    return store_rows(feature_cells(read_table(spark, base_dir, "contract_history"), read_table(spark, base_dir, "bureau_summary")), "feature_cells")
 
 
 def build_feature_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
