@@ -1,5 +1,8 @@
 """Large intermediate rows are built where they are used, not shuffled."""
 
+from pyspark.sql import functions as F
+
+from bureaucraft.operators.frames import pivot_wide
 from bureaucraft.plans import history_features
 from bureaucraft.sources import read_table
 
@@ -11,3 +14,10 @@ def _shuffles(df):
 def test_history_is_shuffled_before_it_is_stacked(spark, sf001):
     features = history_features.category_features(read_table(spark, sf001, "contract_history"))
     assert _shuffles(features) == 1
+
+
+def test_wide_rows_are_not_shuffled(spark):
+    long = spark.range(600).select((F.col("id") % 20).alias("k"), F.concat(F.lit("c"), F.floor(F.col("id") / 20)).alias("name"), "id")
+    wide = pivot_wide(long, ["k"], "name", "id", fill=-1)
+    assert _shuffles(wide) == 1
+    assert {r.k: r.c29 for r in wide.collect()} == {k: 580 + k for k in range(20)}
