@@ -22,15 +22,17 @@ from bureaucraft.sources.tables import table_path
 from bureaucraft.streaming.upsert import latest_rows, upsert
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """A table read as a stream of its files, in file order, with the table's own schema.
 
+    A micro-batch takes files up to ``bytes_per_trigger``, and one at least.  Every
+    batch visits the whole state, so its cost must not come once per small file.
     A table may be a single Parquet file or a folder of part files; a single
     file is watched through its folder with a file-name filter.
     """
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
