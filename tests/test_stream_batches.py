@@ -20,3 +20,7 @@ def _batches(checkpoint):
 
 def test_enquiry_files_share_a_batch(spark, sf001, tmp_path):
     assert _batches(_run(spark, sf001, tmp_path, jobs.start_enquiry_stream_features, "bureau_summary")) == 1
+
+
+def test_snapshot_files_share_a_batch(spark, sf001, tmp_path):
+    assert _batches(_run(spark, sf001, tmp_path, jobs.start_dpd_stream_alerts, "dpd_snapshots")) == 1
