@@ -10,6 +10,7 @@ resulting table; the ``start_*`` functions leave the query running.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from bureaucraft.functions import parse_whole
 from bureaucraft.plans.contracts import consumer_contract_rows, contract_union
 from bureaucraft.session import new_run_folder
 from bureaucraft.sources.tables import table_path
-from bureaucraft.streaming.upsert import latest_rows, upsert
+from bureaucraft.streaming.upsert import VERSION, latest_rows, upsert
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
@@ -106,8 +107,23 @@ def start_dpd_stream_alerts(spark: SparkSession, base_dir: str, out_path: str, c
 
 def start_contract_state_upsert(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
-    agg = latest_contract_state(stream_table(spark, base_dir, "granted_contracts"))
-    return _run_upsert_stream(agg, out_path, checkpoint, available_now=available_now)
+    """Appends each micro-batch's most recent report of every contract.
+
+    The table itself is the state: ``latest_reports`` takes the most recent report over
+    all batches, so late rows and replayed batches change nothing that they should not.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(latest_contract_state(batch), out_path, batch_id)
+
+    writer = (stream_table(spark, base_dir, "granted_contracts").writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def latest_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The current row of every contract in a table kept by ``start_contract_state_upsert``."""
+    return latest_contract_state(spark.read.parquet(path).drop("contract_key", VERSION))
 
 
 def start_contract_stream_classification(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
@@ -128,29 +144,31 @@ def start_contract_stream_classification(spark: SparkSession, base_dir: str, out
     return writer.start()
 
 
-def _drain(start, spark: SparkSession, base_dir: str, purpose: str, keys: list[str] | None = None) -> DataFrame:
+def _drain(start, spark: SparkSession, base_dir: str, purpose: str, read: Callable[[str], DataFrame]) -> DataFrame:
     folder = new_run_folder(spark, purpose)
     out_path, checkpoint = f"{folder}/table", f"{folder}/checkpoint"
     query = start(spark, base_dir, out_path, checkpoint)
     query.awaitTermination()
-    return latest_rows(spark, out_path, keys) if keys else spark.read.parquet(out_path)
+    return read(out_path)
 
 
 def build_enquiry_stream_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams all bureau summaries into a table of enquiry features per customer."""
-    return _drain(start_enquiry_stream_features, spark, base_dir, "enquiry_stream", ["customerId"])
+    return _drain(start_enquiry_stream_features, spark, base_dir, "enquiry_stream",
+                  lambda path: latest_rows(spark, path, ["customerId"]))
 
 
 def build_dpd_stream_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams all snapshots into a table of loans that reached 30 days past due."""
-    return _drain(start_dpd_stream_alerts, spark, base_dir, "dpd_alerts", ["loanAccountNumber"])
+    return _drain(start_dpd_stream_alerts, spark, base_dir, "dpd_alerts",
+                  lambda path: latest_rows(spark, path, ["loanAccountNumber"]))
 
 
 def build_contract_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams all granted contracts into a table of each contract's latest report."""
-    return _drain(start_contract_state_upsert, spark, base_dir, "contract_state", ["customerId", "contract_key"])
+    return _drain(start_contract_state_upsert, spark, base_dir, "contract_state", lambda path: latest_reports(spark, path))
 
 
 def build_contract_stream_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams all contracts into a table of distinct, classified consumer contracts."""
-    return _drain(start_contract_stream_classification, spark, base_dir, "contract_stream")
+    return _drain(start_contract_stream_classification, spark, base_dir, "contract_stream", spark.read.parquet)

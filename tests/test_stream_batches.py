@@ -24,3 +24,8 @@ def test_enquiry_files_share_a_batch(spark, sf001, tmp_path):
 
 def test_snapshot_files_share_a_batch(spark, sf001, tmp_path):
     assert _batches(_run(spark, sf001, tmp_path, jobs.start_dpd_stream_alerts, "dpd_snapshots")) == 1
+
+
+def test_contract_table_is_the_only_state(spark, sf001, tmp_path):
+    checkpoint = _run(spark, sf001, tmp_path, jobs.start_contract_state_upsert, "granted_contracts")
+    assert _batches(checkpoint) == 1 and not os.path.exists(f"{checkpoint}/state")
