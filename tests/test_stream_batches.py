@@ -29,3 +29,8 @@ def test_snapshot_files_share_a_batch(spark, sf001, tmp_path):
 def test_contract_table_is_the_only_state(spark, sf001, tmp_path):
     checkpoint = _run(spark, sf001, tmp_path, jobs.start_contract_state_upsert, "granted_contracts")
     assert _batches(checkpoint) == 1 and not os.path.exists(f"{checkpoint}/state")
+
+
+def test_contract_files_share_a_batch(spark, sf001, tmp_path):
+    checkpoint = _run(spark, sf001, tmp_path, jobs.start_contract_stream_classification, "granted_contracts", "notgranted_contracts")
+    assert _batches(checkpoint) == 1
