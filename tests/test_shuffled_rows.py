@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from bureaucraft.operators.frames import pivot_wide
-from bureaucraft.plans import history_features
+from bureaucraft.plans import datasets, history_features
 from bureaucraft.sources import read_table
 
 
@@ -21,3 +21,28 @@ def test_wide_rows_are_not_shuffled(spark):
     wide = pivot_wide(long, ["k"], "name", "id", fill=-1)
     assert _shuffles(wide) == 1
     assert {r.k: r.c29 for r in wide.collect()} == {k: 580 + k for k in range(20)}
+
+
+def _shuffles_of(spark, build, column):
+    """How often the rows of the scans that read ``column`` are shuffled when no table is small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = build()._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    depth = [next((i for i, c in enumerate(line) if c.isalpha()), 0) for line in lines]
+    counts = []
+    for at, line in enumerate(lines):
+        if "FileScan parquet" in line and f"{column}#" in line:
+            above, level = 0, depth[at]
+            for i in range(at - 1, -1, -1):
+                if depth[i] < level:
+                    level = depth[i]
+                    above += lines[i][level:].startswith("Exchange")
+            counts.append(above)
+    return counts
+
+
+def test_contract_rows_are_shuffled_once(spark, sf001):
+    counts = _shuffles_of(spark, lambda: datasets.build_modelling_dataset(spark, sf001), "CBContractCode")
+    assert counts and set(counts) == {1}
