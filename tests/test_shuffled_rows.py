@@ -46,3 +46,8 @@ def _shuffles_of(spark, build, column):
 def test_contract_rows_are_shuffled_once(spark, sf001):
     counts = _shuffles_of(spark, lambda: datasets.build_modelling_dataset(spark, sf001), "CBContractCode")
     assert counts and set(counts) == {1}
+
+
+def test_summary_rows_are_shuffled_once(spark, sf001):
+    counts = _shuffles_of(spark, lambda: datasets.build_modelling_dataset_with_summary(spark, sf001), "ExclusionRuleCode")
+    assert counts == [1]
