@@ -4,7 +4,7 @@ Each application is assigned to the first disbursement day of its candidate loan
 rows.  For every day a fingerprint covers all input rows of its applications:
 loans, contracts, employment, names and delinquency.  A run rebuilds the days whose
 fingerprint is new or has changed, a chunk of days per Spark job, into a folder of
-its own, and then records the chunk.  Readers take each day from the folder that
+its own, and then records the chunk.  All inputs are read once, however many chunks there are.  Readers take each day from the folder that
 was recorded last, so the table always equals a full rebuild over the days done,
 also when inputs change, applications move to another day, or a run stops midway.
 """
@@ -22,7 +22,7 @@ from bureaucraft.config import DEFAULT_CONFIG, DatasetConfig
 from bureaucraft.functions import day_of
 from bureaucraft.plans.contracts import read_union
 from bureaucraft.plans.datasets import modelling_dataset
-from bureaucraft.session import new_run_folder
+from bureaucraft.session import new_run_folder, store_rows
 from bureaucraft.sources import read_table, read_tables
 
 DAY = "refresh_day"
@@ -79,13 +79,21 @@ def refresh(spark: SparkSession, base_dir: str, table_path: str, days_per_job: i
     done = recorded_days(spark, table_path)
     pending = sorted(day for day, value in current.items() if done.get(day, ("",))[0] != value)
     chunks = [pending[i:i + days_per_job] for i in range(0, len(pending), days_per_job)]
-    union = read_union(spark, base_dir)
+    chunks = chunks[:max_jobs]
     schema = None
-    for chunk in chunks[:max_jobs]:
-        apps = app_days.where(F.col(DAY).isin([F.lit(d).cast("date") for d in chunk]))
-        chunk_loans = loans.join(apps.select("digitalLoanAccountId"), "digitalLoanAccountId", "left_semi")
-        rows = modelling_dataset(chunk_loans, union, employment, details, delinquency, cfg)
-        rows = rows.join(apps, "digitalLoanAccountId", "inner")
+    if chunks:
+        # One pass deals the wide inputs out by chunk, so each job reads only its own share.
+        numbers = spark.createDataFrame([(day, i) for i, chunk in enumerate(chunks) for day in chunk], "day string, chunk int")
+        apps = (app_days.join(F.broadcast(numbers.withColumn(DAY, F.col("day").cast("date"))), DAY)
+                .select("digitalLoanAccountId", DAY, "chunk"))
+        tags = apps.select("digitalLoanAccountId", "chunk")
+        dealt = [store_rows(df.join(tags, "digitalLoanAccountId").select(*df.columns, "chunk"), "refresh_inputs", "chunk")
+                 for df in (loans, read_union(spark, base_dir), employment)]
+    for i, chunk in enumerate(chunks):
+        own_loans, own_union, own_employment = [df.where(F.col("chunk") == i).drop("chunk") for df in dealt]
+        rows = modelling_dataset(own_loans, own_union, own_employment, details, delinquency, cfg,
+                                 per_application=apps.where(F.col("chunk") == i).drop("chunk"))
+        rows = rows.select("digitalLoanAccountId", *[c for c in rows.columns if c != "digitalLoanAccountId"])
         run = uuid.uuid4().hex
         rows.write.parquet(f"{table_path}/run={run}")
         schema = rows.schema

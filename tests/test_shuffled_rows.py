@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from bureaucraft.operators.frames import pivot_wide
 from bureaucraft.plans import datasets, history_features
 from bureaucraft.sources import read_table
+from bureaucraft.streaming import daily_refresh
 
 
 def _shuffles(df):
@@ -51,3 +52,15 @@ def test_contract_rows_are_shuffled_once(spark, sf001):
 def test_summary_rows_are_shuffled_once(spark, sf001):
     counts = _shuffles_of(spark, lambda: datasets.build_modelling_dataset_with_summary(spark, sf001), "ExclusionRuleCode")
     assert counts == [1]
+
+
+def test_refresh_jobs_read_their_own_share(spark, sf001, tmp_path, monkeypatch):
+    read = []
+
+    def recorded(loans, union, *args, **kwargs):
+        read.append(set(union.inputFiles()))
+        return datasets.modelling_dataset(loans, union, *args, **kwargs)
+
+    monkeypatch.setattr(daily_refresh, "modelling_dataset", recorded)
+    daily_refresh.refresh(spark, sf001, str(tmp_path / "table"), days_per_job=300)
+    assert len(read) == 2 and not any(sf001 in file for files in read for file in files)
