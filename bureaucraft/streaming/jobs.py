@@ -1,10 +1,12 @@
 """Streaming versions of enquiry features, DPD alerts and contract classification.
 
-Each job reads a table folder as a file stream, keeps its aggregation state
-in the stream's checkpoint (so a restarted query resumes without loss or
-double counting) and writes through an idempotent sink.  The ``run_*``
-functions drain everything available (``availableNow``) and return the
-resulting table; the ``start_*`` functions leave the query running.
+Each job reads a table folder as a file stream, keeps its place in the stream's
+checkpoint (so a restarted query resumes without loss or double counting) and
+writes through an idempotent sink.  What earlier batches found is read back from
+Parquet tables instead of Spark's state stores: every task over those reports on
+all of them, so what reaches the driver would grow with the square of their number.
+The ``build_*`` functions drain everything available (``availableNow``) and return
+the resulting table; the ``start_*`` functions can also leave the query running.
 """
 
 from __future__ import annotations
@@ -20,14 +22,16 @@ from bureaucraft.functions import parse_whole
 from bureaucraft.plans.contracts import consumer_contract_rows, contract_union
 from bureaucraft.session import new_run_folder
 from bureaucraft.sources.tables import table_path
-from bureaucraft.streaming.upsert import VERSION, latest_rows, upsert
+from bureaucraft.streaming.upsert import VERSION, all_versions, latest_rows, upsert
+
+ROW_DIGEST = "row_digest"
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """A table read as a stream of its files, in file order, with the table's own schema.
 
     A micro-batch takes files up to ``bytes_per_trigger``, and one at least.  Every
-    batch visits the whole state, so its cost must not come once per small file.
+    batch visits what earlier ones found, so its cost must not come once per small file.
     A table may be a single Parquet file or a folder of part files; a single
     file is watched through its folder with a file-name filter.
     """
@@ -43,7 +47,7 @@ def enquiry_stream_aggregate(summary: DataFrame) -> DataFrame:
     """Per customer: distinct enquiries, first/last pull day, highest and latest readable score.
 
     Repeated rows are removed by request id (rows sharing a request id are
-    copies), so their replay changes nothing; late rows simply update the state.
+    copies), so their replay changes nothing.
     """
     rows = (summary.select("customerId", "crifApplicationId", "run_date",
                            parse_whole("ScoreRaw").alias("score"))
@@ -81,28 +85,55 @@ def latest_contract_state(contracts: DataFrame) -> DataFrame:
         "customerId", "contract_key", *[F.col(f"__s.{c}").alias(c) for c in rest])
 
 
-def _run_upsert_stream(agg: DataFrame, out_path: str, checkpoint: str, keep=None,
-                       available_now: bool = True) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch if keep is None else batch.where(keep), out_path, batch_id)
+def merged_alerts(changed: DataFrame, path: str) -> DataFrame:
+    """The alerts of a micro-batch, each merged with what the table at ``path`` says of its loan."""
+    known = all_versions(changed.sparkSession, path)
+    if known is None:
+        return changed
+    both = changed.withColumn("__changed", F.lit(True)).unionByName(known.drop(VERSION).withColumn("__changed", F.lit(False)))
+    return (both.groupBy("loanAccountNumber")
+            .agg(F.min("first_breach_date").alias("first_breach_date"), F.max("max_dpd").alias("max_dpd"),
+                 F.max("__changed").alias("__changed"))
+            .where("__changed").drop("__changed"))
 
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+
+def _run_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def start_enquiry_stream_features(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                                   available_now: bool = True) -> StreamingQuery:
-    agg = enquiry_stream_aggregate(stream_table(spark, base_dir, "bureau_summary"))
-    return _run_upsert_stream(agg, out_path, checkpoint, available_now=available_now)
+    """Writes new features of every customer with rows in a micro-batch.
+
+    The requests seen so far are kept in a table inside the checkpoint folder.
+    """
+    requests = f"{checkpoint}/requests"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.dropDuplicates(["crifApplicationId"]), requests, batch_id)
+        seen = all_versions(batch.sparkSession, requests)
+        changed = seen.where(F.col(VERSION) == batch_id).select(F.col("customerId").alias("__changed")).distinct()
+        features = enquiry_stream_aggregate(seen)
+        upsert(features.join(changed, F.col("customerId").eqNullSafe(F.col("__changed")), "left_semi"), out_path, batch_id)
+
+    rows = stream_table(spark, base_dir, "bureau_summary").select("customerId", "crifApplicationId", "run_date", "ScoreRaw")
+    return _run_batches(rows, write, checkpoint, available_now)
 
 
 def start_dpd_stream_alerts(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    agg = dpd_alert_aggregate(stream_table(spark, base_dir, "dpd_snapshots"))
-    return _run_upsert_stream(agg, out_path, checkpoint,
-                              keep=F.col("first_breach_date").isNotNull(), available_now=available_now)
+    """Writes the whole alert of every loan that reached 30 days past due in a micro-batch.
+
+    The highest DPD of such a loan is always in a row over the threshold, so the alerts
+    themselves say all that later batches need; late rows can move the first breach.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = dpd_alert_aggregate(batch).where(F.col("first_breach_date").isNotNull())
+        upsert(merged_alerts(changed, out_path), out_path, batch_id)
+
+    return _run_batches(stream_table(spark, base_dir, "dpd_snapshots"), write, checkpoint, available_now)
 
 
 def start_contract_state_upsert(spark: SparkSession, base_dir: str, out_path: str, checkpoint: str,
@@ -115,10 +146,7 @@ def start_contract_state_upsert(spark: SparkSession, base_dir: str, out_path: st
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(latest_contract_state(batch), out_path, batch_id)
 
-    writer = (stream_table(spark, base_dir, "granted_contracts").writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _run_batches(stream_table(spark, base_dir, "granted_contracts"), write, checkpoint, available_now)
 
 
 def latest_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -20,14 +20,20 @@ from pyspark.sql import functions as F
 VERSION = "version"
 
 
-def last_version(spark: SparkSession, path: str) -> int:
-    """The number of the table's latest version; -1 if there is no table."""
+def all_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of every version of the table; None if there is no table."""
     try:
-        last = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        last = None
+        return None
+
+
+def last_version(spark: SparkSession, path: str) -> int:
+    """The number of the table's latest version; -1 if there is no table."""
+    rows = all_versions(spark, path)
+    last = None if rows is None else rows.agg(F.max(VERSION)).first()[0]
     return -1 if last is None else last
 
 

@@ -34,3 +34,8 @@ def test_contract_table_is_the_only_state(spark, sf001, tmp_path):
 def test_contract_files_share_a_batch(spark, sf001, tmp_path):
     checkpoint = _run(spark, sf001, tmp_path, jobs.start_contract_stream_classification, "granted_contracts", "notgranted_contracts")
     assert _batches(checkpoint) == 1
+
+
+def test_alerts_and_enquiries_need_no_state_stores(spark, sf001, tmp_path):
+    for start, name in ((jobs.start_dpd_stream_alerts, "dpd_snapshots"), (jobs.start_enquiry_stream_features, "bureau_summary")):
+        assert not os.path.exists(f"{_run(spark, sf001, tmp_path / name, start, name)}/state")
