@@ -158,18 +158,22 @@ def start_contract_stream_classification(spark: SparkSession, base_dir: str, out
                                          available_now: bool = True) -> StreamingQuery:
     """Classifies arriving contracts and appends each distinct consumer contract once.
 
-    Distinctness is kept in the stream state as a SHA-256 digest of the whole
-    row, so the state holds 32 bytes per distinct contract row, not the row.
+    Every row is written with a SHA-256 digest of its values, by which later batches
+    know it; they read the digests only.
     """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = consumer_contract_rows(batch)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256))
+        # Dealt out by digest first, the wide rows are where both steps need them.
+        fresh = rows.withColumn(ROW_DIGEST, digest).repartition(ROW_DIGEST).distinct()
+        known = all_versions(batch.sparkSession, out_path)
+        if known is not None:
+            fresh = fresh.join(known.select(ROW_DIGEST), ROW_DIGEST, "left_anti")
+        upsert(fresh, out_path, batch_id)
+
     union = contract_union(stream_table(spark, base_dir, "granted_contracts"),
                            stream_table(spark, base_dir, "notgranted_contracts"))
-    rows = consumer_contract_rows(union)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256)
-    distinct_rows = rows.withColumn("__digest", digest).dropDuplicates(["__digest"]).drop("__digest")
-    writer = (distinct_rows.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _run_batches(union, write, checkpoint, available_now)
 
 
 def _drain(start, spark: SparkSession, base_dir: str, purpose: str, read: Callable[[str], DataFrame]) -> DataFrame:
@@ -199,4 +203,5 @@ def build_contract_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame
 
 def build_contract_stream_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams all contracts into a table of distinct, classified consumer contracts."""
-    return _drain(start_contract_stream_classification, spark, base_dir, "contract_stream", spark.read.parquet)
+    return _drain(start_contract_stream_classification, spark, base_dir, "contract_stream",
+                  lambda path: spark.read.parquet(path).drop(VERSION, ROW_DIGEST))

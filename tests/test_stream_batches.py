@@ -2,6 +2,7 @@
 
 import os
 
+from bureaucraft.plans.contracts import consumer_contracts, contract_union
 from bureaucraft.sources import read_table
 from bureaucraft.streaming import jobs
 
@@ -39,3 +40,16 @@ def test_contract_files_share_a_batch(spark, sf001, tmp_path):
 def test_alerts_and_enquiries_need_no_state_stores(spark, sf001, tmp_path):
     for start, name in ((jobs.start_dpd_stream_alerts, "dpd_snapshots"), (jobs.start_enquiry_stream_features, "bureau_summary")):
         assert not os.path.exists(f"{_run(spark, sf001, tmp_path / name, start, name)}/state")
+
+
+def test_contracts_of_earlier_batches_are_not_added_again(spark, sf001, tmp_path):
+    start, names = jobs.start_contract_stream_classification, ("granted_contracts", "notgranted_contracts")
+    checkpoint = _run(spark, sf001, tmp_path, start, *names)
+    once = spark.read.parquet(f"{tmp_path}/out").count()
+    for name in names:
+        read_table(spark, sf001, name).limit(600).write.mode("append").parquet(f"{tmp_path}/in/{name}.parquet")
+    start(spark, f"{tmp_path}/in", f"{tmp_path}/out", checkpoint).awaitTermination()
+    rows = spark.read.parquet(f"{tmp_path}/out").drop("version", jobs.ROW_DIGEST)
+    expected = consumer_contracts(contract_union(*[read_table(spark, f"{tmp_path}/in", name) for name in names]))
+    assert once < rows.count() == expected.count() and rows.exceptAll(expected).isEmpty()
+    assert not os.path.exists(f"{checkpoint}/state")
