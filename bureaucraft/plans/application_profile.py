@@ -6,7 +6,9 @@ disbursement time).  Instead of one ``COUNT(DISTINCT CASE ...)`` per
 category, which Spark expands into one copy of every row per distinct
 expression, each contract row is exploded into the category names it
 belongs to, reduced to distinct (group, category, contract) triples and
-counted, then widened by a single pivot.  Category names are generated from
+counted, then widened by a single pivot.  The contracts are dealt out by
+application before that, so the exploded rows are counted where they arise
+and each task holds a fixed number of contracts.  Category names are generated from
 the values, so every value found gets its own column; blanks around a value
 do not count.
 """
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaucraft.functions import parse_decimal, parse_iso_date, sanitize_name
-from bureaucraft.operators.frames import pivot_wide
+from bureaucraft.operators.frames import deal_rows, pivot_wide
 from bureaucraft.plans.contracts import read_union
 from bureaucraft.session import materialize
 from bureaucraft.sources import read_table
@@ -28,6 +30,9 @@ GROUP = ["run_date", "startApplyDateTime", "disbursementDateTime", "digitalLoanA
 # History types counted by name; any other non-NULL history type counts as 'Null'.
 HISTORY_TYPES = ("Installments", "CreditCards", "NonInstallments", "Utilities")
 
+# A contract row gives up to seven rows to count, so this many fit a task's memory.
+CONTRACT_ROWS_PER_TASK = 50_000
+
 
 def _column_name(category: str) -> str:
     """Whitespace, dots, commas and brackets go; '/' and '-' become '_'."""
@@ -54,8 +59,9 @@ def category_names(count_null_history: bool = False) -> Column:
 
 
 def application_contract_profile(union: DataFrame, loans: DataFrame, count_null_history: bool = False) -> DataFrame:
+    dealt = deal_rows(union, ["digitalLoanAccountId"], CONTRACT_ROWS_PER_TASK)
     # Repeated loan rows would count every contract row again.
-    base = union.join(loans.select("digitalLoanAccountId", "startApplyDateTime", "disbursementDateTime").distinct(),
+    base = dealt.join(loans.select("digitalLoanAccountId", "startApplyDateTime", "disbursementDateTime").distinct(),
                       "digitalLoanAccountId", "left")
     amount = parse_decimal("FinancedAmount", 38, 2)
     totals = base.groupBy(*GROUP).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from bureaucraft.operators.frames import pivot_wide
-from bureaucraft.plans import datasets, history_features
+from bureaucraft.plans import application_profile, datasets, history_features
 from bureaucraft.sources import read_table
 from bureaucraft.streaming import daily_refresh
 
@@ -64,3 +64,15 @@ def test_refresh_jobs_read_their_own_share(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(daily_refresh, "modelling_dataset", recorded)
     daily_refresh.refresh(spark, sf001, str(tmp_path / "table"), days_per_job=300)
     assert len(read) == 2 and not any(sf001 in file for files in read for file in files)
+
+
+def test_contracts_are_shuffled_before_their_categories_are_listed(spark, sf001, monkeypatch):
+    counted = []
+
+    def recorded(long, *args, **kwargs):
+        counted.append(_shuffles(long))
+        return pivot_wide(long, *args, **kwargs)
+
+    monkeypatch.setattr(application_profile, "pivot_wide", recorded)
+    application_profile.build_application_contract_profile(spark, sf001)
+    assert counted == [2]  # the contracts and the loans
