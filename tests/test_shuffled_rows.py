@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from bureaucraft.operators.frames import pivot_wide
+from bureaucraft.operators.frames import pivot_wide, rows_with_partner
 from bureaucraft.plans import application_profile, datasets, history_features
 from bureaucraft.sources import read_table
 from bureaucraft.streaming import daily_refresh
@@ -49,6 +49,25 @@ def test_contract_rows_are_shuffled_once(spark, sf001):
     assert counts and set(counts) == {1}
 
 
+def test_rows_with_a_partner_stay_and_most_others_go(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("a"), (F.col("id") % 7).alias("b"), "id")
+    rows = rows.union(rows.where("id < 50")).union(spark.createDataFrame([(None, 1, -1)], "a string, b long, id long"))
+    others = rows.where("id % 5 = 0").select("b", "a")
+    kept = rows_with_partner(rows, others, ["a", "b"])
+    assert kept.columns == rows.columns and _shuffles(kept.select("id")) == 1  # the marks only
+    assert kept.join(others, ["a", "b"], "left_semi").count() == 4010
+    assert kept.count() < 4100
+
+
+def test_only_contracts_of_candidate_loans_are_shuffled(spark, sf001):
+    loans, union = read_table(spark, sf001, "loan_master"), datasets.read_union(spark, sf001)
+    cand = datasets._candidate_loans(loans, datasets.DEFAULT_CONFIG)
+    contracts = datasets._candidate_contracts(union, cand)
+    pair = ["digitalLoanAccountId", "crifApplicationId"]
+    needed = contracts.join(cand, pair, "left_semi").count()
+    assert 0 < needed <= contracts.count() <= 1.05 * needed
+
+
 def test_summary_rows_are_shuffled_once(spark, sf001):
     counts = _shuffles_of(spark, lambda: datasets.build_modelling_dataset_with_summary(spark, sf001), "ExclusionRuleCode")
     assert counts == [1]
