@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -293,6 +295,22 @@ def test_network_reads_windows_of_any_length_in_pieces():
         assert abs(np.maximum(responses.max(axis=0), 0) @ network.weights + network.bias - logit) < 1e-3
 
 
+def test_texts_searched_together_keep_their_own_candidates():
+    # Made-up credentials, with a name at the end of one text and a value at the start of the next.
+    texts = ["token", "=abcdefgh1 then PassWord: hunter22x é", None, "", "longword", "longword", "\0\0AKIAABCDEFGHIJKL1\ud800", "x" * 300 + " " + "0a" * 16 + "g", "api_key='a1b2c3d4e5'"]
+    candidate = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{8,}")
+    expected = []
+    for i, text in enumerate(texts):
+        spans = secret_scan.pattern_spans(text or "")
+        for start, end in (m.span() for m in candidate.finditer(text or "")):
+            expected.append((i, any(a < end and start < b for a, b, _ in spans), secret_scan._codes(text, start, end).tolist()))
+    column = [SimpleNamespace(as_py=lambda text=text: text) for text in texts]  # Arrow strings hold no lone surrogates
+    (part,) = secret_scan._read(column)
+    windows = secret_scan._windows(part.characters, part.starts, part.ends, part.left, part.right)
+    assert [(*x, w.tolist()) for *x, w in zip(part.owner, part.secret, windows)] == expected
+    assert [[k for _, _, k in spans] for spans in part.found] == [[], ["assign"], [], [], [], [], ["access"], ["hex"], ["assign"]]
+
+
 def test_gradients_are_merged_in_half_the_space():
     rng = np.random.default_rng(5)
     seen = rng.integers(0, 4, (2, 50, 1))
