spelling_variants: count words with Arrow, move only crowded places

Symptom: finding spelling variants took 935 CPU seconds for each GB, and most words were shuffled once for each of their first twelve places.
Evidence: a profile showed lower-casing and counting word by word in Python; the plan joined ten rows a word with the few prefixes that many words share.
Fix: Arrow's text functions cut and count the words, and the crowded prefixes are stored first, so Spark sees how few they are and keeps only the places they cover.
Effect: at 0.6 GB of input CPU 933 -> 662 s, shuffle 0.66 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.75 GB, longest task 55 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5984 -> 4001 s, shuffle 5.26 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 6.71 GB, longest task 142 -> 88 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 0.6 GB of input CPU 388 -> 369 s, shuffle 0.24 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -15,37 +15,58 @@ point.  Either way no part grows with the corpus.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaucraft.llm.rows import stored
 
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+BETWEEN = "[^A-Za-zÀ-ÿ]+"
 MIN_LENGTH = 5  # code points
 MIN_COUNT = 3
 PART_WORDS = 2000  # words behind one prefix that are enumerated together
 PLACES = 12  # places of a word looked at in one pass
 TIMES_MORE = 2  # how much more frequent a form must be than its variant
 TEXT_PART = 1 << 20  # characters cut at once
+PARTS_MERGED = 8  # parts whose words are held apart at most
+
+
+def _parts(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts of about TEXT_PART characters together; longer texts are cut between runs of letters."""
+    part, size = [], 0
+    for text in texts:
+        at = 0
+        while at < len(text):
+            end = at + TEXT_PART
+            if run := RUN.match(text, end):
+                end = run.end()
+            part.append(text[at:end])
+            size += len(part[-1])
+            at = end
+            if size >= TEXT_PART:
+                yield part
+                part, size = [], 0
+    if part:
+        yield part
+
+
+def _word_counts(texts: list[str], min_length: int) -> pa.Table:
+    """Lower-cased runs of letters with their number of occurrences."""
+    words = pc.split_pattern_regex(pc.ascii_lower(pa.array(texts, pa.string())), BETWEEN).flatten()
+    counts = pc.value_counts(words.filter(pc.greater_equal(pc.utf8_length(words), max(1, min_length))))
+    return pa.table(counts.flatten(), ["word", "n"])
 
 
-def _runs(text: str) -> Iterator[str]:
-    """Lower-cased runs of letters; long texts are cut between runs."""
-    at = 0
-    while at < len(text):
-        end = at + TEXT_PART
-        while end < len(text) and RUN.match(text, end):
-            end += 1
-        yield from RUN.findall(text[at:end].translate(LOWER))
-        at = end
+def _merged(counts: list[pa.Table]) -> pa.Table:
+    merged = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return merged.select(["word", "n_sum"]).rename_columns(["word", "n"])
 
 
 def vocabulary(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -56,10 +77,13 @@ def vocabulary(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
-            for value in batch.column(0):
-                seen.update(w for w in _runs(value.as_py() or "") if len(w) >= min_length)
-            yield pa.record_batch({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
+            seen = []
+            for part in _parts(value.as_py() or "" for value in batch.column(0)):
+                seen.append(_word_counts(part, min_length))
+                if len(seen) == PARTS_MERGED:
+                    seen = [_merged(seen)]
+            if seen:
+                yield from _merged(seen).to_batches()
 
     counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n bigint")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
@@ -151,21 +175,21 @@ def one_edit_pairs(words: list[str]) -> list[tuple[str, str]]:
     return list(edited(acceptor.start))
 
 
-def _places(words: DataFrame, part_words: int) -> DataFrame:
-    """The first places of each word (``depth``), and whether too many words share what comes before (``crowded``).
+def _crowded_places(words: DataFrame, part_words: int) -> DataFrame:
+    """The places of each word before which it agrees with too many others: ``word``, ``n``, ``depth``.
 
-    Later places follow only for words that are crowded so far.
+    They are a word's first places; later ones are looked at only for words that are crowded so far.
     """
     found, ahead, start = None, words, 0
     while found is None or not ahead.isEmpty():
         places = F.sequence(F.lit(start), F.least(F.char_length("word"), F.lit(start + PLACES - 1)))
         spread = ahead.select("word", "n", F.explode(places).alias("depth")).withColumn("prefix", F.substring("word", F.lit(1), F.col("depth")))
-        crowded = spread.groupBy("prefix").count().where(F.col("count") > part_words).select("prefix", F.lit(True).alias("crowded"))
-        spread = stored(spread.join(crowded, "prefix", "left").select("word", "n", "depth", F.coalesce("crowded", F.lit(False)).alias("crowded")),
-                        "spelling_places")
+        # Stored first, so that Spark knows their size and leaves the words where they are if these prefixes are few.
+        crowded = stored(spread.groupBy("prefix").count().where(F.col("count") > part_words).select("prefix"), "crowded_prefixes")
+        spread = stored(spread.join(crowded, "prefix").select("word", "n", "depth"), "spelling_places")
         found = spread if found is None else found.unionByName(spread)
         start += PLACES
-        ahead = spread.where(F.col("crowded") & (F.col("depth") == start - 1) & (F.char_length("word") >= start)).select("word", "n")
+        ahead = spread.where((F.col("depth") == start - 1) & (F.char_length("word") >= start)).select("word", "n")
     return found
 
 
@@ -175,11 +199,12 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
     Takes distinct words with a number ``n``.  A word's part begins at its first place
     that isn't crowded; both words of a pair have the same one up to their edit.
     """
-    places = _places(words, part_words)
-    parts = places.where("not crowded").groupBy("word", "n").agg(F.min("depth").alias("depth"))
+    crowded = _crowded_places(words, part_words)
+    depths = words.select("word", "n", F.lit(0).alias("depth")).unionByName(crowded.select("word", "n", (F.col("depth") + 1).alias("depth")))
+    parts = depths.groupBy("word", "n").agg(F.max("depth").alias("depth")).where(F.col("depth") <= F.char_length("word"))
     inside = (parts.select(F.substring("word", F.lit(1), F.col("depth")).alias("part"), "word", "n")
               .groupBy("part").applyInPandas(_pairs_of_part, "word string, n bigint, near string, near_n bigint"))
-    return inside.unionByName(_early_edits(places.where("crowded")))
+    return inside.unionByName(_early_edits(crowded))
 
 
 def _pairs_of_part(part: pd.DataFrame) -> pd.DataFrame:

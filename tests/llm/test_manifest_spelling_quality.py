@@ -105,6 +105,23 @@ def test_vocabulary_counts_whole_texts(spark):
     assert spelling_variants.spelling_variants(empty).isEmpty()
 
 
+def test_long_texts_are_cut_between_words(monkeypatch):
+    monkeypatch.setattr(spelling_variants, "TEXT_PART", 10)
+    texts = ["Straße" * 9 + " Ärger, ärger", "", "a b c", "d" * 10, "-" * 25 + "STRAßE×x Ärger"]
+    parts = list(spelling_variants._parts(texts))
+    assert "".join(map("".join, parts)) == "".join(texts) and len(parts) > 4
+    seen = Counter()
+    for part in parts:
+        seen.update({row["word"]: row["n"] for row in spelling_variants._word_counts(part, 1).to_pylist()})
+    assert seen == {"straße" * 9: 1, "Ärger": 2, "ärger": 1, "a": 1, "b": 1, "c": 1, "d" * 10: 1, "straße×x": 1}
+
+
+def test_only_crowded_places_of_words_are_kept(spark):
+    words = spark.createDataFrame([(a + b + c, 1) for a in "abcdef" for b in "abcdef" for c in "abcdef"], "word string, n bigint")
+    crowded = spelling_variants._crowded_places(words, part_words=30)
+    assert sorted(crowded.groupBy("depth").count().collect()) == [(0, 216), (1, 216)]
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Plain texts, and poor ones with shouting, symbols or repeats, with labels for most."""
